@@ -73,12 +73,16 @@ def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: s
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly; ranks sum to 1.
 
-    ``nodes`` has ``id``; ``edges`` has ``src, dst`` (distinct, no self loops needed).
-    Iterates until the largest absolute change in a round is below ``tol`` (checked every
-    ``check_every`` rounds). Output: ``id, rank``.
+    ``nodes`` has ``id``; ``edges`` has ``src, dst`` (repeats and self loops are the
+    caller's choice). When the teleport and dangling distributions are both uniform, the
+    PageRank vector is the normalised solution y / sum(y) of y = d * P'y + (1 - d)/N, where P
+    has empty rows for dangling nodes. Iterating that system needs no per-round global sum,
+    so each round is one join and one aggregate over the previous vector, and several rounds
+    chain in one plan between checkpoints. Convergence (largest relative change below
+    ``tol``) is checked at each checkpoint. Output: ``id, rank``.
     """
     ids = _cut(nodes.select("id").distinct())
     n_nodes = ids.count()
@@ -86,34 +90,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return ids.withColumn("rank", F.lit(None).cast("double"))
     e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = _cut(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    has_out = _cut(outdeg.select(F.col("src").alias("id")))
-    rank = _cut(ids.withColumn("rank", F.lit(1.0 / n_nodes)))
-    teleport = (1.0 - damping) / n_nodes
-    for i in range(1, max_rounds + 1):
+    weighted = _cut(e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
+    base = (1.0 - damping) / n_nodes
+    y = _cut(ids.withColumn("y", F.lit(base)))
+
+    def step(prev: DataFrame, keep_old: bool) -> DataFrame:
         contrib = (
-            weighted.join(rank.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-            .withColumnRenamed("dst", "id")
-        )
-        dangling = rank.join(has_out, "id", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")
+            weighted.join(prev.select(F.col("id").alias("src"), "y"), "src")
+            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("y") * F.col("w")).alias("c"))
         )
-        new_rank = (
-            rank.join(contrib, "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "id",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("d") / n_nodes)).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
+        left = prev if keep_old else ids
+        out = left.join(contrib, "id", "left").select(
+            "id",
+            (F.lit(base) + F.coalesce(F.col("c"), F.lit(0.0))).alias("y_new"),
+            *([F.col("y").alias("y_old")] if keep_old else []),
         )
-        if i % check_every == 0:
-            new_rank = _cut(new_rank)
-            delta = new_rank.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            rank = new_rank.drop("_old")
-            if delta is None or delta < tol:
-                break
-        else:
-            rank = new_rank.drop("_old")
-    return rank
+        return out
+
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(check_every - 1):
+            y = step(y, keep_old=False).withColumnRenamed("y_new", "y")
+            rounds += 1
+        checked = _cut(step(y if rounds == 0 else _cut(y), keep_old=True))
+        rounds += 1
+        delta = checked.agg(F.max(F.abs(F.col("y_new") - F.col("y_old")) / F.col("y_new"))).first()[0]
+        y = checked.select("id", F.col("y_new").alias("y"))
+        if delta is None or delta < tol:
+            break
+    total = y.agg(F.sum("y").alias("_t"))
+    return y.crossJoin(F.broadcast(total)).select("id", (F.col("y") / F.col("_t")).alias("rank"))

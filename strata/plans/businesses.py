@@ -169,3 +169,11 @@ BUSINESS_SNAPSHOT_MERGE_SQL = """
 SELECT * FROM businesses
 QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY updated_at DESC) = 1
 """
+
+
+def run_avg_stars_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return avg_stars_by_category(read_table(spark, tables_dir, "businesses"))
+
+
+def run_category_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_pairs(read_table(spark, tables_dir, "businesses"))
