@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import cooccurring_pairs
 from strata.operators.reshape import explode_with_default, latest_per_key, non_null_set
 from strata.operators.upsert import VersionedTable
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.sinks import sink_tsv
 from strata.sources.tables import SCHEMAS, read_table
 
@@ -94,7 +94,7 @@ ORDER BY city ASC NULLS FIRST, businesses DESC, reviews DESC, high_rated DESC, n
 def run_neighborhood_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the neighbourhood report and write it as ordered headerless TSV."""
     stats = neighborhood_stats(read_table(spark, tables_dir, "businesses"))
-    out = out_dir or job_dir(spark, "neighborhood_stats")
+    out = out_dir or job_dir(spark, "neighborhood_stats", input_key(tables_dir))
     sink_tsv(stats, out)
     return stats
 
@@ -161,7 +161,7 @@ def snapshot_batches(businesses: DataFrame, n_batches: int = 3) -> list[tuple[st
 def run_business_snapshot_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the business table, in slices of its row order, into a stored keyed table."""
     businesses = read_table(spark, tables_dir, "businesses")
-    path = table_path or job_dir(spark, "business_snapshot_merge", "table")
+    path = table_path or job_dir(spark, "business_snapshot_merge", input_key(tables_dir), "table")
     return merge_business_snapshots(spark, path, snapshot_batches(businesses))
 
 

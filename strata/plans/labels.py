@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.reshape import dedupe_on, project_rename
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.files import scan_csv
 from strata.sources.sinks import sink_csv, sink_text
 from strata.sources.tables import read_table
@@ -223,5 +223,5 @@ run_worker_agreement = _run(worker_agreement)
 def run_agreement_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Agreement rates over the tally, written as three lines with two decimals."""
     rates = agreement_rates(vote_tally(read_table(spark, tables_dir, "judgments")))
-    write_rates(rates, out_dir or job_dir(spark, "agreement_rates"))
+    write_rates(rates, out_dir or job_dir(spark, "agreement_rates", input_key(tables_dir)))
     return rates

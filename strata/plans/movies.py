@@ -16,7 +16,7 @@ from strata.operators.graph import bfs_hops, connected_components
 from strata.operators.joins import cooccurring_pairs
 from strata.operators.ordering import top_k, with_position
 from strata.operators.reshape import first_per_key, non_null_set
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.files import scan_jsonl
 from strata.sources.sinks import sink_table, sink_text
 from strata.sources.tables import SCHEMAS, read_table
@@ -176,7 +176,7 @@ def build_movie_catalog(spark: SparkSession, jsonl_path: str, out_dir: str) -> D
 
 def run_movie_catalog_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the catalog from the movie table and return the stored movie table."""
-    out = out_dir or job_dir(spark, "movie_catalog")
+    out = out_dir or job_dir(spark, "movie_catalog", input_key(tables_dir))
     write_catalog(movie_catalog(read_table(spark, tables_dir, "movies")), out)
     return read_catalog(spark, out)["movie"]
 
@@ -202,7 +202,7 @@ def run_top_actors_in_genre(spark: SparkSession, tables_dir: str, genre: str = "
     """Entry point with job arguments ``genre`` and ``k``, reading the stored catalog (built
     first from the movie table when ``catalog_dir`` is not given)."""
     if catalog_dir is None:
-        catalog_dir = job_dir(spark, "movie_catalog")
+        catalog_dir = job_dir(spark, "movie_catalog", input_key(tables_dir))
         write_catalog(movie_catalog(read_table(spark, tables_dir, "movies")), catalog_dir)
     return top_actors_in_genre(read_catalog(spark, catalog_dir), genre, k)
 
@@ -258,7 +258,7 @@ def write_movie_report(report: DataFrame, path: str) -> None:
 def run_movie_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalog tables and the report file; return the report rows."""
     movies = read_table(spark, tables_dir, "movies")
-    out = out_dir or job_dir(spark, "movie_report")
+    out = out_dir or job_dir(spark, "movie_report", input_key(tables_dir))
     write_catalog(movie_catalog(movies), f"{out}/catalog")
     report = movie_report(movies)
     write_movie_report(report, f"{out}/report")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from strata.operators.aggregates import weighted_mean
 from strata.operators.ordering import top_k_per_group
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.files import scan_tsv, scan_tuple_text
 from strata.sources.sinks import sink_text
 from strata.sources.tables import read_table
@@ -65,7 +65,7 @@ def year_series_parse(spark: SparkSession, ngrams: DataFrame, out_dir: str) -> D
 
 def run_year_series_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return year_series_parse(spark, read_table(spark, tables_dir, "ngrams"),
-                             out_dir or job_dir(spark, "year_series_parse"))
+                             out_dir or job_dir(spark, "year_series_parse", input_key(tables_dir)))
 
 
 def ngram_top_per_year(ngrams: DataFrame, k: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.operators.aggregates import count_ratio, rate
 from strata.operators.joins import opponent_pairs
 from strata.operators.ordering import top_k, with_position
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.files import scan_jsonl
 from strata.sources.sinks import sink_tsv
 from strata.sources.tables import SCHEMAS, read_table
@@ -163,7 +163,7 @@ def plays_report(plays: DataFrame) -> DataFrame:
 def run_plays_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three results as tab-separated folders; return them as one table."""
     plays = read_table(spark, tables_dir, "plays")
-    out = out_dir or job_dir(spark, "plays_report")
+    out = out_dir or job_dir(spark, "plays_report", input_key(tables_dir))
     report = plays_report(plays)
     for section, cols in (
         ("mean_yard_margin", ["name", "value"]),
@@ -188,7 +188,7 @@ def passer_report(plays: DataFrame, more_than: int | None = 200) -> DataFrame:
 def run_passer_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write attempts, completion and touchdown rates as tab-separated folders."""
     plays = read_table(spark, tables_dir, "plays")
-    out = out_dir or job_dir(spark, "passer_report")
+    out = out_dir or job_dir(spark, "passer_report", input_key(tables_dir))
     sink_tsv(pass_attempts(plays), f"{out}/pass_attempts")
     sink_tsv(completion_rate(plays), f"{out}/completion_rate")
     sink_tsv(touchdown_rate(plays), f"{out}/touchdown_rate")
@@ -268,24 +268,24 @@ run_passer_game_stats = _run(passer_game_stats)
 def run_top_penalized_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top penalized players, written as ``player<TAB>team<TAB>count`` lines."""
     top = top_penalized_players(read_table(spark, tables_dir, "plays"))
-    sink_tsv(top, out_dir or job_dir(spark, "top_penalized_players"), order=penalty_order())
+    sink_tsv(top, out_dir or job_dir(spark, "top_penalized_players", input_key(tables_dir)), order=penalty_order())
     return top
 
 
 def run_completion_rate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     result = completion_rate(read_table(spark, tables_dir, "plays"))
-    sink_tsv(result, out_dir or job_dir(spark, "completion_rate"))
+    sink_tsv(result, out_dir or job_dir(spark, "completion_rate", input_key(tables_dir)))
     return result
 
 
 def run_touchdown_rate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     result = touchdown_rate(read_table(spark, tables_dir, "plays"))
-    sink_tsv(result, out_dir or job_dir(spark, "touchdown_rate"))
+    sink_tsv(result, out_dir or job_dir(spark, "touchdown_rate", input_key(tables_dir)))
     return result
 
 
 def run_run_pass_ratio_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run/pass ratios written as ``team<TAB>value`` lines."""
     result = run_pass_ratio(read_table(spark, tables_dir, "plays"))
-    sink_tsv(result, out_dir or job_dir(spark, "run_pass_ratio"))
+    sink_tsv(result, out_dir or job_dir(spark, "run_pass_ratio", input_key(tables_dir)))
     return result

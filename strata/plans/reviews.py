@@ -13,7 +13,7 @@ from strata.operators.joins import attach_totals
 from strata.operators.reshape import dedupe_on, non_null_set
 from strata.operators.sketches import approx_quantiles, hll_estimate, hll_merge, hll_sketch
 from strata.plans.businesses import current_businesses
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.sinks import sink_csv, sink_table, sink_text
 from strata.sources.tables import read_table
 
@@ -118,7 +118,7 @@ def write_city_histogram(hist: DataFrame, path: str) -> None:
 
 def _run_histogram(spark, tables_dir, fn, name, out_dir):
     hist = fn(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
-    write_city_histogram(hist, out_dir or job_dir(spark, name))
+    write_city_histogram(hist, out_dir or job_dir(spark, name, input_key(tables_dir)))
     return hist
 
 
@@ -138,7 +138,7 @@ def run_user_city_histograms(spark: SparkSession, tables_dir: str, out_dir: str
     """All three histograms, each written as its own CSV file, returned as one table."""
     reviews = read_table(spark, tables_dir, "reviews")
     businesses = read_table(spark, tables_dir, "businesses")
-    out = out_dir or job_dir(spark, "user_city_histograms")
+    out = out_dir or job_dir(spark, "user_city_histograms", input_key(tables_dir))
     combined = user_city_histograms(reviews, businesses)
     for kind in ("all", "good", "bad"):
         write_city_histogram(combined.where(F.col("kind") == kind), f"{out}/{kind}")
@@ -343,7 +343,7 @@ SENTIMENT_VOCABULARY_SQL = (
 def run_sentiment_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both word lists, each written as ``(word, score)`` text lines, best first."""
     reviews = read_table(spark, tables_dir, "reviews")
-    out = out_dir or job_dir(spark, "sentiment_vocabulary")
+    out = out_dir or job_dir(spark, "sentiment_vocabulary", input_key(tables_dir))
     vocab = sentiment_vocabulary(reviews)
     for polarity in ("positive", "negative"):
         part = vocab.where(F.col("polarity") == polarity).orderBy(F.desc("score"), F.asc("word"))
@@ -381,7 +381,7 @@ def run_review_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Validate, deduplicate and store reviews partitioned by year; invalid rows go to a
     quarantine folder. Both outputs are overwritten, so reruns add no duplicates."""
     reviews = read_table(spark, tables_dir, "reviews")
-    out = out_dir or job_dir(spark, "review_ingest")
+    out = out_dir or job_dir(spark, "review_ingest", input_key(tables_dir))
     clean, quarantine = ingest_reviews(reviews)
     spark_conf_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")

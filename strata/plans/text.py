@@ -10,7 +10,7 @@ from strata.functions.text import adjacent_pairs, tokenize
 from strata.functions.values import json_quote
 from strata.operators.ordering import top_k
 from strata.operators.sketches import approx_distinct, heavy_hitters
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.files import scan_text
 from strata.sources.sinks import sink_text
 from strata.sources.tables import read_table
@@ -57,7 +57,7 @@ def run_most_used_word(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The most used word of the corpus, written as one line: count, tab, JSON word."""
     top = most_used_word(read_table(spark, tables_dir, "text_lines"))
     sink_text(top, F.format_string("%d\t%s", F.col("n"), json_quote(F.col("word"))),
-              out_dir or job_dir(spark, "most_used_word"), single_file=True)
+              out_dir or job_dir(spark, "most_used_word", input_key(tables_dir)), single_file=True)
     return top
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.html import parse_pages
 from strata.operators.graph import pagerank
-from strata.session import job_dir
+from strata.session import input_key, job_dir
 from strata.sources.sinks import sink_table
 from strata.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def run_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored_parse(spark, tables_dir, name):
     """Parse once and store, for jobs that read the parse more than once."""
     pages = read_table(spark, tables_dir, "web_pages")
-    path = job_dir(spark, name, "parsed")
+    path = job_dir(spark, name, input_key(tables_dir), "parsed")
     sink_table(parse_pages(pages), path)
     return pages, spark.read.parquet(path)
 
@@ -154,7 +154,7 @@ def run_linked_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_page_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every page once and store the extracted table."""
     pages = read_table(spark, tables_dir, "web_pages")
-    out = out_dir or job_dir(spark, "page_extract")
+    out = out_dir or job_dir(spark, "page_extract", input_key(tables_dir))
     sink_table(page_extract(pages, parse_pages(pages)), out)
     return spark.read.parquet(out)
 

@@ -77,3 +77,12 @@ def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's outputs under the work root."""
     return "/".join([work_root(spark), "strata", *parts])
+
+
+def input_key(*inputs: str) -> str:
+    """A short stable name for a set of input locations, so stored tables built from
+    different inputs never share a folder."""
+    import hashlib
+
+    digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()
+    return digest[:12]
