@@ -166,10 +166,11 @@ def read_catalog(spark: SparkSession, catalog_dir: str) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{catalog_dir}/{n}") for n in ("movie", "movie_genre", "movie_actor")}
 
 
-def build_movie_catalog(spark: SparkSession, jsonl_path: str, out_dir: str) -> DataFrame:
+def build_movie_catalog(spark: SparkSession, jsonl_path: str, out_dir: str,
+                        timestamp_format: str | None = None) -> DataFrame:
     """Read JSON-lines movie records with the declared schema, write the three catalog
     tables (overwriting) and return the stored movie table."""
-    movies = scan_jsonl(spark, jsonl_path, SCHEMAS["movies"])
+    movies = scan_jsonl(spark, jsonl_path, SCHEMAS["movies"], timestamp_format=timestamp_format)
     write_catalog(movie_catalog(movies), out_dir)
     return read_catalog(spark, out_dir)["movie"]
 

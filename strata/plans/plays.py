@@ -46,9 +46,10 @@ SELECT team, avg(delta) AS mean_delta FROM d GROUP BY team ORDER BY mean_delta D
 """
 
 
-def yard_margin_job(spark: SparkSession, jsonl_path: str, out_dir: str) -> DataFrame:
+def yard_margin_job(spark: SparkSession, jsonl_path: str, out_dir: str,
+                    timestamp_format: str | None = None) -> DataFrame:
     """Job: read JSON play records with the declared schema; write ``team<TAB>value`` lines."""
-    result = mean_yard_margin(scan_jsonl(spark, jsonl_path, SCHEMAS["plays"]))
+    result = mean_yard_margin(scan_jsonl(spark, jsonl_path, SCHEMAS["plays"], timestamp_format=timestamp_format))
     sink_tsv(result, out_dir)
     return result
 

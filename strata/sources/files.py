@@ -13,9 +13,12 @@ from pyspark.sql import types as T
 
 
 def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               mode: str = "FAILFAST") -> DataFrame:
-    """One JSON object per line. A missing key reads as null."""
+               mode: str = "FAILFAST", timestamp_format: str | None = None) -> DataFrame:
+    """One JSON object per line. A missing key reads as null. ``timestamp_format`` is the
+    pattern of timestamp fields without zone (Spark's default reads ISO-8601)."""
     reader = spark.read.option("mode", mode)
+    if timestamp_format:
+        reader = reader.option("timestampNTZFormat", timestamp_format)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
