@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import work_root
+from strata.operators.lineage import cut_lineage, cut_lineage_partitioned, fixed_partitioning, partitions_for
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def connected_components(members: DataFrame, node: str = "node", group: str = "group",
@@ -73,50 +72,67 @@ def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: s
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
+             max_rounds: int = 1000, check_every: int = 10,
+             rows_per_partition: int = 2_000_000) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly; ranks sum to 1.
 
     ``nodes`` has ``id``; ``edges`` has ``src, dst`` (repeats and self loops are the
     caller's choice). When the teleport and dangling distributions are both uniform, the
     PageRank vector is the normalised solution y / sum(y) of y = d * P'y + (1 - d)/N, where P
     has empty rows for dangling nodes. Iterating that system needs no per-round global sum,
-    so each round is one join and one aggregate over the previous vector, and several rounds
-    chain in one plan between checkpoints. Convergence (largest relative change below
-    ``tol``) is checked at each checkpoint. Output: ``id, rank``.
+    so each round is one join and one aggregate over the previous vector.
+
+    The weighted edges are hash-partitioned by source once and the rank vector by node id,
+    with the same partition count (proportional to the edge count, capped by
+    ``spark.sql.shuffle.partitions``), so a round shuffles only the per-destination
+    contributions; the edges never move again. Rounds chain in one plan between
+    checkpoints; convergence (largest relative change below ``tol``) is checked at each.
+    Output: ``id, rank``.
     """
-    ids = _cut(nodes.select("id").distinct())
+    spark = nodes.sparkSession
+    e = cut_lineage(edges.select("src", "dst").distinct())
+    n_edges = e.count()
+    parts = partitions_for(n_edges, rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ids = cut_lineage_partitioned(nodes.select("id").distinct(), "id", parts)
     n_nodes = ids.count()
     if n_nodes == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
-    e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = _cut(e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
+    weighted = cut_lineage_partitioned(
+        e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")), "src", parts
+    )
     base = (1.0 - damping) / n_nodes
-    y = _cut(ids.withColumn("y", F.lit(base)))
+    y = cut_lineage_partitioned(ids.withColumn("y", F.lit(base)), "id", parts)
 
     def step(prev: DataFrame, keep_old: bool) -> DataFrame:
+        ranks = prev.select(F.col("id").alias("src"), "y").hint("shuffle_hash")
         contrib = (
-            weighted.join(prev.select(F.col("id").alias("src"), "y"), "src")
+            weighted.join(ranks, "src")
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("y") * F.col("w")).alias("c"))
         )
         left = prev if keep_old else ids
-        out = left.join(contrib, "id", "left").select(
+        return left.join(contrib.hint("shuffle_hash"), "id", "left").select(
             "id",
             (F.lit(base) + F.coalesce(F.col("c"), F.lit(0.0))).alias("y_new"),
             *([F.col("y").alias("y_old")] if keep_old else []),
         )
-        return out
 
     rounds = 0
-    while rounds < max_rounds:
-        for _ in range(check_every - 1):
-            y = step(y, keep_old=False).withColumnRenamed("y_new", "y")
-            rounds += 1
-        checked = _cut(step(y if rounds == 0 else _cut(y), keep_old=True))
-        rounds += 1
-        delta = checked.agg(F.max(F.abs(F.col("y_new") - F.col("y_old")) / F.col("y_new"))).first()[0]
-        y = checked.select("id", F.col("y_new").alias("y"))
-        if delta is None or delta < tol:
-            break
+    previous_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        with fixed_partitioning(spark):
+            while rounds < max_rounds:
+                for _ in range(check_every - 1):
+                    y = step(y, keep_old=False).withColumnRenamed("y_new", "y")
+                    rounds += 1
+                checked = cut_lineage_partitioned(step(y, keep_old=True), "id", parts)
+                rounds += 1
+                delta = checked.agg(F.max(F.abs(F.col("y_new") - F.col("y_old")) / F.col("y_new"))).first()[0]
+                y = checked.select("id", F.col("y_new").alias("y"))
+                if delta is None or delta < tol:
+                    break
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous_parts)
     total = y.agg(F.sum("y").alias("_t"))
     return y.crossJoin(F.broadcast(total)).select("id", (F.col("y") / F.col("_t")).alias("rank"))

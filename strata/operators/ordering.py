@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import cut_lineage
+
 
 def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """First ``k`` rows of a total order (planned as TakeOrderedAndProject: each task keeps
@@ -37,10 +39,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    from strata.session import work_root
-
-    work_root(df.sparkSession)
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = cut_lineage(sorted_df)
     sizes = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_pid",

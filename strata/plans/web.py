@@ -109,7 +109,7 @@ def link_in_degree(pages: DataFrame, parsed: DataFrame) -> DataFrame:
 def link_rank(pages: DataFrame, parsed: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of the stored pages over links between distinct pages (repeats once)."""
     edges = link_edges(pages, parsed).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    ranks = pagerank(pages.select(F.col("page_id").alias("id")), edges, damping=damping, tol=1e-8)
+    ranks = pagerank(pages.select(F.col("page_id").alias("id")), edges, damping=damping, tol=1e-7)
     return ranks.select(F.col("id").alias("page_id"), "rank")
 
 
