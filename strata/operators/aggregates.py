@@ -40,23 +40,28 @@ MAX_DENSE_WIDTH = 10_000_000
 def histogram_dense(sparse: DataFrame, value: str, count_name: str, start: int = 1) -> DataFrame:
     """Counts for every integer from ``start`` to the largest observed value, 0 for gaps.
 
-    The range is generated with ``sequence`` from the one-row maximum and left-joined to the
-    sparse counts, so nothing is collected. Values below ``start`` are dropped; an empty input
-    gives an empty histogram.
+    The sparse histogram (one row per observed value, so as wide as the output) is folded
+    into one row holding its maximum and a value-to-count map; the axis is generated from
+    that row with ``sequence``, so the input is evaluated once and nothing is collected to
+    the driver. Values below ``start`` are dropped; an empty input gives an empty result.
     """
     kept = sparse.where(F.col(value) >= start)
-    bounds = kept.agg(F.max(value).alias("_hi"))
+    folded = kept.agg(
+        F.max(value).alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(value), F.col(count_name)))).alias("_m"),
+    ).where(F.col("_hi").isNotNull())
     width_ok = F.col("_hi") - F.lit(start) < MAX_DENSE_WIDTH
-    axis = bounds.where(F.col("_hi").isNotNull()).select(
+    axis = folded.select(
+        "_m",
         F.explode(
             F.when(width_ok, F.sequence(F.lit(start), F.col("_hi"))).otherwise(
                 F.raise_error(F.lit("histogram range too wide"))
             )
-        ).alias(value)
+        ).alias(value),
     )
-    return (
-        axis.join(kept, value, "left")
-        .select(F.col(value).cast("int").alias(value), F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name))
+    return axis.select(
+        F.col(value).cast("int").alias(value),
+        F.coalesce(F.element_at(F.col("_m"), F.col(value)), F.lit(0)).cast("bigint").alias(count_name),
     )
 
 

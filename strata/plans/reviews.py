@@ -10,7 +10,7 @@ from strata.functions.text import tokenize
 from strata.functions.values import json_quote, log_ratio
 from strata.operators.aggregates import histogram_dense, histogram_sparse
 from strata.operators.joins import attach_totals
-from strata.operators.reshape import dedupe_on, non_null_set
+from strata.operators.reshape import non_null_set
 from strata.operators.sketches import approx_quantiles, hll_estimate, hll_merge, hll_sketch
 from strata.plans.businesses import current_businesses
 from strata.session import input_key, job_dir
@@ -28,8 +28,10 @@ UNIQUE_REVIEWS_CTE = """ur AS (
 
 
 def unique_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id (re-deliveries are identical copies)."""
-    return dedupe_on(reviews, ["review_id"])
+    """One row per review_id. Re-deliveries are identical copies, so a hash-based
+    ``distinct`` over the columns the caller kept removes them (callers project first, so
+    only the needed columns are shuffled)."""
+    return reviews.distinct()
 
 
 def _valid_stars(stars: Column) -> Column:
