@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(col: Column, rsd: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: Column, lg_k: int = 16) -> Column:
+    """HLL distinct-count estimate (DataSketches, 2^lg_k buckets; relative standard error
+    about 1.04 / 2^(lg_k/2), 0.4% at the default)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def hll_sketch(col: Column, lg_k: int = 14) -> Column:

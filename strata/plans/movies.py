@@ -242,7 +242,8 @@ def movie_report(movies: DataFrame) -> DataFrame:
 
 
 def write_movie_report(report: DataFrame, path: str) -> None:
-    """One text file with five titled sections of comma-separated rows."""
+    """The report as text: five titled sections of comma-separated rows, in section and
+    position order across the folder's part files (no single writer task)."""
     section_no = F.array_position(F.array(*[F.lit(s) for s in REPORT_SECTIONS]), F.col("section"))
     fields = F.concat_ws(
         ",",
@@ -252,8 +253,9 @@ def write_movie_report(report: DataFrame, path: str) -> None:
     titles = report.select("section").distinct().select(
         section_no.alias("s"), F.lit(0).alias("p"), F.concat(F.lit("== "), F.col("section"), F.lit(" ==")).alias("line")
     )
+    # range-partitioned and sorted: the part files, read in name order, are the report
     lines = titles.unionByName(body).orderBy("s", "p")
-    sink_text(lines, F.col("line"), path, single_file=True)
+    sink_text(lines, F.col("line"), path)
 
 
 def run_movie_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

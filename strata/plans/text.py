@@ -79,11 +79,12 @@ SELECT bigram, count(*)::BIGINT AS n FROM p GROUP BY bigram
 """
 
 
-def approx_distinct_words(lines: DataFrame, value: str = "value", rsd: float = 0.005) -> DataFrame:
-    """One row: ``distinct_words`` (HyperLogLog++ estimate) and the exact ``tokens``."""
+def approx_distinct_words(lines: DataFrame, value: str = "value", lg_k: int = 16) -> DataFrame:
+    """One row: ``distinct_words`` (HLL estimate, 0.4% standard error) and the exact
+    ``tokens``. Each task builds a sketch; only sketches are merged."""
     w = words(lines, value)
     return w.agg(
-        approx_distinct(F.col("word"), rsd).cast("double").alias("distinct_words"),
+        approx_distinct(F.col("word"), lg_k).alias("distinct_words"),
         F.count("*").alias("tokens"),
     )
 
