@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.lineage import cut_lineage, cut_lineage_partitioned, fixed_partitioning, partitions_for
+from strata.operators.lineage import (
+    cut_lineage,
+    cut_lineage_partitioned,
+    fixed_partitioning,
+    partitions_for,
+    shuffle_partitions,
+)
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -20,7 +26,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def connected_components(members: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 1000, rows_per_partition: int = 2_000_000) -> DataFrame:
     """Label every node with the smallest node of its component (nodes linked through shared
     groups). Output: ``node, component``.
 
@@ -29,6 +35,14 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
     node pairs keeps each round linear in the membership rows (no pairs are formed).
     """
     m = _cut(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct())
+    spark = members.sparkSession
+    parts = partitions_for(m.count(), rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with shuffle_partitions(spark, parts):
+        labels = _label_rounds(m, max_rounds)
+    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+
+
+def _label_rounds(m: DataFrame, max_rounds: int) -> DataFrame:
     labels = _cut(m.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         grp_label = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
@@ -43,14 +57,22 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    return labels
 
 
 def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: str = "group",
-             max_rounds: int = 100_000) -> DataFrame:
+             max_rounds: int = 100_000, rows_per_partition: int = 2_000_000) -> DataFrame:
     """Fewest links from the source node(s) to every reachable node, two nodes being linked
     when they share a group. ``source`` has one column ``node``. Output: ``node, hops``."""
     m = _cut(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct())
+    spark = members.sparkSession
+    parts = partitions_for(m.count(), rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with shuffle_partitions(spark, parts):
+        visited = _bfs_rounds(m, source, max_rounds)
+    return visited.select(F.col("node").alias(node), F.col("hops").cast("int").alias("hops"))
+
+
+def _bfs_rounds(m: DataFrame, source: DataFrame, max_rounds: int) -> DataFrame:
     frontier = _cut(source.select(F.col(source.columns[0]).alias("node")).distinct())
     visited = frontier.withColumn("hops", F.lit(0))
     seen_groups = None
@@ -68,7 +90,7 @@ def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: s
             break
         visited = _cut(visited.unionByName(new.withColumn("hops", F.lit(hops))))
         frontier = new
-    return visited.select(F.col("node").alias(node), F.col("hops").cast("int").alias("hops"))
+    return visited
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
@@ -118,9 +140,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         )
 
     rounds = 0
-    previous_parts = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
+    with shuffle_partitions(spark, parts):
         with fixed_partitioning(spark):
             while rounds < max_rounds:
                 for _ in range(check_every - 1):
@@ -132,7 +152,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 y = checked.select("id", F.col("y_new").alias("y"))
                 if delta is None or delta < tol:
                     break
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous_parts)
     total = y.agg(F.sum("y").alias("_t"))
     return y.crossJoin(F.broadcast(total)).select("id", (F.col("y") / F.col("_t")).alias("rank"))

@@ -57,3 +57,21 @@ def partitions_for(rows: int, rows_per_partition: int, cap: int) -> int:
     """A partition count proportional to the data: ``rows / rows_per_partition``, at least
     1 and at most ``cap``."""
     return max(1, min(cap, -(-rows // rows_per_partition)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions inside the block (no change when ``n`` is None).
+
+    Iterative loops size their shuffles from the data they iterate over, so small graphs do
+    not pay for hundreds of near-empty tasks per round and large ones still spread out.
+    """
+    if n is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -2,7 +2,8 @@
 source folder, processes every file available now, stops, and returns the stored result.
 
 Stateful parts (running counts, de-duplication of re-delivered rows) live in Spark's state
-store inside the checkpoint; each micro-batch's changed keys are merged into a stored table
+store inside the checkpoint, split into ``state_partitions`` parts (fixed when a query first
+starts; by default the session's shuffle partition count); each micro-batch's changed keys are merged into a stored table
 as one version tagged with the batch id. If the job stops between writing a version and
 committing the batch, the restarted job replays the batch, finds the tag, and skips it.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import is_blank
+from strata.operators.lineage import shuffle_partitions
 from strata.operators.reshape import latest_per_key
 from strata.operators.upsert import VersionedTable
 from strata.plans.comments import chosen_posts, clean_text, flatten_comment_pages, DEFAULT_SINCE, DEFAULT_UNTIL
@@ -45,21 +47,22 @@ def _replace_rows(key: list[str]):
 
 
 def _run_update_stream(spark: SparkSession, updates: DataFrame, paths: StreamPaths, key: list[str],
-                       schema: T.StructType, name: str) -> DataFrame:
+                       schema: T.StructType, name: str, state_partitions: int | None = None) -> DataFrame:
     table = VersionedTable(spark, paths.store, schema)
     reducer = _replace_rows(key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*[f.name for f in schema.fields]), f"epoch-{batch_id}", reducer)
 
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", paths.checkpoint)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with shuffle_partitions(spark, state_partitions):
+        query = (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint)
+            .queryName(name)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return table.read()
 
@@ -81,12 +84,14 @@ def _source(spark: SparkSession, paths: StreamPaths, table: str, files_per_batch
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def word_count_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2) -> DataFrame:
+def word_count_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+                      state_partitions: int | None = None) -> DataFrame:
     """Running word counts (as in :func:`strata.plans.text.word_count`) over text lines
     arriving as Parquet files with ``line_id, value``."""
     lines = _source(spark, paths, "text_lines", files_per_batch)
     counts = words(lines).groupBy("word").agg(F.count("*").alias("n"))
-    return _run_update_stream(spark, counts, paths, ["word"], WORD_COUNT_SCHEMA, "word_count_stream")
+    return _run_update_stream(spark, counts, paths, ["word"], WORD_COUNT_SCHEMA, "word_count_stream",
+                              state_partitions)
 
 
 # --- vote tally ---------------------------------------------------------------------------
@@ -98,7 +103,8 @@ TALLY_SCHEMA = T.StructType(
 )
 
 
-def judgment_stream_tally(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2) -> DataFrame:
+def judgment_stream_tally(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+                          state_partitions: int | None = None) -> DataFrame:
     """The vote tally kept current from arriving crowd results. Assignments are
     de-duplicated in the state store, so a repeat is never counted twice, also after a
     restart."""
@@ -111,7 +117,8 @@ def judgment_stream_tally(spark: SparkSession, paths: StreamPaths, files_per_bat
         F.min("pagename").alias("pagename"),
         *[F.sum(f"v{c}").cast("bigint").alias(f"answer_{c}") for c in CODES],
     )
-    return _run_update_stream(spark, tally, paths, ["post_id", "comment_id"], TALLY_SCHEMA, "judgment_stream_tally")
+    return _run_update_stream(spark, tally, paths, ["post_id", "comment_id"], TALLY_SCHEMA, "judgment_stream_tally",
+                              state_partitions)
 
 
 # --- team yards -------------------------------------------------------------------------
@@ -122,14 +129,16 @@ TEAM_YARDS_SCHEMA = T.StructType([
 ])
 
 
-def play_stream_team_yards(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2) -> DataFrame:
+def play_stream_team_yards(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+                           state_partitions: int | None = None) -> DataFrame:
     """Plays and yards per (game, offense) kept current from the play feed; every row counts
     as given."""
     plays = _source(spark, paths, "plays", files_per_batch).where(F.col("posteam").isNotNull())
     totals = plays.groupBy("GameID", F.col("posteam").alias("team")).agg(
         F.count("*").alias("plays"), F.sum("YardsGained").cast("bigint").alias("yards")
     )
-    return _run_update_stream(spark, totals, paths, ["GameID", "team"], TEAM_YARDS_SCHEMA, "play_stream_team_yards")
+    return _run_update_stream(spark, totals, paths, ["GameID", "team"], TEAM_YARDS_SCHEMA, "play_stream_team_yards",
+                              state_partitions)
 
 
 # --- daily review counts ------------------------------------------------------------------
@@ -140,14 +149,15 @@ DAILY_COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def review_stream_daily_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2) -> DataFrame:
+def review_stream_daily_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+                               state_partitions: int | None = None) -> DataFrame:
     """Distinct reviews per (business, calendar day) from the review stream. Late rows of
     any age count in their own day; re-delivered reviews are dropped in the state store."""
     reviews = _source(spark, paths, "reviews", files_per_batch).where(F.col("date").isNotNull())
     unique = reviews.dropDuplicates(["review_id"])
     counts = unique.groupBy("business_id", F.to_date("date").alias("day")).agg(F.count("*").alias("reviews"))
     return _run_update_stream(spark, counts, paths, ["business_id", "day"], DAILY_COUNTS_SCHEMA,
-                              "review_stream_daily_counts")
+                              "review_stream_daily_counts", state_partitions)
 
 
 # --- cleaned comments ---------------------------------------------------------------------
@@ -164,7 +174,8 @@ COMMENT_RESULT_SCHEMA = T.StructType([
 
 
 def comment_stream_clean(spark: SparkSession, paths: StreamPaths, posts: DataFrame, pagename: str | None = None,
-                         since=DEFAULT_SINCE, until=DEFAULT_UNTIL, files_per_batch: int = 2) -> DataFrame:
+                         since=DEFAULT_SINCE, until=DEFAULT_UNTIL, files_per_batch: int = 2,
+                         state_partitions: int | None = None) -> DataFrame:
     """Cleaned comments kept current while comment pages arrive. Each micro-batch is
     flattened (invalid pages to the quarantine), reduced to its newest occurrence per
     comment and merged into the stored result, where a newer occurrence replaces an older
@@ -197,13 +208,14 @@ def comment_stream_clean(spark: SparkSession, paths: StreamPaths, posts: DataFra
         table.merge(cleaned, tag, reducer)
 
     pages = _source(spark, paths, "comment_pages", files_per_batch)
-    query = (
-        pages.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", paths.checkpoint)
-        .queryName("comment_stream_clean")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with shuffle_partitions(spark, state_partitions):
+        query = (
+            pages.writeStream.foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint)
+            .queryName("comment_stream_clean")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return current_clean_comments(table.read())
 
