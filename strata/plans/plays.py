@@ -290,3 +290,26 @@ def run_run_pass_ratio_job(spark: SparkSession, tables_dir: str, out_dir: str |
     result = run_pass_ratio(read_table(spark, tables_dir, "plays"))
     sink_tsv(result, out_dir or job_dir(spark, "run_pass_ratio", input_key(tables_dir)))
     return result
+
+
+def passer_season_stats(plays: DataFrame) -> DataFrame:
+    """Per passer and calendar year of the game date: pass attempts, completion rate (null
+    outcomes skipped) and touchdowns."""
+    return _passes(plays).where(F.col("Passer").isNotNull()).groupBy(
+        F.col("Passer").alias("passer"), F.year("Date").alias("season")
+    ).agg(
+        F.count("*").alias("attempts"),
+        rate(F.col("PassOutcome") == "Complete").alias("completion_rate"),
+        F.sum("Touchdown").cast("bigint").alias("touchdowns"),
+    )
+
+
+PASSER_SEASON_STATS_SQL = """
+SELECT Passer AS passer, year(Date)::INTEGER AS season, count(*)::BIGINT AS attempts,
+       avg(CASE WHEN PassOutcome IS NULL THEN NULL WHEN PassOutcome = 'Complete' THEN 1.0 ELSE 0.0 END) AS completion_rate,
+       sum(Touchdown)::BIGINT AS touchdowns
+FROM plays WHERE PlayType = 'Pass' AND Passer IS NOT NULL GROUP BY 1, 2
+"""
+
+
+run_passer_season_stats = _run(passer_season_stats)

@@ -432,3 +432,55 @@ def run_positive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_negative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return negative_words(read_table(spark, tables_dir, "reviews"))
+
+
+# --- per star rating and per category-year ------------------------------------------------
+
+def review_votes_by_stars(reviews: DataFrame) -> DataFrame:
+    """Per star rating 1-5 over unique reviews: reviews, total useful votes, mean text
+    length in code points (null texts skipped)."""
+    r = unique_reviews(reviews.select("review_id", "stars", "useful", "text")).where(_valid_stars(F.col("stars")))
+    return r.groupBy("stars").agg(
+        F.count("*").alias("reviews"),
+        F.sum("useful").cast("bigint").alias("useful_votes"),
+        F.avg(F.length("text").cast("double")).alias("mean_length"),
+    )
+
+
+REVIEW_VOTES_BY_STARS_SQL = "WITH " + UNIQUE_REVIEWS_CTE + """
+SELECT stars, count(*)::BIGINT AS reviews, sum(useful)::BIGINT AS useful_votes, avg(length(text)) AS mean_length
+FROM ur WHERE stars BETWEEN 1 AND 5 GROUP BY stars
+"""
+
+
+def category_year_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Rated reviews and mean stars per (category, review year), over each reviewed
+    business's current record and its distinct categories. Reviews are summed per
+    (business, year) before the join."""
+    r = unique_reviews(reviews.select("review_id", "business_id", "stars", "date")).where(_valid_stars(F.col("stars")))
+    per_by = r.groupBy("business_id", F.year("date").alias("year")).agg(
+        F.count("*").alias("n"), F.sum("stars").alias("s")
+    )
+    cur = current_businesses(businesses.select("business_id", "updated_at", "categories"))
+    cats = cur.select("business_id", F.explode(non_null_set(F.col("categories"))).alias("category"))
+    return per_by.join(cats, "business_id").groupBy("category", "year").agg(
+        F.sum("n").cast("bigint").alias("reviews"),
+        (F.sum("s").cast("double") / F.sum("n")).alias("avg_stars"),
+    )
+
+
+CATEGORY_YEAR_RATINGS_SQL = "WITH " + UNIQUE_REVIEWS_CTE + ", " + CURRENT_BUSINESSES_CTE + """,
+cats AS (SELECT DISTINCT business_id, unnest(categories) AS category FROM cur)
+SELECT c.category, year(r.date)::INTEGER AS year, count(*)::BIGINT AS reviews, avg(r.stars) AS avg_stars
+FROM ur r JOIN cats c ON r.business_id = c.business_id
+WHERE r.stars BETWEEN 1 AND 5 AND c.category IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def run_review_votes_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_votes_by_stars(read_table(spark, tables_dir, "reviews"))
+
+
+def run_category_year_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_year_ratings(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
