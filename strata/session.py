@@ -25,6 +25,13 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Arrow batches to Python workers (the HTML parse) are capped by size as well as rows,
+    # so a run of very large pages cannot blow up one worker's memory
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # streaming state (running counts, de-duplication keys) kept in RocksDB on local disk
+    # instead of executor heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
