@@ -26,14 +26,20 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position",
+                  at_most: int | None = None) -> DataFrame:
     """Add a 1-based global position in ``order`` without moving all rows to one task.
 
+    When the caller guarantees that ``df`` holds at most ``at_most`` rows (a top-k), a
+    row number over an unpartitioned window is used: one task numbers those few rows.
+
     The rows are range-partitioned and sorted, checkpointed to the shared checkpoint folder
     (so the sort runs once and the result survives executor loss), and numbered by adding
     each partition's offset (a table with one row per partition) to the row's place within
     its partition.
     """
+    if at_most is not None:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     sorted_df = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),

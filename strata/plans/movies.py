@@ -219,7 +219,7 @@ def movie_report(movies: DataFrame) -> DataFrame:
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
     parts = [
-        with_position(top_genres(movies), [F.desc("movies"), F.asc("genre")]).select(
+        with_position(top_genres(movies), [F.desc("movies"), F.asc("genre")], at_most=10).select(
             F.lit("top_genres").alias("section"), "position", F.col("genre").alias("name_a"),
             null_s.alias("name_b"), null_i.alias("year"), F.col("movies").cast("double").alias("value")),
         with_position(movies_per_year(movies), [F.col("year").asc_nulls_first()]).select(
@@ -228,7 +228,7 @@ def movie_report(movies: DataFrame) -> DataFrame:
         with_position(movies_in_genre(movies), movies_in_genre_order()).select(
             F.lit("movies_in_genre").alias("section"), "position", F.col("title").alias("name_a"),
             null_s.alias("name_b"), "year", F.col("rating").alias("value")),
-        with_position(top_actors_since(movies), [F.desc("movies"), F.asc("actor")]).select(
+        with_position(top_actors_since(movies), [F.desc("movies"), F.asc("actor")], at_most=10).select(
             F.lit("top_actors_since").alias("section"), "position", F.col("actor").alias("name_a"),
             null_s.alias("name_b"), null_i.alias("year"), F.col("movies").cast("double").alias("value")),
         with_position(costar_pairs(movies), costar_order()).select(

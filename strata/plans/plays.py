@@ -155,7 +155,7 @@ def plays_report(plays: DataFrame) -> DataFrame:
     ratio = with_position(run_pass_ratio(plays), run_pass_order()).select(
         F.lit("run_pass_ratio").alias("section"), "position", F.col("team").alias("name"),
         null_s.alias("team"), F.col("ratio").alias("value"))
-    pen = with_position(top_penalized_players(plays), penalty_order()).select(
+    pen = with_position(top_penalized_players(plays), penalty_order(), at_most=10).select(
         F.lit("top_penalized_players").alias("section"), "position", F.col("player").alias("name"),
         "team", F.col("penalties").cast("double").alias("value"))
     return margin.unionByName(ratio).unionByName(pen)
