@@ -60,7 +60,7 @@ def test_cooccurring_pairs_against_brute_force(spark):
     groups = {g: set(rnd.sample(range(30), rnd.randint(0, 8))) for g in range(200)}
     rows = [(g, f"i{x:02d}") for g, xs in groups.items() for x in xs] + [(1, None), (2, "i01"), (2, "i01")]
     df = spark.createDataFrame(rows, "g int, item string")
-    got = {(r["item_a"], r["item_b"]): r["support"] for r in cooccurring_pairs(df, "g", "item", 4).collect()}
+    got = {(r["item_a"], r["item_b"]): r["support"] for r in cooccurring_pairs(df, "g", "item", 4, direct_max_group=3).collect()}
     counts = Counter()
     members = {}
     for g, x in rows:
@@ -72,6 +72,31 @@ def test_cooccurring_pairs_against_brute_force(spark):
     assert got == {k: v for k, v in counts.items() if v >= 4}
 
 
+def _brute_pairs(rows, minimum):
+    members = {}
+    for g, x in rows:
+        if x is not None and g is not None:
+            members.setdefault(g, set()).add(x)
+    counts = Counter()
+    for xs in members.values():
+        for a, b in itertools.combinations(sorted(xs), 2):
+            counts[(a, b)] += 1
+    return {k: v for k, v in counts.items() if v >= minimum}
+
+
+def test_cooccurring_pairs_with_a_giant_group(spark):
+    rnd = random.Random(5)
+    rows = [(0, f"i{x:03d}") for x in range(400)]          # one group holding most items
+    rows += [(g, f"i{x:03d}") for g in range(1, 120) for x in rnd.sample(range(400), rnd.randint(1, 6))]
+    rows += [(500, f"i{x:03d}") for x in range(0, 400, 3)]  # a second large group
+    df = spark.createDataFrame(rows, "g int, item string").repartition(7)
+    for minimum in (2, 3, 4):
+        for direct_max in (1000, 50):
+            pairs = cooccurring_pairs(df, "g", "item", minimum, direct_max_group=direct_max)
+            got = {(r["item_a"], r["item_b"]): r["support"] for r in pairs.collect()}
+            assert got == _brute_pairs(rows, minimum)
+
+
 def test_top_k_per_group(spark):
     rows = [(y, f"w{i}", (i * 37) % 11) for y in range(3) for i in range(20)]
     df = spark.createDataFrame(rows, "y int, w string, n int")
