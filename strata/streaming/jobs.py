@@ -29,12 +29,26 @@ from strata.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job reads and keeps its data."""
+    """Where a streaming job reads and keeps its data, and how it is triggered.
+
+    With ``interval`` unset a job processes every file available now, stops and returns the
+    stored result (suited to scheduled runs). With ``interval`` set (e.g. ``"1 minute"``) it
+    keeps running with that processing-time trigger and returns the running
+    ``StreamingQuery``; read the result with :func:`read_store` or the job's reader.
+    """
 
     source: str        # folder receiving Parquet files
     store: str         # versioned result table
     checkpoint: str    # streaming checkpoint (offsets, commits, state)
     quarantine: str | None = None
+    interval: str | None = None
+
+
+def _start(writer, paths: StreamPaths, name: str):
+    writer = writer.option("checkpointLocation", paths.checkpoint).queryName(name)
+    if paths.interval:
+        return writer.trigger(processingTime=paths.interval).start()
+    return writer.trigger(availableNow=True).start()
 
 
 def _replace_rows(key: list[str]):
@@ -55,14 +69,9 @@ def _run_update_stream(spark: SparkSession, updates: DataFrame, paths: StreamPat
         table.merge(batch.select(*[f.name for f in schema.fields]), f"epoch-{batch_id}", reducer)
 
     with shuffle_partitions(spark, state_partitions):
-        query = (
-            updates.writeStream.outputMode("update")
-            .foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint)
-            .queryName(name)
-            .trigger(availableNow=True)
-            .start()
-        )
+        query = _start(updates.writeStream.outputMode("update").foreachBatch(merge), paths, name)
+    if paths.interval:
+        return query
     query.awaitTermination()
     return table.read()
 
@@ -209,16 +218,13 @@ def comment_stream_clean(spark: SparkSession, paths: StreamPaths, posts: DataFra
 
     pages = _source(spark, paths, "comment_pages", files_per_batch)
     with shuffle_partitions(spark, state_partitions):
-        query = (
-            pages.writeStream.foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint)
-            .queryName("comment_stream_clean")
-            .trigger(availableNow=True)
-            .start()
-        )
+        query = _start(pages.writeStream.foreachBatch(merge), paths, "comment_stream_clean")
+    if paths.interval:
+        return query
     query.awaitTermination()
     return current_clean_comments(table.read())
 
 
 def current_clean_comments(stored: DataFrame) -> DataFrame:
+    """The cleaned comments held in the stored result of :func:`comment_stream_clean`."""
     return stored.where("kept").select("pagename", "post_id", "comment_id", "comment")

@@ -99,3 +99,19 @@ def test_comment_stream_replaces_older_text(spark, scratch):
                      (4, "p1", dt.datetime(2017, 9, 2), "{trunc")], "comment_pages", paths.source)
     result = streaming.comment_stream_clean(spark, paths, posts)
     assert sorted(rows_of(result)) == [("pg", "p1", "c2", "back"), ("pg", "p1", "c3", "old")]
+
+
+def test_running_stream_with_interval_trigger(spark, scratch):
+    import dataclasses
+
+    paths = dataclasses.replace(_paths(scratch), interval="1 second")
+    _deliver(spark, [(1, "a b a")], "text_lines", paths.source)
+    query = streaming.word_count_stream(spark, paths)
+    try:
+        query.processAllAvailable()
+        _deliver(spark, [(2, "b c")], "text_lines", paths.source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = streaming.read_store(spark, paths.store, streaming.jobs.WORD_COUNT_SCHEMA)
+    assert sorted(rows_of(result)) == [("a", 2), ("b", 2), ("c", 1)]
