@@ -6,7 +6,6 @@ import json
 import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.plans import labels, ngrams
 from strata.sources import (

@@ -4,10 +4,8 @@ nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from strata import streaming
-from strata.plans import labels, plays, text
+from strata.plans import labels, text
 from strata.sources.tables import SCHEMAS
 from tests.conftest import rows_of
 
