@@ -262,10 +262,13 @@ FROM reviews r JOIN cur c ON r.business_id = c.business_id GROUP BY c.city
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of text length (code points) per star value
     1-5, with the exact number of texts."""
-    r = unique_reviews(reviews.select("review_id", "stars", "text"))
-    r = r.where(_valid_stars(F.col("stars")) & F.col("text").isNotNull())
-    q = r.groupBy("stars").agg(
-        approx_quantiles(F.length("text"), [0.5, 0.9], accuracy).alias("q"),
+    # copies are identical, so de-duplicating on the length (not the text) is exact and
+    # keeps the text out of the shuffle
+    lengths = reviews.where(_valid_stars(F.col("stars")) & F.col("text").isNotNull()).select(
+        "review_id", "stars", F.length("text").alias("len")
+    )
+    q = unique_reviews(lengths).groupBy("stars").agg(
+        approx_quantiles(F.col("len"), [0.5, 0.9], accuracy).alias("q"),
         F.count("*").alias("texts"),
     )
     return q.select(
