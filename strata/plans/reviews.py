@@ -442,11 +442,14 @@ def run_negative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_votes_by_stars(reviews: DataFrame) -> DataFrame:
     """Per star rating 1-5 over unique reviews: reviews, total useful votes, mean text
     length in code points (null texts skipped)."""
-    r = unique_reviews(reviews.select("review_id", "stars", "useful", "text")).where(_valid_stars(F.col("stars")))
+    r = unique_reviews(
+        reviews.where(_valid_stars(F.col("stars")))
+        .select("review_id", "stars", "useful", F.length("text").alias("len"))
+    )
     return r.groupBy("stars").agg(
         F.count("*").alias("reviews"),
         F.sum("useful").cast("bigint").alias("useful_votes"),
-        F.avg(F.length("text").cast("double")).alias("mean_length"),
+        F.avg(F.col("len").cast("double")).alias("mean_length"),
     )
 
 
