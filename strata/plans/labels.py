@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.reshape import dedupe_on, project_rename
+from strata.operators.reshape import project_rename
 from strata.session import input_key, job_dir
 from strata.sources.files import scan_csv
 from strata.sources.sinks import sink_csv, sink_text
@@ -50,8 +50,9 @@ def votes_for(codes: Column, code: int) -> Column:
 
 
 def assignments(judgments: DataFrame) -> DataFrame:
-    """One row per assignment with its ``codes`` array."""
-    return dedupe_on(judgments, ["assignment_id"]).withColumn("codes", vote_codes(F.col("answer")))
+    """One row per assignment with its ``codes`` array. Repeated rows of an assignment are
+    identical copies, so a hash-based ``distinct`` removes them."""
+    return judgments.distinct().withColumn("codes", vote_codes(F.col("answer")))
 
 
 def vote_tally(judgments: DataFrame) -> DataFrame:
