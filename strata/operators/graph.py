@@ -32,67 +32,75 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
 
     Min-label propagation over the bipartite graph: a group takes the smallest label of its
     members, a node the smallest label of its groups. Working on memberships instead of
-    node pairs keeps each round linear in the membership rows (no pairs are formed).
+    node pairs keeps each round linear in the membership rows (no pairs are formed). The
+    memberships are kept twice, hash-partitioned by node and by group, and the labels by
+    node, all with one partition count, so a round shuffles only the per-group and per-node
+    minimum labels, never the memberships.
     """
     m = _cut(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct())
     spark = members.sparkSession
     parts = partitions_for(m.count(), rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with shuffle_partitions(spark, parts):
-        labels = _label_rounds(m, max_rounds)
+    with shuffle_partitions(spark, parts), fixed_partitioning(spark):
+        by_node = cut_lineage_partitioned(m, "node", parts)
+        by_group = cut_lineage_partitioned(m, "grp", parts)
+        labels = cut_lineage_partitioned(m.select("node").distinct().withColumn("label", F.col("node")), "node", parts)
+        for _ in range(max_rounds):
+            grp_label = by_node.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+            node_best = by_group.join(grp_label, "grp").groupBy("node").agg(F.min("glabel").alias("best"))
+            updated = cut_lineage_partitioned(
+                labels.join(node_best, "node", "left").select(
+                    "node",
+                    F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
+                    (F.col("best") < F.col("label")).alias("_changed"),
+                ),
+                "node", parts,
+            )
+            changed = updated.where("_changed").limit(1).count()
+            labels = updated.drop("_changed")
+            if changed == 0:
+                break
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
 
 
-def _label_rounds(m: DataFrame, max_rounds: int) -> DataFrame:
-    labels = _cut(m.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        grp_label = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        node_best = m.join(grp_label, "grp").groupBy("node").agg(F.min("glabel").alias("best"))
-        updated = labels.join(node_best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("_changed"),
-        )
-        updated = _cut(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: str = "group",
              max_rounds: int = 100_000, rows_per_partition: int = 2_000_000) -> DataFrame:
     """Fewest links from the source node(s) to every reachable node, two nodes being linked
-    when they share a group. ``source`` has one column ``node``. Output: ``node, hops``."""
+    when they share a group. ``source`` has one column ``node``. Output: ``node, hops``.
+
+    Each round expands the frontier to its groups (skipping groups already expanded) and
+    those groups to new nodes. Memberships are kept partitioned by node and by group so the
+    rounds shuffle only frontier-sized data.
+    """
     m = _cut(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct())
     spark = members.sparkSession
     parts = partitions_for(m.count(), rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with shuffle_partitions(spark, parts):
-        visited = _bfs_rounds(m, source, max_rounds)
+    with shuffle_partitions(spark, parts), fixed_partitioning(spark):
+        by_node = cut_lineage_partitioned(m, "node", parts)
+        by_group = cut_lineage_partitioned(m, "grp", parts)
+        frontier = cut_lineage_partitioned(
+            source.select(F.col(source.columns[0]).alias("node")).distinct(), "node", parts
+        )
+        visited = frontier.withColumn("hops", F.lit(0))
+        seen_groups = None
+        hops = 0
+        for _ in range(max_rounds):
+            groups = by_node.join(frontier, "node", "left_semi").select("grp").distinct()
+            if seen_groups is not None:
+                groups = groups.join(seen_groups, "grp", "left_anti")
+            groups = cut_lineage_partitioned(groups, "grp", parts)
+            reached = by_group.join(groups, "grp", "left_semi").select("node").distinct()
+            new = cut_lineage_partitioned(reached.join(visited, "node", "left_anti"), "node", parts)
+            hops += 1
+            seen_groups = groups if seen_groups is None else cut_lineage_partitioned(
+                seen_groups.unionByName(groups), "grp", parts
+            )
+            if new.limit(1).count() == 0:
+                break
+            visited = cut_lineage_partitioned(visited.unionByName(new.withColumn("hops", F.lit(hops))), "node", parts)
+            frontier = new
     return visited.select(F.col("node").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
-def _bfs_rounds(m: DataFrame, source: DataFrame, max_rounds: int) -> DataFrame:
-    frontier = _cut(source.select(F.col(source.columns[0]).alias("node")).distinct())
-    visited = frontier.withColumn("hops", F.lit(0))
-    seen_groups = None
-    hops = 0
-    for _ in range(max_rounds):
-        groups = m.join(frontier, "node", "left_semi").select("grp").distinct()
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, "grp", "left_anti")
-        groups = _cut(groups)
-        reached = m.join(groups, "grp", "left_semi").select("node").distinct()
-        new = _cut(reached.join(visited, "node", "left_anti"))
-        hops += 1
-        seen_groups = groups if seen_groups is None else _cut(seen_groups.unionByName(groups))
-        if new.limit(1).count() == 0:
-            break
-        visited = _cut(visited.unionByName(new.withColumn("hops", F.lit(hops))))
-        frontier = new
-    return visited
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              max_rounds: int = 1000, check_every: int = 10,
              rows_per_partition: int = 2_000_000) -> DataFrame:
