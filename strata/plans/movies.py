@@ -17,7 +17,7 @@ from strata.operators.joins import cooccurring_pairs
 from strata.operators.ordering import top_k, with_position
 from strata.operators.reshape import first_per_key, non_null_set
 from strata.session import input_key, job_dir
-from strata.sources.files import scan_jsonl
+from strata.sources.files import scan_jsonl_quarantined
 from strata.sources.sinks import sink_table, sink_text
 from strata.sources.tables import SCHEMAS, read_table
 
@@ -169,9 +169,14 @@ def read_catalog(spark: SparkSession, catalog_dir: str) -> dict[str, DataFrame]:
 def build_movie_catalog(spark: SparkSession, jsonl_path: str, out_dir: str,
                         timestamp_format: str | None = None) -> DataFrame:
     """Read JSON-lines movie records with the declared schema, write the three catalog
-    tables (overwriting) and return the stored movie table."""
-    movies = scan_jsonl(spark, jsonl_path, SCHEMAS["movies"], timestamp_format=timestamp_format)
-    write_catalog(movie_catalog(movies), out_dir)
+    tables (overwriting) and return the stored movie table. Lines that are not records go
+    to ``<out_dir>/rejected``."""
+    movies, rejected = scan_jsonl_quarantined(spark, jsonl_path, SCHEMAS["movies"], timestamp_format)
+    try:
+        write_catalog(movie_catalog(movies), out_dir)
+        rejected.write.mode("overwrite").text(f"{out_dir}/rejected")
+    finally:
+        movies.unpersist()
     return read_catalog(spark, out_dir)["movie"]
 
 

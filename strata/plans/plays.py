@@ -10,7 +10,7 @@ from strata.operators.aggregates import count_ratio, rate
 from strata.operators.joins import opponent_pairs
 from strata.operators.ordering import top_k, with_position
 from strata.session import input_key, job_dir
-from strata.sources.files import scan_jsonl
+from strata.sources.files import scan_jsonl_quarantined
 from strata.sources.sinks import sink_tsv
 from strata.sources.tables import SCHEMAS, read_table
 
@@ -48,10 +48,16 @@ SELECT team, avg(delta) AS mean_delta FROM d GROUP BY team ORDER BY mean_delta D
 
 def yard_margin_job(spark: SparkSession, jsonl_path: str, out_dir: str,
                     timestamp_format: str | None = None) -> DataFrame:
-    """Job: read JSON play records with the declared schema; write ``team<TAB>value`` lines."""
-    result = mean_yard_margin(scan_jsonl(spark, jsonl_path, SCHEMAS["plays"], timestamp_format=timestamp_format))
-    sink_tsv(result, out_dir)
-    return result
+    """Job: read JSON play records with the declared schema; write ``team<TAB>value`` lines
+    to ``<out_dir>/margins`` and lines that are not records to ``<out_dir>/rejected``."""
+    records, rejected = scan_jsonl_quarantined(spark, jsonl_path, SCHEMAS["plays"], timestamp_format)
+    try:
+        sink_tsv(mean_yard_margin(records), f"{out_dir}/margins")
+        rejected.write.mode("overwrite").text(f"{out_dir}/rejected")
+    finally:
+        records.unpersist()
+    stored = spark.read.schema("team string, mean_delta double").option("sep", "\t").csv(f"{out_dir}/margins")
+    return stored.orderBy(*mean_yard_margin_order())
 
 
 def run_pass_ratio(plays: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Readers, writers and SQL entry points."""
 
 from strata.sources.tables import SCHEMAS, read_table
-from strata.sources.files import scan_csv, scan_jsonl, scan_text, scan_tsv, scan_tuple_text
+from strata.sources.files import scan_csv, scan_jsonl, scan_jsonl_quarantined, scan_text, scan_tsv, scan_tuple_text
 from strata.sources.sinks import sink_csv, sink_table, sink_text, sink_tsv
 from strata.sources.api_pages import COMMENT_PAGE_SCHEMA, flatten_api_pages, split_valid_pages
 from strata.sources.sql import sql_over_views
@@ -11,6 +11,7 @@ __all__ = [
     "read_table",
     "scan_csv",
     "scan_jsonl",
+    "scan_jsonl_quarantined",
     "scan_text",
     "scan_tsv",
     "scan_tuple_text",

@@ -24,6 +24,23 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.json(path)
 
 
+def scan_jsonl_quarantined(spark: SparkSession, path: str, schema: T.StructType,
+                           timestamp_format: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """JSON lines with a declared schema, split into ``(records, rejected)``: lines that do
+    not parse as a record of the schema go to ``rejected`` (column ``line``) instead of
+    failing the job. The parsed records are cached for the split, so the input is read
+    once."""
+    corrupt = "_corrupt_line"
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
+    if timestamp_format:
+        reader = reader.option("timestampNTZFormat", timestamp_format)
+    parsed = reader.schema(T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])).json(path)
+    parsed = parsed.cache()
+    records = parsed.where(F.col(corrupt).isNull()).drop(corrupt)
+    rejected = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
+    return records, rejected
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line in column ``value``; the line break is removed."""
     return spark.read.text(path)

@@ -102,3 +102,18 @@ def test_api_pages_quarantine_and_flatten(spark):
     assert [r["created_time"] is None for r in sorted(occ, key=lambda r: (r["page_id"], r["comment_id"]))] == [False, True, True]
     _, quarantine = split_valid_pages(df)
     assert sorted(r["page_id"] for r in quarantine.collect()) == [4, 5, 6]
+
+
+def test_jsonl_quarantine_keeps_good_records(spark, scratch):
+    from strata.plans import movies
+
+    path = os.path.join(scratch, "movies.jsonl")
+    # made-up dump with a broken line and a line that is not an object
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(json.dumps({"imdb_id": "tt1", "title": "A", "genres": ["Drama"], "actors": ["X"],
+                             "scraped_at": "2017-01-02T03:04:05"}) + "\n")
+        fh.write('{"imdb_id": "tt2", "title": "B", "genres": ["Dra\n')
+        fh.write("[1, 2]\n")
+    stored = movies.build_movie_catalog(spark, path, f"{scratch}/cat")
+    assert [r["imdb_id"] for r in stored.collect()] == ["tt1"]
+    assert spark.read.text(f"{scratch}/cat/rejected").count() == 2
