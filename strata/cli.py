@@ -45,6 +45,7 @@ JOBS = {
     "user_activity": reviews.run_user_activity,
     "review_votes_by_stars": reviews.run_review_votes_by_stars,
     "category_year_ratings": reviews.run_category_year_ratings,
+    "business_rating_drift": reviews.run_business_rating_drift,
     "comment_pages_flatten": comments.run_comment_pages_flatten,
     "clean_comments": comments.run_clean_comments,
     "comment_total": comments.run_comment_total,

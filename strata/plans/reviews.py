@@ -490,3 +490,31 @@ def run_review_votes_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_category_year_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_year_ratings(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
+
+
+def business_rating_drift(reviews: DataFrame, businesses: DataFrame, min_reviews: int = 20) -> DataFrame:
+    """Per business with at least ``min_reviews`` rated reviews: its listed stars (current
+    record), the mean stars of its reviews, and drift = listed minus mean. Reviews are
+    reduced per business before the join."""
+    r = unique_reviews(reviews.select("review_id", "business_id", "stars")).where(_valid_stars(F.col("stars")))
+    per_b = r.groupBy("business_id").agg(F.count("*").alias("reviews"), F.avg("stars").alias("review_stars"))
+    cur = current_businesses(businesses.select("business_id", "updated_at", "stars")).select(
+        "business_id", F.col("stars").alias("listed_stars")
+    )
+    return per_b.where(F.col("reviews") >= min_reviews).join(cur, "business_id").select(
+        "business_id", "listed_stars", "review_stars", "reviews",
+        (F.col("listed_stars") - F.col("review_stars")).alias("drift"),
+    )
+
+
+BUSINESS_RATING_DRIFT_SQL = "WITH " + UNIQUE_REVIEWS_CTE + ", " + CURRENT_BUSINESSES_CTE + """,
+per_b AS (SELECT business_id, count(*) AS reviews, avg(stars) AS review_stars FROM ur
+          WHERE stars BETWEEN 1 AND 5 GROUP BY business_id HAVING count(*) >= 20)
+SELECT p.business_id, c.stars AS listed_stars, p.review_stars, p.reviews::BIGINT AS reviews,
+       c.stars - p.review_stars AS drift
+FROM per_b p JOIN cur c ON p.business_id = c.business_id
+"""
+
+
+def run_business_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_rating_drift(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
