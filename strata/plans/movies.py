@@ -171,12 +171,9 @@ def build_movie_catalog(spark: SparkSession, jsonl_path: str, out_dir: str,
     """Read JSON-lines movie records with the declared schema, write the three catalog
     tables (overwriting) and return the stored movie table. Lines that are not records go
     to ``<out_dir>/rejected``."""
-    movies, rejected = scan_jsonl_quarantined(spark, jsonl_path, SCHEMAS["movies"], timestamp_format)
-    try:
+    with scan_jsonl_quarantined(spark, jsonl_path, SCHEMAS["movies"], timestamp_format) as (movies, rejected):
         write_catalog(movie_catalog(movies), out_dir)
         rejected.write.mode("overwrite").text(f"{out_dir}/rejected")
-    finally:
-        movies.unpersist()
     return read_catalog(spark, out_dir)["movie"]
 
 

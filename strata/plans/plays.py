@@ -50,12 +50,9 @@ def yard_margin_job(spark: SparkSession, jsonl_path: str, out_dir: str,
                     timestamp_format: str | None = None) -> DataFrame:
     """Job: read JSON play records with the declared schema; write ``team<TAB>value`` lines
     to ``<out_dir>/margins`` and lines that are not records to ``<out_dir>/rejected``."""
-    records, rejected = scan_jsonl_quarantined(spark, jsonl_path, SCHEMAS["plays"], timestamp_format)
-    try:
+    with scan_jsonl_quarantined(spark, jsonl_path, SCHEMAS["plays"], timestamp_format) as (records, rejected):
         sink_tsv(mean_yard_margin(records), f"{out_dir}/margins")
         rejected.write.mode("overwrite").text(f"{out_dir}/rejected")
-    finally:
-        records.unpersist()
     stored = spark.read.schema("team string, mean_delta double").option("sep", "\t").csv(f"{out_dir}/margins")
     return stored.orderBy(*mean_yard_margin_order())
 

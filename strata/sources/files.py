@@ -7,6 +7,8 @@ full pass over the input and changes with the data.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,21 +26,25 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.json(path)
 
 
+@contextmanager
 def scan_jsonl_quarantined(spark: SparkSession, path: str, schema: T.StructType,
-                           timestamp_format: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """JSON lines with a declared schema, split into ``(records, rejected)``: lines that do
-    not parse as a record of the schema go to ``rejected`` (column ``line``) instead of
-    failing the job. The parsed records are cached for the split, so the input is read
-    once."""
+                           timestamp_format: str | None = None):
+    """JSON lines with a declared schema, split into ``(records, rejected)`` for the
+    duration of a ``with`` block: lines that do not parse as a record of the schema go to
+    ``rejected`` (column ``line``) instead of failing the job. The parsed input is cached
+    inside the block, so both outputs come from one read, and released at its end."""
     corrupt = "_corrupt_line"
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
     if timestamp_format:
         reader = reader.option("timestampNTZFormat", timestamp_format)
     parsed = reader.schema(T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])).json(path)
     parsed = parsed.cache()
-    records = parsed.where(F.col(corrupt).isNull()).drop(corrupt)
-    rejected = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
-    return records, rejected
+    try:
+        records = parsed.where(F.col(corrupt).isNull()).drop(corrupt)
+        rejected = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
+        yield records, rejected
+    finally:
+        parsed.unpersist()
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
