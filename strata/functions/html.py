@@ -20,6 +20,8 @@ from typing import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from strata.session import ship_by_value
+
 PARSED_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -202,5 +204,6 @@ def _parse_batches(batches: Iterator) -> Iterator:
 def parse_pages(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> DataFrame:
     """``page_id, title, h2 array<struct<text, in_first_ol>>, links array<string>,
     tables array<array<array<string>>>`` for every page, parsed once on the executors."""
+    ship_by_value(__name__)
     src = pages.select(pages[page_id].cast("bigint").alias("page_id"), pages[html].alias("html"))
     return src.mapInArrow(_parse_batches, PARSED_SCHEMA)

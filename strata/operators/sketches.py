@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import ship_by_value
+
 
 def approx_distinct(col: Column, lg_k: int = 16) -> Column:
     """HLL distinct-count estimate (DataSketches, 2^lg_k buckets; relative standard error
@@ -83,6 +85,7 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.005, eps: float = 0.0008
     every item at or above ``support`` is included, and none below ``support - eps``.
     Output: ``item, n_estimate``.
     """
+    ship_by_value(__name__)
     col = tokens.columns[0]
     local = tokens.select(F.col(col)).mapInArrow(_local_counts(eps), _LOCAL_COUNTS)
     merged = local.groupBy("item").agg(F.sum("n").alias("n_estimate"))

@@ -93,3 +93,13 @@ def input_key(*inputs: str) -> str:
 
     digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()
     return digest[:12]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Have the functions of ``module_name`` pickled by value when sent to Python workers,
+    so executors run them without this package being installed where they run."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
