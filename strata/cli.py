@@ -54,6 +54,7 @@ JOBS = {
     "comment_collection": comments.run_comment_collection,
     "post_reaction_totals": comments.run_post_reaction_totals,
     "post_comment_counts": comments.run_post_comment_counts,
+    "comment_reply_latency": comments.run_comment_reply_latency,
     "vote_tally": labels.run_vote_tally,
     "agreement_rates": labels.run_agreement_rates,
     "majority_labels": labels.run_majority_labels,

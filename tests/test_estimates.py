@@ -69,3 +69,25 @@ def test_attack_classifier_balanced_recall(spark):
         return sum(r["prediction"] == r["label"] for r in xs) / len(xs)
 
     assert (recall(pos) + recall(neg)) / 2 >= 0.75
+
+
+def test_reply_latency_median_within_rank_tolerance(spark, tables):
+    from strata.plans import comments
+
+    exact = duck_rows(
+        "WITH " + comments._CURRENT_CTE + """
+        SELECT c.post_id, list((epoch_us(c.created_time) - epoch_us(p.created_time)) / 60000000.0)
+        FROM cur c JOIN posts p ON c.post_id = p.post_id
+        WHERE c.created_time IS NOT NULL AND c.created_time >= p.created_time GROUP BY c.post_id""",
+        tables,
+    )
+    got = {r["post_id"]: r for r in comments.run_comment_reply_latency(spark, tables).collect()}
+    assert set(got) == {p for p, _ in exact}
+    for post, values in exact:
+        values = sorted(values)
+        row = got[post]
+        assert row["comments"] == len(values)
+        v = row["median_minutes"]
+        lo = sum(1 for x in values if x < v - 1e-9) / len(values)
+        hi = sum(1 for x in values if x <= v + 1e-9) / len(values)
+        assert lo - 0.01 <= 0.5 <= hi + 0.01
