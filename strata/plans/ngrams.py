@@ -56,10 +56,14 @@ def average_length_job(spark: SparkSession, tsv_path: str, out_dir: str) -> Data
 
 def year_series_parse(spark: SparkSession, ngrams: DataFrame, out_dir: str) -> DataFrame:
     """Write the per-year averages as ``(year, value)`` lines, read them back as typed rows
-    and store the lines that do not parse in ``<out_dir>/rejected``."""
+    and store the lines that do not parse in ``<out_dir>/rejected`` with their number in
+    ``<out_dir>/rejected_count``."""
     write_year_values(avg_word_length_by_year(ngrams), f"{out_dir}/lines")
     rows, rejected = scan_tuple_text(spark, f"{out_dir}/lines")
     rejected.write.mode("overwrite").text(f"{out_dir}/rejected")
+    stored = spark.read.text(f"{out_dir}/rejected")
+    sink_text(stored.agg(F.count("*").alias("n")), F.col("n").cast("string"), f"{out_dir}/rejected_count",
+              single_file=True)
     return rows
 
 
