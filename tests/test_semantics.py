@@ -178,3 +178,20 @@ def test_comment_cleaning(spark):
     )
     got = sorted(tuple(r) for r in comments.clean_comments(posts, pages).collect())
     assert got == [("pg", "p1", "c3", "  hi ️ "), ("pg", "p1", "c4", "new"), ("pg", "p1", "c5", "other post")]
+
+
+def test_comment_store_keeps_newest_whatever_the_order(spark, scratch):
+    def page(pid, day, msgs):
+        return (pid, "p1", dt.datetime(2017, 9, day), json.dumps({"data": [{"id": c, "message": m} for c, m in msgs]}))
+
+    # made-up fetches: the newer batch is applied first, the older one after it
+    newer = spark.createDataFrame([page(2, 9, [("c1", "edited"), ("c2", "two")])], SCHEMAS["comment_pages"])
+    older = spark.createDataFrame([page(1, 1, [("c1", "first"), ("c3", "three")]), (3, "p1", dt.datetime(2017, 9, 5), "{bad")],
+                                  SCHEMAS["comment_pages"])
+    store = f"{scratch}/store"
+    batches = [("newer", newer), ("older", older)]
+    comments.upsert_comment_store(spark, store, batches, f"{scratch}/q")
+    result = comments.upsert_comment_store(spark, store, batches, f"{scratch}/q")
+    got = {r["comment_id"]: (r["message"], r["page_id"], r["fetches"]) for r in result.collect()}
+    assert got == {"c1": ("edited", 2, 2), "c2": ("two", 2, 1), "c3": ("three", 1, 1)}
+    assert spark.read.parquet(f"{scratch}/q/older").count() == 1
