@@ -195,3 +195,13 @@ def test_comment_store_keeps_newest_whatever_the_order(spark, scratch):
     got = {r["comment_id"]: (r["message"], r["page_id"], r["fetches"]) for r in result.collect()}
     assert got == {"c1": ("edited", 2, 2), "c2": ("two", 2, 1), "c3": ("three", 1, 1)}
     assert spark.read.parquet(f"{scratch}/q/older").count() == 1
+
+
+def test_business_merge_ignores_older_snapshots(spark, scratch):
+    new = _df(spark, "businesses", [_biz("b1", "X", None, ["A"], 9, 4.5, day=5), _biz("b2", "Y", None, None, 1, 2.0)])
+    old = _df(spark, "businesses", [_biz("b1", "x ", None, ["A"], 3, 3.0, day=1), _biz("b3", "Z", [], [], 2, None)])
+    path = f"{scratch}/businesses"
+    businesses.merge_business_snapshots(spark, path, [("s-new", new), ("s-old", old)])
+    merged = businesses.merge_business_snapshots(spark, path, [("s-new", new), ("s-old", old)])
+    got = {r["business_id"]: (r["city"], r["review_count"], r["stars"]) for r in merged.collect()}
+    assert got == {"b1": ("X", 9, 4.5), "b2": ("Y", 1, 2.0), "b3": ("Z", 2, None)}
