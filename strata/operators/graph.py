@@ -16,11 +16,51 @@ from strata.operators.lineage import (
     cut_lineage,
     cut_lineage_partitioned,
     fixed_partitioning,
+    StoredTable,
     partitions_for,
     shuffle_partitions,
 )
 
 
+def edge_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected edge list. Output: ``node, component`` for every
+    node on an edge between two different nodes, ``component`` being its smallest node.
+
+    Alternates two star contractions until the edges stop changing: every node hands its
+    larger neighbours, then its smaller ones, to the smallest node it knows. That halves paths
+    instead of walking them, so a path of a million nodes takes tens of rounds. Rows with a
+    null end are ignored.
+    """
+    def fingerprint(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    table = StoredTable(
+        edges.where(F.col(src) != F.col(dst))
+        .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct()
+    )
+    before = fingerprint(table.rows)
+    while before[0]:
+        e = table.rows
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (
+            large.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(nearest.withColumnRenamed("m", "v")).distinct()
+        )
+        contracted = StoredTable(small)
+        table.drop()
+        table, after = contracted, fingerprint(contracted.rows)
+        if after == before:
+            break
+        before = after
+    stars = table.rows
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
+
+
 def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 

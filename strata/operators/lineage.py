@@ -8,12 +8,32 @@ so that the checkpoint write does not compute it a second time.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import work_root
+from strata.session import job_dir, work_root
+
+
+class StoredTable:
+    """A DataFrame written once as Parquet in a new folder of the shared work folder.
+
+    ``rows`` reads it back, so everything built on it starts from stored data: nothing is
+    computed twice and a lost executor costs one re-read. ``drop()`` removes the folder,
+    which this object made itself.
+    """
+
+    def __init__(self, df: DataFrame) -> None:
+        self._spark = df.sparkSession
+        self._folder = job_dir(self._spark, "stored", uuid.uuid4().hex)
+        df.write.option("compression", "zstd").parquet(self._folder)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
+
+    def drop(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
