@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.words import pack, run_hashes, text_slices, unpack, word_hashes, word_spans
+from strata.llm.words import pack, run_hashes, text_bytes, text_slices, unpack, word_hashes, word_spans
 from strata.session import ship_by_value
 from strata.sources import read_table
 
@@ -48,8 +48,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            texts = (t.as_buffer().to_pybytes() for t in batch["text"].cast(pa.binary()))
-            for data, rows, firsts, begins in text_slices(texts, size - 1):
+            for data, begins, rows, firsts, _ in text_slices(text_bytes(batch["text"]), size - 1):
                 starts, ends = word_spans(data)
                 part = np.searchsorted(begins, starts, "right") - 1
                 word = np.arange(len(starts)) - np.searchsorted(starts, begins)[part] + firsts[part]

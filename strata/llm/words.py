@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Iterable, Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,41 +63,57 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def parts(text: bytes, overlap: int) -> Iterator[tuple[int, bytes]]:
+def parts(text: bytes, overlap: int) -> Iterator[tuple[int, int, bytes]]:
     """``text`` in parts of about ``PART`` bytes that share ``overlap`` words, each with the
-    number of its first word."""
+    number of its first word and its first byte."""
     first = at = 0
     while len(text) - at > 2 * PART:
         piece = np.frombuffer(text, np.uint8, 2 * PART, at)
         starts, ends = word_spans(piece)
         if len(starts) < 2 * overlap + 2:
             break
-        yield first, text[at:at + int(ends[-2])]
+        yield first, at, text[at:at + int(ends[-2])]
         first += len(starts) - 1 - overlap
         at += int(starts[-1 - overlap])
-    yield first, text[at:]
+    yield first, at, text[at:]
 
 
-def text_slices(texts: Iterator[bytes], overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts joined by line breaks, ``PART`` bytes or one part at a time: the bytes, the row of
-    each part, the number of the part's first word, and where each part starts."""
-    rows, firsts, pieces, size = [], [], [], 0
+class Slice(NamedTuple):
+    """Texts joined by line breaks: the bytes, where each part begins in them, the row it comes
+    from, and the numbers of its first word and first byte in that row's text."""
+
+    data: np.ndarray
+    begins: np.ndarray
+    rows: np.ndarray
+    words: np.ndarray
+    offsets: np.ndarray
+
+
+def text_slices(texts: Iterable[bytes], overlap: int = 0) -> Iterator[Slice]:
+    """The texts, about ``PART`` bytes at a time; very long ones come in several parts that
+    share ``overlap`` words."""
+    waiting, size = [], 0
     for row, text in enumerate(texts):
-        for first, piece in parts(text, overlap):
-            if pieces and size + len(piece) > PART:
-                yield _joined(rows, firsts, pieces)
-                rows, firsts, pieces, size = [], [], [], 0
-            rows.append(row)
-            firsts.append(first)
-            pieces.append(piece)
+        for first, at, piece in parts(text, overlap):
+            if waiting and size + len(piece) > PART:
+                yield _joined(waiting)
+                waiting, size = [], 0
+            waiting.append((piece, row, first, at))
             size += len(piece) + 1
-    if pieces:
-        yield _joined(rows, firsts, pieces)
+    if waiting:
+        yield _joined(waiting)
 
 
-def _joined(rows: list[int], firsts: list[int], pieces: list[bytes]) -> tuple:
+def _joined(waiting: list[tuple]) -> Slice:
+    pieces, *numbers = zip(*waiting)
     begins = np.cumsum([0] + [len(p) + 1 for p in pieces[:-1]])
-    return np.frombuffer(b"\n".join(pieces), np.uint8), np.array(rows), np.array(firsts), begins
+    return Slice(np.frombuffer(b"\n".join(pieces), np.uint8), begins, *map(np.array, numbers))
+
+
+def text_bytes(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of a string column, one value at a time; a null is empty."""
+    for value in column.cast(pa.binary()):
+        yield value.as_py() or b""
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -52,7 +52,7 @@ def test_long_texts_are_hashed_in_parts(spark, monkeypatch):
     text = sample()[6][1].encode()
     whole = words.run_hashes(words.word_hashes(*spans(text)), 13)
     seen = {}
-    for data, _, firsts, begins in words.text_slices([text], 12):
+    for data, _, _, firsts, _ in words.text_slices([text], 12):
         assert len(firsts) == 1
         for k, h in enumerate(words.run_hashes(words.word_hashes(*spans(data.tobytes())), 13)):
             seen[int(firsts[0]) + k] = h
