@@ -1,8 +1,8 @@
 """Toxic passages in texts, tagged by a linear-chain conditional random field.
 
 Every word of a sentence is toxic or not; the field weighs the word itself, how it begins (for
-insults with changing endings) and whether the word before it was toxic. Forward-backward marginals give each word's probability, their sum
-gives the document's score, and likely words give the offending spans.
+insults with changing endings) and whether the word before it was toxic. Forward-backward marginals give each word's probability, together
+they give the document's score, and likely words give the offending spans.
 
 Training data is labelled by document. Words are labelled from that first: the word that marks
 toxic documents best is taken, the documents it explains count for less from then on, and so
@@ -164,10 +164,11 @@ def fit_line(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, flo
 
 
 def evidence(field: Field, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of every word and the expected number of toxic words per row."""
+    """The probability of every word, and per row their squares' sum: about the number of toxic
+    words, to which the many barely suspicious words of a long text add next to nothing."""
     forward, backward = messages(field.shared + field.weights[words.features].sum(1), words.chains, field.steps)
     p = sigmoid(forward + backward)
-    return p, np.bincount(words.rows, p, rows)
+    return p, np.bincount(words.rows, p * p, rows)
 
 
 def fit(labelled: DataFrame, rows_per_label: int = TRAINING_ROWS) -> Field:
