@@ -26,7 +26,7 @@ ship_by_value(__name__)
 
 FEATURE_BITS = 22
 CHAIN = 64          # words; longer sentences are tagged in stretches of this length
-TRAINING_ROWS = 1500  # of each label, at most
+TRAINING_ROWS = 1000  # of each label, at most
 BEGINNINGS = (5, 6, 7)  # bytes at the start of longer words that count as features too
 # letters to lower case, sentence ends to line breaks, other ASCII punctuation to spaces
 LETTERS = bytes(10 if c in b".!?\n" else c + 32 if 65 <= c < 91 else c if chr(c).isalnum() or c > 127 else 32
@@ -73,6 +73,10 @@ class Field(NamedTuple):
     line: tuple[float, float] = (0.0, 1.0)
 
 
+def word_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return sum(weights[features[:, k]] for k in range(features.shape[1])).astype(float)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
@@ -98,12 +102,13 @@ def label_features(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, di
                 precision: float = 0.9, error: float = 0.01) -> np.ndarray:
     """Features that mark toxic documents, found one after the other.
 
-    ``docs`` and ``features`` (numbered from 0) pair each document with each of its features;
-    ``toxic`` is the documents' label. A feature qualifies if it is in toxic documents so much
+    ``docs`` has the document of each word, ``features`` a row of features (numbered from 0)
+    for each, and ``toxic`` the documents' label. A feature qualifies if it is in toxic documents so much
     more often that chance gives no such feature at all, up to a probability of ``error``.
     """
     size = features.max(initial=0) + 1
-    doc, feature = np.divmod(np.unique(docs.astype(np.int64) * size + features), size)
+    doc, feature = np.divmod(
+        np.unique(np.concatenate([np.unique(docs * size + column) for column in features.T])), size)
     bad, good = max(toxic.sum(), 1), max((~toxic).sum(), 1)
     hits, seen = np.bincount(feature, toxic[doc], size), np.bincount(feature, minlength=size)
     share, usual = hits / np.maximum(seen, 1), bad / (bad + good)
@@ -134,11 +139,11 @@ def train(features: np.ndarray, chains: np.ndarray, labels: np.ndarray, rounds:
     shared, weights, steps = -5.0, np.zeros(features.max() + 1), np.zeros((2, 2))
     sums, step_sums, shared_sum = np.full(len(weights), 1e-8), np.full((2, 2), 1e-8), 1e-8
     for _ in range(rounds):
-        scores = shared + weights[features].sum(1)
+        scores = shared + word_scores(weights, features)
         forward, backward = messages(scores, chains, steps)
         slope = labels - sigmoid(forward + backward)
         shared_slope = slope.sum()
-        slope = np.bincount(features.ravel(), np.repeat(slope, features.shape[1]), len(weights)) - decay * weights
+        slope = sum(np.bincount(column, slope, len(weights)) for column in features.T) - decay * weights
         slope[0] = 0
         before, behind = forward[inner - 1], (scores + backward)[inner]
         joint = np.stack([np.zeros(len(inner)), behind, before, before + behind]) + steps.reshape(4, 1)
@@ -166,7 +171,7 @@ def fit_line(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, flo
 def evidence(field: Field, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The probability of every word, and per row their squares' sum: about the number of toxic
     words, to which the many barely suspicious words of a long text add next to nothing."""
-    forward, backward = messages(field.shared + field.weights[words.features].sum(1), words.chains, field.steps)
+    forward, backward = messages(field.shared + word_scores(field.weights, words.features), words.chains, field.steps)
     p = sigmoid(forward + backward)
     return p, np.bincount(words.rows, p * p, rows)
 
@@ -209,9 +214,9 @@ def fit(labelled: DataFrame, rows_per_label: int = TRAINING_ROWS) -> Field:
     names, doc = np.unique(np.repeat(got["doc_id"].to_numpy(), [len(x) for x in got["heads"]]), return_inverse=True)
     toxic = np.zeros(len(names), bool)
     toxic[np.searchsorted(names, got["doc_id"].to_numpy())] = got["toxic"].to_numpy() == 1
-    known, features = np.unique(np.append(0, features), return_inverse=True)
-    features = features[1:].reshape(-1, 1 + len(BEGINNINGS)).astype(np.int32)
-    found = label_features(np.repeat(doc, features.shape[1]), features.ravel(), toxic)
+    known = np.union1d(0, features)
+    features = np.stack([np.searchsorted(known, column).astype(np.int32) for column in features.T], 1)
+    found = label_features(doc, features, toxic)
     marked = np.isin(features, found[found > 0]).any(1) & toxic[doc]
     field = train(features, chains, marked.astype(np.int64))
     count = evidence(field, Words(features, chains, doc, doc, doc), len(names))[1]
