@@ -32,7 +32,7 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-SLICE = 4_000_000  # characters merged together
+SLICE = 8_000_000  # characters merged together
 FANOUT = 256
 NONE = -1
 
@@ -68,6 +68,7 @@ class Merges:
             if token[:i] in ranks and token[i:] in ranks)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.keys, self.values = (np.array(x, np.int64) for x in zip(*pairs))
+        self.byte_pairs = self.rank(np.repeat(self.bytes, 256), np.tile(self.bytes, 256))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, ``NONE`` where the two don't merge."""
@@ -108,7 +109,7 @@ class RankQueue:
         if not self.words[high]:
             self.top &= self.top - 1
         bucket = self.buckets.pop(rank)
-        return rank, bucket[0] if len(bucket) == 1 else np.unique(np.concatenate(bucket))
+        return rank, np.sort(bucket[0] if len(bucket) == 1 else np.concatenate(bucket))
 
 
 def merge(data: np.ndarray, starts: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +118,12 @@ def merge(data: np.ndarray, starts: np.ndarray, merges: Merges) -> tuple[np.ndar
     n = len(data)
     ids = np.append(merges.bytes[data], NONE)
     after, before = np.arange(1, n + 2), np.arange(-1, n)
-    waiting = np.append(merges.rank(ids[:-1], ids[1:]), NONE)
+    waiting = np.full(n + 1, NONE)
+    waiting[:n - 1] = merges.byte_pairs[data[:-1].astype(np.int64) << 8 | data[1:]]
     waiting[starts[1:] - 1] = NONE
     last = np.zeros(n + 1, bool)  # of a piece
     last[starts[1:] - 1] = True
+    merged = np.zeros(n + 1, bool)  # in this step
     queue = RankQueue()
     queue.push(waiting, np.arange(n + 1))
     while queue.top:
@@ -128,6 +131,8 @@ def merge(data: np.ndarray, starts: np.ndarray, merges: Merges) -> tuple[np.ndar
         at = at[waiting[at] == rank]
         if not len(at):
             continue
+        if len(at) > 1:
+            at = at[np.append(True, at[1:] != at[:-1])]
         # of pairs that share a token, as in "aaa", every second one merges, from the left
         chained = np.append(False, after[at[:-1]] == at[1:])
         if chained.any():
@@ -140,8 +145,10 @@ def merge(data: np.ndarray, starts: np.ndarray, merges: Merges) -> tuple[np.ndar
         last[at] = last[gone]
         after[at], before[end] = end, at
         left = before[at]
-        left = left[(left >= 0) & ~last[left]]
-        changed = np.unique(np.concatenate([left, at]))
+        merged[at] = True
+        left = left[(left >= 0) & ~last[left] & ~merged[left]]
+        merged[at] = False
+        changed = np.concatenate([left, at])
         ranks = np.where(last[changed], NONE, merges.rank(ids[changed], ids[after[changed]]))
         waiting[changed] = ranks
         queue.push(ranks, changed)
