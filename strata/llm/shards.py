@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import encode
-from strata.llm.words import mix
+from strata.llm.words import mix, pack, unpack
 from strata.operators.lineage import StoredTable
 from strata.session import input_key, job_dir, ship_by_value
 from strata.sources import read_table
@@ -30,6 +30,7 @@ LENGTH = 256
 PADDING = 50256             # the first id that the 50k vocabulary leaves free
 SHARD_SEQUENCES = 1 << 16   # 32 MiB a shard
 ROUNDS = 4
+ROWS = 500                  # documents cut at once
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -60,7 +61,7 @@ def cut(encoded: DataFrame, length: int) -> DataFrame:
     each task; the last one of a document is padded."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, count = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             sizes = np.diff(batch["ids"].offsets.to_numpy())
             parts = -(-sizes // length)
             row = np.repeat(np.arange(len(sizes)), parts)
@@ -94,24 +95,46 @@ def write_shards(docs: DataFrame, folder: str, key: int = 2024, length: int = LE
     total = int(tasks["n"].sum())
     offsets = dict(zip(tasks["task"].tolist(), (tasks["n"].cumsum() - tasks["n"]).tolist()))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slots(batch: pa.RecordBatch) -> np.ndarray:
+        return permute(batch["number"].to_numpy() + np.array([offsets[t] for t in batch["task"].to_numpy()], np.int64),
+                       total, key)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch["number"].to_numpy() + np.array([offsets[t] for t in batch["task"].to_numpy()], np.int64)
+            slot = slots(batch)
+            order = np.argsort(slot)
+            tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.uint8).reshape(len(slot), 2 * length)
+            found, cuts = np.unique(slot[order] // shard_sequences, return_index=True)
+            groups = np.split(order, cuts[1:])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(permute(numbers, total, key)), *batch.columns[2:]], ["slot", *batch.schema.names[2:]])
-
-    def placed(*columns: str) -> DataFrame:
-        kinds = {"doc_id": "long", "part": "long", "n_tokens": "long", "tokens": "binary"}
-        found = table.rows.select("task", "number", *columns).mapInArrow(
-            place, ", ".join(["slot long"] + [f"{c} {kinds[c]}" for c in columns]))
-        return found.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-
-    shards = max(1, -(-total // shard_sequences))
-    placed("tokens").repartition(shards, "shard").sortWithinPartitions("shard", "slot").select(
+                [pa.array(found), pa.array([len(g) for g in groups], pa.int64()),
+                 pa.array([pack(slot[g]) for g in groups], pa.binary()),
+                 pa.array([pa.compress(tokens[g].tobytes(), "zstd", asbytes=True) for g in groups], pa.binary())],
+                ["shard", "n", "slots", "tokens"])
+
+    def unbundle(group: pa.Table) -> pa.Table:
+        sizes = group["n"].to_numpy()
+        slot = np.concatenate([unpack(x.as_buffer(), n, np.int64) for x, n in zip(group["slots"], sizes)])
+        values = [pa.decompress(x.as_buffer(), int(n) * 2 * length, "zstd") for x, n in zip(group["tokens"], sizes)]
+        offsets = pa.py_buffer((np.arange(len(slot) + 1) * 2 * length).astype(np.int32))
+        records = pa.Array.from_buffers(pa.binary(), len(slot), [None, offsets, pa.py_buffer(b"".join(values))])
+        return pa.table({"shard": np.full(len(slot), group["shard"][0].as_py()), "slot": slot, "tokens": records})
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(slots(batch)), *batch.columns[2:]],
+                                             ["slot", *batch.schema.names[2:]])
+
+    # sequences travel in compressed bundles, one per shard and batch
+    records = table.rows.select("task", "number", "tokens").mapInArrow(
+        bundle, "shard long, n long, slots binary, tokens binary").groupBy("shard").applyInArrow(
+        unbundle, "shard long, slot long, tokens binary")
+    records.sortWithinPartitions("shard", "slot").select(
         "shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(folder)
-    index = placed("doc_id", "part", "n_tokens").select(
-        "slot", "shard", (F.col("slot") % shard_sequences).alias("place"), "doc_id", "part", "n_tokens")
-    return Shards(index, folder)
+    index = table.rows.select("task", "number", "doc_id", "part", "n_tokens").mapInArrow(
+        number, "slot long, doc_id long, part long, n_tokens long")
+    return Shards(index.select("slot", F.floor(F.col("slot") / shard_sequences).alias("shard"),
+                               (F.col("slot") % shard_sequences).alias("place"), "doc_id", "part", "n_tokens"), folder)
 
 
 def read_records(data: bytes, first: int = 0, length: int = LENGTH) -> np.ndarray:
