@@ -8,7 +8,8 @@ DataFrame work on the extracted arrays.
 
 Extraction rules: tags match case-insensitively, in document order; an element's text is all
 text inside it, descendants included, with character references decoded and white space
-kept. A cell start closes an open cell of the same row, a row start closes the open row, and
+kept. A cell start closes an open cell of the same row, a row start closes the open row of the same
+table, and
 elements still open when the document ends take the text up to the end.
 """
 
@@ -35,10 +36,11 @@ PARSED_SCHEMA = T.StructType([
 
 
 class _Capture:
-    __slots__ = ("tag", "parts", "sink")
+    __slots__ = ("tag", "parts", "sink", "table")
 
-    def __init__(self, tag, sink):
+    def __init__(self, tag, sink, table):
         self.tag = tag
+        self.table = table
         self.parts = []
         self.sink = sink
 
@@ -62,7 +64,7 @@ class PageParser(HTMLParser):
 
     # -- captures ---------------------------------------------------------------------
     def _start_capture(self, tag, sink):
-        self._open.append(_Capture(tag, sink))
+        self._open.append(_Capture(tag, sink, len(self._table_stack)))
 
     def _close_capture(self, tag):
         for i in range(len(self._open) - 1, -1, -1):
@@ -76,8 +78,9 @@ class PageParser(HTMLParser):
 
     def _close_cells(self):
         for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i].tag in ("td", "th"):
-                self._close_capture(self._open[i].tag)
+            capture = self._open[i]
+            if capture.tag in ("td", "th") and capture.table == len(self._table_stack):
+                self._close_capture(capture.tag)
                 return
 
     def _close_row(self):
@@ -110,9 +113,6 @@ class PageParser(HTMLParser):
             elif self._ol_state == 1:
                 self._ol_depth += 1
         elif tag == "table":
-            if self._row is not None:
-                # a table nested in a cell: the outer row stays open underneath
-                pass
             self.tables.append([])
             self._table_stack.append(len(self.tables) - 1)
             self._saved_rows = getattr(self, "_saved_rows", [])
@@ -133,7 +133,7 @@ class PageParser(HTMLParser):
             self._close_capture(tag)
         elif tag in ("td", "th"):
             if self._row is not None:
-                self._close_capture(tag)
+                self._close_cells()
         elif tag == "tr":
             if self._table_stack:
                 self._close_row()

@@ -82,7 +82,8 @@ def parse_utc_timestamp(text: Column, fmt: str = "yyyy-MM-dd'T'HH:mm:ssZ") -> Co
     """Parse an offset-bearing timestamp string to a UTC wall-clock ``timestamp_ntz``.
 
     The conversion is arithmetic on epoch microseconds, so it does not depend on the
-    session time zone. Unreadable or missing text gives null.
+    session time zone. Offsets may be written as +0000, +00:00 or Z. Unreadable or missing text
+    gives null.
     """
-    instant = F.try_to_timestamp(text, F.lit(fmt))
+    instant = F.coalesce(*(F.try_to_timestamp(text, F.lit(f)) for f in (fmt, fmt.replace("Z", "XXX"))))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 _COUNT_MAP = "map<string,bigint>"
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object (no array, scalar or broken text, and
+    nothing behind the object); never null."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def _as_count_map(json_text: Column) -> Column:
-    # A JSON object whose values are all integers; anything else (array, scalar, broken
-    # text, a non-integer value) gives null.
-    is_object = F.json_object_keys(json_text).isNotNull()
-    return F.when(is_object, F.from_json(json_text, _COUNT_MAP))
+    # A JSON object whose values are all integers; anything else gives null.
+    counts = F.from_json(json_text, _COUNT_MAP)
+    return F.when(is_json_object(json_text) & ~F.exists(F.map_values(counts), lambda n: n.isNull()), counts)
 
 
 def json_map_sum(json_text: Column) -> Column:

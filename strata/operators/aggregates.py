@@ -8,6 +8,8 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import StoredTable
+
 
 def weighted_mean(value: Column, weight: Column) -> Column:
     """sum(value * weight) / sum(weight); null when the weights sum to 0."""
@@ -34,35 +36,18 @@ def histogram_sparse(per_entity: DataFrame, value: str, count_name: str) -> Data
     return per_entity.groupBy(value).agg(F.count("*").alias(count_name))
 
 
-MAX_DENSE_WIDTH = 10_000_000
-
-
 def histogram_dense(sparse: DataFrame, value: str, count_name: str, start: int = 1) -> DataFrame:
     """Counts for every integer from ``start`` to the largest observed value, 0 for gaps.
 
-    The sparse histogram (one row per observed value, so as wide as the output) is folded
-    into one row holding its maximum and a value-to-count map; the axis is generated from
-    that row with ``sequence``, so the input is evaluated once and nothing is collected to
-    the driver. Values below ``start`` are dropped; an empty input gives an empty result.
+    The sparse histogram is stored, and an axis of all integers in its range, generated by the
+    tasks, is joined to it. Values below ``start`` are dropped; an empty input gives an empty
+    result.
     """
-    kept = sparse.where(F.col(value) >= start)
-    folded = kept.agg(
-        F.max(value).alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(value), F.col(count_name)))).alias("_m"),
-    ).where(F.col("_hi").isNotNull())
-    width_ok = F.col("_hi") - F.lit(start) < MAX_DENSE_WIDTH
-    axis = folded.select(
-        "_m",
-        F.explode(
-            F.when(width_ok, F.sequence(F.lit(start), F.col("_hi"))).otherwise(
-                F.raise_error(F.lit("histogram range too wide"))
-            )
-        ).alias(value),
-    )
-    return axis.select(
-        F.col(value).cast("int").alias(value),
-        F.coalesce(F.element_at(F.col("_m"), F.col(value)), F.lit(0)).cast("bigint").alias(count_name),
-    )
+    counts = StoredTable(sparse.where(F.col(value) >= start)).rows
+    highest = counts.agg(F.max(value)).first()[0]
+    axis = counts.sparkSession.range(start, start if highest is None else highest + 1).withColumnRenamed("id", value)
+    return axis.join(counts.withColumn(value, F.col(value).cast("long")), value, "left").select(
+        F.col(value).cast("int").alias(value), F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name))
 
 
 def argmax_row(df: DataFrame, order: list[Column]) -> DataFrame:

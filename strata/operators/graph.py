@@ -65,45 +65,23 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def connected_components(members: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 1000, rows_per_partition: int = 2_000_000) -> DataFrame:
+def connected_components(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Label every node with the smallest node of its component (nodes linked through shared
     groups). Output: ``node, component``.
 
-    Min-label propagation over the bipartite graph: a group takes the smallest label of its
-    members, a node the smallest label of its groups. Working on memberships instead of
-    node pairs keeps each round linear in the membership rows (no pairs are formed). The
-    memberships are kept twice, hash-partitioned by node and by group, and the labels by
-    node, all with one partition count, so a round shuffles only the per-group and per-node
-    minimum labels, never the memberships.
+    Every member is linked to the smallest member of its group, so the number of links is that
+    of the memberships, never that of the pairs in a group.
     """
-    m = _cut(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct())
-    spark = members.sparkSession
-    parts = partitions_for(m.count(), rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with shuffle_partitions(spark, parts), fixed_partitioning(spark):
-        by_node = cut_lineage_partitioned(m, "node", parts)
-        by_group = cut_lineage_partitioned(m, "grp", parts)
-        labels = cut_lineage_partitioned(m.select("node").distinct().withColumn("label", F.col("node")), "node", parts)
-        for _ in range(max_rounds):
-            grp_label = by_node.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-            node_best = by_group.join(grp_label, "grp").groupBy("node").agg(F.min("glabel").alias("best"))
-            updated = cut_lineage_partitioned(
-                labels.join(node_best, "node", "left").select(
-                    "node",
-                    F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-                    (F.col("best") < F.col("label")).alias("_changed"),
-                ),
-                "node", parts,
-            )
-            changed = updated.where("_changed").limit(1).count()
-            labels = updated.drop("_changed")
-            if changed == 0:
-                break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    m = members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct()
+    heads = m.groupBy("grp").agg(F.min("node").alias("head"))
+    links = StoredTable(m.join(heads, "grp").select("node", "head").distinct()).rows
+    found = edge_components(links, "node", "head")
+    return links.select("node").distinct().join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
 
 
 def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: str = "group",
-             max_rounds: int = 100_000, rows_per_partition: int = 2_000_000) -> DataFrame:
+             rows_per_partition: int = 2_000_000) -> DataFrame:
     """Fewest links from the source node(s) to every reachable node, two nodes being linked
     when they share a group. ``source`` has one column ``node``. Output: ``node, hops``.
 
@@ -113,7 +91,7 @@ def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: s
     """
     m = _cut(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct())
     spark = members.sparkSession
-    parts = partitions_for(m.count(), rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = partitions_for(m.count(), rows_per_partition)
     with shuffle_partitions(spark, parts), fixed_partitioning(spark):
         by_node = cut_lineage_partitioned(m, "node", parts)
         by_group = cut_lineage_partitioned(m, "grp", parts)
@@ -123,7 +101,7 @@ def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: s
         visited = frontier.withColumn("hops", F.lit(0))
         seen_groups = None
         hops = 0
-        for _ in range(max_rounds):
+        while True:
             groups = by_node.join(frontier, "node", "left_semi").select("grp").distinct()
             if seen_groups is not None:
                 groups = groups.join(seen_groups, "grp", "left_anti")
@@ -142,7 +120,7 @@ def bfs_hops(members: DataFrame, source: DataFrame, node: str = "node", group: s
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 1000, check_every: int = 10,
+             check_every: int = 10,
              rows_per_partition: int = 2_000_000) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly; ranks sum to 1.
 
@@ -153,8 +131,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     so each round is one join and one aggregate over the previous vector.
 
     The weighted edges are hash-partitioned by source once and the rank vector by node id,
-    with the same partition count (proportional to the edge count, capped by
-    ``spark.sql.shuffle.partitions``), so a round shuffles only the per-destination
+    with the same partition count (proportional to the edge count), so a round shuffles only the per-destination
     contributions; the edges never move again. Rounds chain in one plan between
     checkpoints; convergence (largest relative change below ``tol``) is checked at each.
     Output: ``id, rank``.
@@ -162,7 +139,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     spark = nodes.sparkSession
     e = cut_lineage(edges.select("src", "dst").distinct())
     n_edges = e.count()
-    parts = partitions_for(n_edges, rows_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = partitions_for(n_edges, rows_per_partition)
     ids = cut_lineage_partitioned(nodes.select("id").distinct(), "id", parts)
     n_nodes = ids.count()
     if n_nodes == 0:
@@ -187,15 +164,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             *([F.col("y").alias("y_old")] if keep_old else []),
         )
 
-    rounds = 0
     with shuffle_partitions(spark, parts):
         with fixed_partitioning(spark):
-            while rounds < max_rounds:
+            while True:
                 for _ in range(check_every - 1):
                     y = step(y, keep_old=False).withColumnRenamed("y_new", "y")
-                    rounds += 1
                 checked = cut_lineage_partitioned(step(y, keep_old=True), "id", parts)
-                rounds += 1
                 delta = checked.agg(F.max(F.abs(F.col("y_new") - F.col("y_old")) / F.col("y_new"))).first()[0]
                 y = checked.select("id", F.col("y_new").alias("y"))
                 if delta is None or delta < tol:

@@ -1,80 +1,51 @@
-"""Join operators: co-occurring pairs, opponent pairs, scalar totals and semi joins."""
+"""Join operators: co-occurring pairs, opponent pairs, scalar totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import top_k_per_group
 
 
-DIRECT_PAIRS_MAX_GROUP = 1000
-
-
 def cooccurring_pairs(members: DataFrame, group: str, item: str, min_support: int = 1,
                       a: str = "item_a", b: str = "item_b", support: str = "support",
-                      direct_max_group: int = DIRECT_PAIRS_MAX_GROUP) -> DataFrame:
-    """Unordered pairs of distinct items listed together in at least ``min_support``
-    distinct groups: ``a, b, support`` with ``a < b``.
-
-    Items in fewer than ``min_support`` groups are dropped first. When no group then holds
-    more than ``direct_max_group`` items (measured with one aggregate), pairs are formed
-    inside each group directly: each group contributes a bounded number of pairs.
-
-    Otherwise, with ``min_support`` t >= 2, the overlap join on the items' group sets is
-    computed exactly with prefix filtering: groups are ordered rarest first, and each item indexes
-    only its groups except its last t - 1. Two items sharing t groups must share an indexed
-    group, so candidate pairs come from indexed groups only; their exact overlap is then
-    counted from the side of the item with fewer groups. A very large group sorts last and
-    is outside nearly every item's index, so it never has all its pairs formed. Items in
-    fewer than t groups are dropped first. With t <= 1 every co-occurring pair is the
-    result, so pairs are formed directly.
+                      counted: str | None = None) -> DataFrame:
+    """Unordered pairs of distinct items listed together, with the number of distinct groups
+    that hold both: ``a, b, support`` with ``a < b`` and at least ``min_support`` groups.
+
+    ``counted`` names another column to count instead, for groups that are versions of one
+    thing. The join of the items' group sets is computed with prefix filtering: groups are
+    ordered rarest first, and each item indexes only its groups except its last
+    ``min_support`` - 1. Two items sharing that many groups must share an indexed one, so
+    candidate pairs come from indexed groups only and are then counted exactly, from the side
+    of the item with fewer groups. A very large group sorts last and is outside nearly every
+    item's index, so it never has all its pairs formed.
     """
+    t = max(1, min_support)
     m = (
         members.where(F.col(item).isNotNull() & F.col(group).isNotNull())
-        .select(F.col(group).alias("_g"), F.col(item).alias("_i"))
+        .select(F.col(group).alias("_g"), F.col(item).alias("_i"), F.col(counted or group).alias("_c"))
         .distinct()
     )
-    if min_support <= 1:
-        left = m.select("_g", F.col("_i").alias(a))
-        right = m.select("_g", F.col("_i").alias(b))
-        pairs = left.join(right, "_g").where(F.col(a) < F.col(b))
-        return pairs.groupBy(a, b).agg(F.count("*").alias(support))
-
-    t = min_support
-    degree = m.groupBy("_i").agg(F.count("*").alias("_deg")).where(F.col("_deg") >= t)
-    frequent = m.join(degree.select("_i"), "_i", "left_semi")
-    largest = frequent.groupBy("_g").agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= direct_max_group:
-        left = frequent.select("_g", F.col("_i").alias(a))
-        right = frequent.select("_g", F.col("_i").alias(b))
-        counted = left.join(right, "_g").where(F.col(a) < F.col(b)).groupBy(a, b).agg(
-            F.count("*").alias(support)
-        )
-        return counted.where(F.col(support) >= t)
-    m = m.join(degree, "_i")
-    sizes = m.groupBy("_g").agg(F.count("*").alias("_gs"))
-    ranked = m.join(sizes, "_g")
-    # the last t - 1 groups of each item in the global order (size, key)
-    last = top_k_per_group(ranked, ["_i"], [F.col("_gs").desc(), F.col("_g").desc()], t - 1, "_r")
-    indexed = ranked.join(last.select("_i", "_g"), ["_i", "_g"], "left_anti")
+    m = m.join(m.groupBy("_i").agg(F.count("*").alias("_deg")).where(F.col("_deg") >= t), "_i")
+    ranked = m.join(m.groupBy("_g").agg(F.count("*").alias("_gs")), "_g")
+    indexed = ranked
+    if t > 1:  # without the last t - 1 groups of each item in the global order (size, key)
+        last = top_k_per_group(ranked, ["_i"], [F.col("_gs").desc(), F.col("_g").desc()], t - 1, "_r")
+        indexed = ranked.join(last.select("_i", "_g"), ["_i", "_g"], "left_anti")
     left = indexed.select("_g", F.col("_i").alias(a), F.col("_deg").alias("_da"))
     right = indexed.select("_g", F.col("_i").alias(b), F.col("_deg").alias("_db"))
-    candidates = (
-        left.join(right, "_g").where(F.col(a) < F.col(b))
-        .select(a, b, "_da", "_db").distinct()
-    )
-    # verify: walk the groups of the item with fewer groups, keep those the other one has
+    candidates = left.join(right, "_g").where(F.col(a) < F.col(b)).select(a, b, "_da", "_db").distinct()
     small_first = F.col("_da") <= F.col("_db")
     oriented = candidates.select(
         a, b,
         F.when(small_first, F.col(a)).otherwise(F.col(b)).alias("_x"),
         F.when(small_first, F.col(b)).otherwise(F.col(a)).alias("_y"),
     )
-    walked = oriented.join(m.select(F.col("_i").alias("_x"), "_g"), "_x")
+    walked = oriented.join(m.select(F.col("_i").alias("_x"), "_g", "_c"), "_x")
     shared = walked.join(m.select(F.col("_i").alias("_y"), "_g"), ["_y", "_g"], "left_semi")
-    counted = shared.groupBy(a, b).agg(F.count("*").alias(support))
-    return counted.where(F.col(support) >= t)
+    return shared.groupBy(a, b).agg(F.count_distinct("_c").alias(support)).where(F.col(support) >= t)
 
 
 def opponent_pairs(df: DataFrame, group: str, side: str) -> DataFrame:
@@ -93,13 +64,3 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     it is bounded whatever the input size.
     """
     return df.crossJoin(F.broadcast(totals))
-
-
-def children_of(children: DataFrame, parents: DataFrame, on: str | list[str]) -> DataFrame:
-    """Rows of ``children`` whose key appears in ``parents`` (a semi join, no duplication)."""
-    return children.join(parents, on, "left_semi")
-
-
-def join_left_filtered(left: DataFrame, right: DataFrame, on, condition: Column) -> DataFrame:
-    """Left join followed by a filter on the right side (Catalyst plans it as inner)."""
-    return left.join(right, on, "left").where(condition)

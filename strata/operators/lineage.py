@@ -73,10 +73,9 @@ def cut_lineage_partitioned(df: DataFrame, key: str, partitions: int | None = No
         return cut_lineage(df.repartition(n, key))
 
 
-def partitions_for(rows: int, rows_per_partition: int, cap: int) -> int:
-    """A partition count proportional to the data: ``rows / rows_per_partition``, at least
-    1 and at most ``cap``."""
-    return max(1, min(cap, -(-rows // rows_per_partition)))
+def partitions_for(rows: int, rows_per_partition: int) -> int:
+    """A partition count proportional to the data: ``rows / rows_per_partition``, at least 1."""
+    return max(1, -(-rows // rows_per_partition))
 
 
 @contextmanager

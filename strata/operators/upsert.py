@@ -1,14 +1,10 @@
 """A keyed table that absorbs batches idempotently.
 
-The table lives in a folder of immutable snapshot versions, ``v<number>-<batch tag>``; a
-version is committed when Spark's ``_SUCCESS`` marker is present. Merging a batch reads the
-newest committed snapshot, combines it with the batch through a caller-supplied reducer
-(for example "keep the newest row per key"), and writes the next version. A batch whose tag
-is already committed is skipped, so a rerun, or a micro-batch replayed after a restart,
-changes nothing. Readers always see one complete snapshot.
-
-Each merge rewrites the snapshot; the reducer is a grouped aggregate, so it is partial-
-aggregated per task and shuffled once on the key.
+The table lives in a folder of immutable batches, ``v<number>-<tag>``, each holding the rows
+that came with it; a batch is committed when Spark's ``_SUCCESS`` marker is present. Merging
+appends the batch and touches nothing else, so its cost is that of the batch. Readers resolve
+the current row of every key from all committed batches. A batch whose tag is committed is
+skipped, so a rerun, or a micro-batch replayed after a restart, changes nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +13,10 @@ import re
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.operators.reshape import latest_per_key
 
 _VERSION = re.compile(r"^v(\d{8})-(.+)$")
 
@@ -27,13 +27,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def content_tag(batch: DataFrame) -> str:
+    """A tag that names a batch by its rows, whatever their order."""
+    rows, total = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(20,0)"))).first()
+    return f"rows-{rows}-{total or 0}"
+
+
+def newest_batch(key: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolver: the row of the latest batch that has the key."""
+    return lambda changes: latest_per_key(changes, key, [F.col("_version")])
+
+
 class VersionedTable:
-    """A snapshot-versioned table at ``path`` keyed by ``key`` columns."""
+    """A table at ``path``. ``resolve`` turns all appended rows, with the number of their batch
+    in ``_version``, into the current ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 resolve: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.resolve = resolve
 
     def _versions(self) -> list[tuple[int, str, str]]:
         fs, root, jvm = _fs(self.spark, self.path)
@@ -53,27 +67,24 @@ class VersionedTable:
     def applied_tags(self) -> set[str]:
         return {tag for _, tag, _ in self._versions()}
 
+    def changes(self) -> DataFrame:
+        """All committed rows with the number of their batch."""
+        paths = [path for _, _, path in self._versions()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).withColumn("_version", F.lit(0))
+        number = F.regexp_extract("_metadata.file_path", r"/v(\d{8})-[^/]*/[^/]*$", 1).cast("int")
+        return self.spark.read.schema(self.schema).parquet(*paths).select("*", number.alias("_version"))
+
     def read(self) -> DataFrame:
-        """The newest committed snapshot (an empty frame before the first merge)."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(versions[-1][2])
-
-    def merge(self, batch: DataFrame, tag: str, reducer: Callable[[DataFrame, DataFrame], DataFrame],
-              partitions: int | None = None) -> bool:
-        """Combine ``batch`` into the table as version ``tag``. ``reducer(current, batch)``
-        returns the new snapshot. Returns False when ``tag`` was already applied."""
+        return self.resolve(self.changes()).drop("_version")
+
+    def merge(self, batch: DataFrame, tag: str) -> bool:
+        """Append ``batch`` under ``tag``. Returns False when the tag was already applied."""
         if not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
             raise ValueError(f"batch tag must be a simple name: {tag!r}")
         versions = self._versions()
         if any(t == tag for _, t, _ in versions):
             return False
         number = versions[-1][0] + 1 if versions else 1
-        current = self.read()
-        snapshot = reducer(current, batch).select(*[f.name for f in self.schema.fields])
-        if partitions:
-            snapshot = snapshot.repartition(partitions)
-        target = f"{self.path}/v{number:08d}-{tag}"
-        snapshot.write.mode("overwrite").parquet(target)
+        batch.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/v{number:08d}-{tag}")
         return True

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import cooccurring_pairs
 from strata.operators.reshape import explode_with_default, latest_per_key, non_null_set
-from strata.operators.upsert import VersionedTable
+from strata.operators.upsert import VersionedTable, content_tag
 from strata.session import input_key, job_dir
 from strata.sources.sinks import sink_tsv
 from strata.sources.tables import SCHEMAS, read_table
@@ -128,18 +128,12 @@ GROUP BY 1, 2 HAVING count(*) >= 10
 
 # --- snapshot merge -------------------------------------------------------------------
 
-def keep_newest_business(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Reducer for the business table: the newest row per business wins, whatever the
-    order in which snapshots arrive."""
-    return current_businesses(current.unionByName(batch))
-
-
 def merge_business_snapshots(spark: SparkSession, table_path: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
     """Upsert snapshot batches ``[(tag, frame), ...]`` into the stored business table and
     return its current contents. Re-applying a tag is a no-op."""
-    table = VersionedTable(spark, table_path, SCHEMAS["businesses"])
+    table = VersionedTable(spark, table_path, SCHEMAS["businesses"], lambda rows: current_businesses(rows.drop("_version")))
     for tag, batch in batches:
-        table.merge(batch, tag, keep_newest_business)
+        table.merge(batch, tag)
     return table.read()
 
 
@@ -148,13 +142,14 @@ def snapshot_batches(businesses: DataFrame, n_batches: int = 3) -> list[tuple[st
     numbered = businesses.withColumn("_pos", F.monotonically_increasing_id())
     bounds = numbered.agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi")).first()
     if bounds["lo"] is None:
-        return [("batch-0", businesses)]
+        return []
     lo, hi = bounds["lo"], bounds["hi"]
     step = (hi - lo) // n_batches + 1
     out = []
     for i in range(n_batches):
         part = numbered.where((F.col("_pos") >= lo + i * step) & (F.col("_pos") < lo + (i + 1) * step))
-        out.append((f"batch-{i}", part.drop("_pos")))
+        part = part.drop("_pos")
+        out.append((content_tag(part), part))
     return out
 
 

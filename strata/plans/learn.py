@@ -1,9 +1,8 @@
 """Text classifiers trained with Spark ML: good reviews from review text, and personal
 attacks from comment text with crowd labels.
 
-Both start from the word tokenizer of the text analyses. Reviews use a vocabulary of the
-words seen in at least two training reviews (at most ``vocab_size``) and a multinomial
-naive Bayes model; comments, with far fewer and imbalanced examples, use hashed words and
+Both start from the word tokenizer of the text analyses. Reviews use hashed words
+and a multinomial naive Bayes model; comments, with far fewer and imbalanced examples, use hashed words and
 word pairs, IDF weighting and a class-balanced logistic regression. Training and scoring
 are distributed Spark jobs; the fitted pipeline is stored for later scoring.
 """
@@ -12,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import WORD_TOKEN
+from strata.operators.lineage import StoredTable
 from strata.plans.comments import current_comments, flatten_comment_pages
 from strata.plans.labels import assignments
 from strata.plans.reviews import unique_reviews
@@ -41,11 +41,11 @@ def text_pipeline(num_features: int = 1 << 18, reg: float = 0.02, weight_col: st
     return Pipeline(stages=stages + [lr])
 
 
-def vocabulary_bayes_pipeline(vocab_size: int = 1 << 18, min_df: float = 2.0) -> Pipeline:
-    """Word counts over a learned vocabulary, then multinomial naive Bayes on ``label``."""
+def hashed_bayes_pipeline(num_features: int = 1 << 20) -> Pipeline:
+    """Counts of hashed words, then multinomial naive Bayes on ``label``."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_TOKEN, gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ])
 
@@ -85,9 +85,9 @@ def review_examples(reviews: DataFrame) -> DataFrame:
 def review_star_classifier(reviews: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on non-test reviews, store the model, score the test reviews:
     ``review_id, label, prediction, probability``."""
-    ex = review_examples(reviews)
+    ex = StoredTable(review_examples(reviews)).rows
     train = ex.where(~F.col("is_test"))
-    model = vocabulary_bayes_pipeline().fit(train)
+    model = hashed_bayes_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
     return _score(model, ex.where("is_test"), "review_id")
@@ -122,7 +122,7 @@ def attack_examples(judgments: DataFrame, pages: DataFrame) -> DataFrame:
 def attack_comment_classifier(judgments: DataFrame, pages: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on non-test comments (class-balanced), store the model, score the test ones:
     ``comment_id, label, prediction, probability``."""
-    ex = attack_examples(judgments, pages)
+    ex = StoredTable(attack_examples(judgments, pages)).rows
     train = ex.where(~F.col("is_test"))
     model = text_pipeline(num_features=1 << 16, reg=0.05, weight_col="weight").fit(_balanced(train))
     if model_path:

@@ -110,9 +110,12 @@ WHERE actor IS NOT NULL GROUP BY actor ORDER BY movies DESC, actor ASC LIMIT 10
 
 
 def costar_pairs(movies: DataFrame, min_movies: int = 3) -> DataFrame:
-    """Actor pairs (a < b) sharing at least ``min_movies`` distinct movies, most first."""
-    members = _members(counted_records(movies), "actors", "actor")
-    pairs = cooccurring_pairs(members, "imdb_id", "actor", min_movies, a="actor_a", b="actor_b", support="movies")
+    """Actor pairs (a < b) listed together by a record of at least ``min_movies`` distinct
+    movies, most first. Actors that only different scrapes of a movie list are no pair."""
+    casts = counted_records(movies).select("imdb_id", non_null_set(F.col("actors")).alias("cast")).distinct()
+    members = casts.select("imdb_id", F.xxhash64("imdb_id", "cast").alias("record"), F.explode("cast").alias("actor"))
+    pairs = cooccurring_pairs(members, "record", "actor", min_movies, a="actor_a", b="actor_b", support="movies",
+                              counted="imdb_id")
     return pairs.orderBy(*costar_order())
 
 
@@ -121,13 +124,12 @@ def costar_order():
 
 
 COSTAR_PAIRS_SQL = """
-WITH m AS (
-  SELECT DISTINCT imdb_id, actor FROM (SELECT imdb_id, unnest(actors) AS actor FROM movies WHERE genres IS NOT NULL)
-  WHERE actor IS NOT NULL
-)
-SELECT a.actor AS actor_a, b.actor AS actor_b, count(*)::BIGINT AS movies
-FROM m a JOIN m b ON a.imdb_id = b.imdb_id AND a.actor < b.actor
-GROUP BY 1, 2 HAVING count(*) >= 3 ORDER BY movies DESC, actor_a, actor_b
+WITH r AS (SELECT row_number() OVER () AS record, imdb_id, actors FROM movies WHERE genres IS NOT NULL),
+m AS (SELECT DISTINCT record, imdb_id, actor FROM (SELECT record, imdb_id, unnest(actors) AS actor FROM r)
+      WHERE actor IS NOT NULL)
+SELECT a.actor AS actor_a, b.actor AS actor_b, count(DISTINCT a.imdb_id)::BIGINT AS movies
+FROM m a JOIN m b ON a.record = b.record AND a.actor < b.actor
+GROUP BY 1, 2 HAVING count(DISTINCT a.imdb_id) >= 3 ORDER BY movies DESC, actor_a, actor_b
 """
 
 

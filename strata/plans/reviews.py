@@ -12,6 +12,7 @@ from strata.operators.aggregates import histogram_dense, histogram_sparse
 from strata.operators.joins import attach_totals
 from strata.operators.reshape import non_null_set
 from strata.operators.sketches import approx_quantiles, hll_estimate, hll_merge, hll_sketch
+from strata.operators.lineage import StoredTable
 from strata.plans.businesses import current_businesses
 from strata.session import input_key, job_dir
 from strata.sources.sinks import sink_csv, sink_table, sink_text
@@ -58,7 +59,7 @@ def cities_per_user(reviews: DataFrame, businesses: DataFrame, condition: Column
 def cities_per_user_all(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Dense histogram of distinct cities per user, 1 to the maximum, zeros for gaps."""
     per_user = cities_per_user(reviews, businesses)
-    return histogram_dense(histogram_sparse(per_user, "cities", "users"), "cities", "users", start=1)
+    return histogram_dense(histogram_sparse(per_user, "cities", "users"), "cities", "users", start=1).orderBy("cities")
 
 
 def cities_per_user_good(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def negative_words(reviews: DataFrame, more_than: int = 1000) -> DataFrame:
 
 def sentiment_vocabulary(reviews: DataFrame, more_than: int = 1000) -> DataFrame:
     """Both word lists from one tokenization: ``polarity, word, score``."""
-    counts = word_class_counts(reviews)
+    counts = StoredTable(word_class_counts(reviews)).rows
     pos = _scored(counts, "pos_n", more_than).select(F.lit("positive").alias("polarity"), "word", "score")
     neg = _scored(counts, "neg_n", more_than).select(F.lit("negative").alias("polarity"), "word", "score")
     return pos.unionByName(neg)
@@ -349,7 +350,7 @@ def run_sentiment_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str
     """Both word lists, each written as ``(word, score)`` text lines, best first."""
     reviews = read_table(spark, tables_dir, "reviews")
     out = out_dir or job_dir(spark, "sentiment_vocabulary", input_key(tables_dir))
-    vocab = sentiment_vocabulary(reviews)
+    vocab = StoredTable(sentiment_vocabulary(reviews)).rows
     for polarity in ("positive", "negative"):
         part = vocab.where(F.col("polarity") == polarity).orderBy(F.desc("score"), F.asc("word"))
         line = F.format_string("(%s, %s)", json_quote(F.col("word")), F.col("score").cast("string"))
@@ -391,7 +392,7 @@ def run_review_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     spark_conf_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
-        sink_table(clean.repartition("year"), f"{out}/clean", partition_by=["year"])
+        sink_table(clean.hint("rebalance", "year"), f"{out}/clean", partition_by=["year"])
         sink_table(quarantine, f"{out}/quarantine")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", spark_conf_mode)

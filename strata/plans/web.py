@@ -65,11 +65,11 @@ def linked_cell(pages: DataFrame, parsed: DataFrame, row: int = 2, col: int = 0)
         F.col("page_id").alias("target_id"),
         F.get(F.get(F.get(F.col("tables"), 0), row + 1), col).alias("cell"),
     )
-    return (
-        firsts.join(by_url, "first_href", "left")
-        .join(cells, "target_id", "left")
-        .select("page_id", "first_href", "target_id", "cell")
-    )
+    found = firsts.join(by_url, "first_href", "left")
+    # links to pages that are not stored join on keys of their own, not all on null
+    key = F.coalesce(F.col("target_id"), -1 - F.abs(F.xxhash64("page_id")))
+    joined = found.withColumn("_key", key).join(cells.withColumnRenamed("target_id", "_key"), "_key", "left")
+    return joined.select("page_id", "first_href", "target_id", F.when(F.col("target_id").isNotNull(), F.col("cell")).alias("cell"))
 
 
 def page_extract(pages: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -58,9 +59,11 @@ def work_root(spark: SparkSession) -> str:
         _ensure_checkpoint_dir(spark, conf_dir)
         return conf_dir.rstrip("/")
     jsc = spark.sparkContext._jsc
+    if spark.sparkContext.applicationId in _LOCAL_ROOT:
+        return _LOCAL_ROOT[spark.sparkContext.applicationId]
     current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return str(current.get()).rstrip("/")
+    if current.isDefined():  # Spark adds a folder of its own for every application
+        return str(current.get()).rstrip("/").rpartition("/")[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(

@@ -17,13 +17,13 @@ def sink_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def _csv_writer(df: DataFrame, mode: str, sep: str, header: bool):
+def _csv_writer(df: DataFrame, mode: str, sep: str, header: bool, quoted: bool = False):
     return (
         df.write.mode(mode)
         .option("sep", sep)
         .option("header", "true" if header else "false")
         .option("escape", '"')
-        .option("quoteAll", "false")
+        .option("quoteAll", "true" if quoted else "false")
         .option("emptyValue", "")
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -47,7 +47,7 @@ def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = T
     (a report, a sample); it coalesces to one writer task."""
     if single_file:
         df = df.coalesce(1)
-    _csv_writer(df, mode, ",", header=header).csv(path)
+    _csv_writer(df, mode, ",", header=header, quoted=True).csv(path)
 
 
 def sink_text(df: DataFrame, line: Column, path: str, mode: str = "overwrite",

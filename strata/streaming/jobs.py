@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from strata.functions.text import is_blank
 from strata.operators.lineage import shuffle_partitions
 from strata.operators.reshape import latest_per_key
-from strata.operators.upsert import VersionedTable
+from strata.operators.upsert import VersionedTable, newest_batch
 from strata.plans.comments import chosen_posts, clean_text, flatten_comment_pages, DEFAULT_SINCE, DEFAULT_UNTIL
 from strata.plans.labels import ANSWER_COLUMNS, CODES, vote_codes, votes_for
 from strata.plans.text import words
@@ -51,22 +51,12 @@ def _start(writer, paths: StreamPaths, name: str):
     return writer.trigger(availableNow=True).start()
 
 
-def _replace_rows(key: list[str]):
-    """Reducer: rows of the batch replace stored rows with the same key."""
-
-    def reduce(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-
-    return reduce
-
-
 def _run_update_stream(spark: SparkSession, updates: DataFrame, paths: StreamPaths, key: list[str],
                        schema: T.StructType, name: str, state_partitions: int | None = None) -> DataFrame:
-    table = VersionedTable(spark, paths.store, schema)
-    reducer = _replace_rows(key)
+    table = VersionedTable(spark, paths.store, schema, newest_batch(key))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*[f.name for f in schema.fields]), f"epoch-{batch_id}", reducer)
+        table.merge(batch, f"epoch-{batch_id}")
 
     with shuffle_partitions(spark, state_partitions):
         query = _start(updates.writeStream.outputMode("update").foreachBatch(merge), paths, name)
@@ -76,8 +66,9 @@ def _run_update_stream(spark: SparkSession, updates: DataFrame, paths: StreamPat
     return table.read()
 
 
-def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    return VersionedTable(spark, store, schema).read()
+def read_store(spark: SparkSession, store: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The current rows of a running count that a job keeps in ``store``."""
+    return VersionedTable(spark, store, schema, newest_batch(key)).read()
 
 
 def _source(spark: SparkSession, paths: StreamPaths, table: str, files_per_batch: int) -> DataFrame:
@@ -93,7 +84,7 @@ def _source(spark: SparkSession, paths: StreamPaths, table: str, files_per_batch
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def word_count_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+def word_count_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1000,
                       state_partitions: int | None = None) -> DataFrame:
     """Running word counts (as in :func:`strata.plans.text.word_count`) over text lines
     arriving as Parquet files with ``line_id, value``."""
@@ -112,7 +103,7 @@ TALLY_SCHEMA = T.StructType(
 )
 
 
-def judgment_stream_tally(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+def judgment_stream_tally(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1000,
                           state_partitions: int | None = None) -> DataFrame:
     """The vote tally kept current from arriving crowd results. Assignments are
     de-duplicated in the state store, so a repeat is never counted twice, also after a
@@ -138,7 +129,7 @@ TEAM_YARDS_SCHEMA = T.StructType([
 ])
 
 
-def play_stream_team_yards(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+def play_stream_team_yards(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1000,
                            state_partitions: int | None = None) -> DataFrame:
     """Plays and yards per (game, offense) kept current from the play feed; every row counts
     as given."""
@@ -158,7 +149,7 @@ DAILY_COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def review_stream_daily_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 2,
+def review_stream_daily_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1000,
                                state_partitions: int | None = None) -> DataFrame:
     """Distinct reviews per (business, calendar day) from the review stream. Late rows of
     any age count in their own day; re-delivered reviews are dropped in the state store."""
@@ -183,17 +174,16 @@ COMMENT_RESULT_SCHEMA = T.StructType([
 
 
 def comment_stream_clean(spark: SparkSession, paths: StreamPaths, posts: DataFrame, pagename: str | None = None,
-                         since=DEFAULT_SINCE, until=DEFAULT_UNTIL, files_per_batch: int = 2,
+                         since=DEFAULT_SINCE, until=DEFAULT_UNTIL, files_per_batch: int = 1000,
                          state_partitions: int | None = None) -> DataFrame:
     """Cleaned comments kept current while comment pages arrive. Each micro-batch is
     flattened (invalid pages to the quarantine), reduced to its newest occurrence per
     comment and merged into the stored result, where a newer occurrence replaces an older
     one whatever the arrival order. Returns the current cleaned comments."""
     chosen = chosen_posts(posts, pagename, since, until)
-    table = VersionedTable(spark, paths.store, COMMENT_RESULT_SCHEMA)
-
-    def reducer(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_per_key(current.unionByName(batch), ["comment_id"], [F.col("fetched_at"), F.col("page_id")])
+    table = VersionedTable(
+        spark, paths.store, COMMENT_RESULT_SCHEMA,
+        lambda rows: latest_per_key(rows, ["comment_id"], [F.col("fetched_at"), F.col("page_id")]))
 
     def merge(pages: DataFrame, batch_id: int) -> None:
         tag = f"epoch-{batch_id}"
@@ -214,7 +204,7 @@ def comment_stream_clean(spark: SparkSession, paths: StreamPaths, posts: DataFra
             F.col("pagename").isNotNull() & F.col("comment").isNotNull()
             & ~F.coalesce(is_blank(F.col("comment")), F.lit(True)),
         )
-        table.merge(cleaned, tag, reducer)
+        table.merge(cleaned, tag)
 
     pages = _source(spark, paths, "comment_pages", files_per_batch)
     with shuffle_partitions(spark, state_partitions):

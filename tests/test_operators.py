@@ -60,7 +60,7 @@ def test_cooccurring_pairs_against_brute_force(spark):
     groups = {g: set(rnd.sample(range(30), rnd.randint(0, 8))) for g in range(200)}
     rows = [(g, f"i{x:02d}") for g, xs in groups.items() for x in xs] + [(1, None), (2, "i01"), (2, "i01")]
     df = spark.createDataFrame(rows, "g int, item string")
-    got = {(r["item_a"], r["item_b"]): r["support"] for r in cooccurring_pairs(df, "g", "item", 4, direct_max_group=3).collect()}
+    got = {(r["item_a"], r["item_b"]): r["support"] for r in cooccurring_pairs(df, "g", "item", 4).collect()}
     counts = Counter()
     members = {}
     for g, x in rows:
@@ -91,10 +91,9 @@ def test_cooccurring_pairs_with_a_giant_group(spark):
     rows += [(500, f"i{x:03d}") for x in range(0, 400, 3)]  # a second large group
     df = spark.createDataFrame(rows, "g int, item string").repartition(7)
     for minimum in (2, 3, 4):
-        for direct_max in (1000, 50):
-            pairs = cooccurring_pairs(df, "g", "item", minimum, direct_max_group=direct_max)
-            got = {(r["item_a"], r["item_b"]): r["support"] for r in pairs.collect()}
-            assert got == _brute_pairs(rows, minimum)
+        pairs = cooccurring_pairs(df, "g", "item", minimum)
+        got = {(r["item_a"], r["item_b"]): r["support"] for r in pairs.collect()}
+        assert got == _brute_pairs(rows, minimum)
 
 
 def test_top_k_per_group(spark):
@@ -131,12 +130,10 @@ def test_versioned_table_is_idempotent_and_order_free(spark, scratch):
         ("b1", spark.createDataFrame([("a", 2, "new"), ("b", 1, "x")], schema)),
         ("b0", spark.createDataFrame([("a", 1, "old"), ("c", 7, "y")], schema)),
     ]
-    table = VersionedTable(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema)
-
-    def newest(cur, batch):
-        return latest_per_key(cur.unionByName(batch), ["k"], [F.col("t")])
+    table = VersionedTable(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema,
+                           lambda rows: latest_per_key(rows, ["k"], [F.col("t")]))
 
     for tag, b in batches + batches:
-        table.merge(b, tag, newest)
+        table.merge(b, tag)
     assert sorted(map(tuple, table.read().collect())) == [("a", 2, "new"), ("b", 1, "x"), ("c", 7, "y")]
     assert table.applied_tags() == {"b0", "b1"}

@@ -111,5 +111,5 @@ def test_running_stream_with_interval_trigger(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    result = streaming.read_store(spark, paths.store, streaming.jobs.WORD_COUNT_SCHEMA)
+    result = streaming.read_store(spark, paths.store, streaming.jobs.WORD_COUNT_SCHEMA, ["word"])
     assert sorted(rows_of(result)) == [("a", 2), ("b", 2), ("c", 1)]
