@@ -38,7 +38,7 @@ def test_scans_are_pruned(spark):
     tables = os.path.join(data_root(), "sf0.01")
     rv = read_table(spark, tables, "reviews")
     bz = read_table(spark, tables, "businesses")
-    plan = _plan(reviews.cities_per_user_all(rv, bz))
+    plan = _plan(reviews.cities_per_user(rv, bz))
     # only the two needed review columns are read; the business scan pushes its filter down
     assert "ReadSchema: struct<user_id:string,business_id:string>" in plan
     assert "PushedFilters: [IsNotNull(business_id)]" in plan
