@@ -32,7 +32,8 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-SLICE = 8_000_000  # characters merged together
+SLICE = 5_000_000  # characters merged together
+ROWS = 1500        # texts encoded at once
 FANOUT = 256
 NONE = -1
 
@@ -250,7 +251,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(classes, np.uint8)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             flat, counts = [], np.zeros(len(batch), np.int64)
             for rows, parts in slices(pc.fill_null(batch["text"], "").to_pylist()):
                 ids, sizes = encode_slice(parts, merges, table)

@@ -100,6 +100,7 @@ def write_shards(docs: DataFrame, folder: str, key: int = 2024, length: int = LE
                        total, key)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=6)
         for batch in batches:
             slot = slots(batch)
             order = np.argsort(slot)
@@ -109,7 +110,7 @@ def write_shards(docs: DataFrame, folder: str, key: int = 2024, length: int = LE
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found), pa.array([len(g) for g in groups], pa.int64()),
                  pa.array([pack(slot[g]) for g in groups], pa.binary()),
-                 pa.array([pa.compress(tokens[g].tobytes(), "zstd", asbytes=True) for g in groups], pa.binary())],
+                 pa.array([codec.compress(tokens[g].tobytes(), asbytes=True) for g in groups], pa.binary())],
                 ["shard", "n", "slots", "tokens"])
 
     def unbundle(group: pa.Table) -> pa.Table:
