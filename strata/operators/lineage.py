@@ -28,7 +28,7 @@ class StoredTable:
     def __init__(self, df: DataFrame) -> None:
         self._spark = df.sparkSession
         self._folder = job_dir(self._spark, "stored", uuid.uuid4().hex)
-        df.write.option("compression", "zstd").parquet(self._folder)
+        df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "6").parquet(self._folder)
         self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
 
     def drop(self) -> None:
