@@ -7,14 +7,19 @@ form a stretch.
 
 * A stretch whose gram occurs nowhere else repeats nothing.
 * A stretch that equals an earlier one as a whole repeats it.
-* Where one gram has different stretches, at the edges of repeated passages, the strings
-  themselves are sorted: tasks send sorted, front-coded runs, and loser trees merge them. The
-  tree keeps for every run how much its next string shares with the last one put out, and
-  compares two strings only behind what they are known to share.
+* Where one gram has different stretches, their strings stay open. They are assigned again, to
+  grams almost as long as themselves, which settles common phrases inside new text.
+* The strings still open, at the edges of repeated passages, are sorted: tasks send sorted,
+  front-coded runs, and loser trees merge them. The tree keeps for every run how much its next
+  string shares with the last one put out, and compares two strings only behind what they are
+  known to share.
+
+Between these steps only the open parts of texts are kept.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterator, NamedTuple
 
 import numpy as np
@@ -31,7 +36,7 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 LENGTH = 100
-GRAM = 24
+GRAMS = 24, 88     # bytes of the grams that strings are assigned to, first and again
 PART = 1 << 20     # bytes hashed together; below 2^24, which positions must fit in
 RUN = 100_000      # strings sorted together
 REPEATED, OPEN = 0, 1  # what is known of a stretch: all of it repeats, or its strings must be sorted
@@ -50,46 +55,60 @@ class Stretches(NamedTuple):
         return Stretches(*(column[at] for column in self))
 
 
-def slices(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts side by side, about ``PART`` bytes at a time: the bytes, where each piece begins,
-    its row and its first byte there. Long texts come in pieces that share LENGTH - 1 bytes."""
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    """Document, first byte there and bytes of every part of the texts."""
+    for batch in batches:
+        for doc, text, places, sizes in zip(batch["doc_id"], text_bytes(batch["text"]), batch["places"], batch["sizes"]):
+            begin = 0
+            for place, size in zip(places.as_py(), sizes.as_py()):
+                yield doc.as_py(), place, text[begin:begin + size]
+                begin += size
+
+
+def slices(parts: Iterator[tuple[int, int, bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts side by side, about ``PART`` bytes at a time: the bytes, where each piece begins,
+    its document and its first byte there. Long parts come in pieces that share LENGTH - 1 bytes."""
     waiting, size = [], 0
-    for row, text in enumerate(texts):
-        for at in range(0, max(1, len(text) - LENGTH + 1), PART):
+    for doc, place, text in parts:
+        for at in range(0, len(text) - LENGTH + 1, PART):
             piece = text[at:at + PART + LENGTH - 1]
-            if len(piece) < LENGTH:
-                continue
             if waiting and size + len(piece) > PART + LENGTH:
                 yield _joined(waiting)
                 waiting, size = [], 0
-            waiting.append((piece, row, at))
+            waiting.append((piece, doc, place + at))
             size += len(piece)
     if waiting:
         yield _joined(waiting)
 
 
 def _joined(waiting: list[tuple]) -> tuple:
-    pieces, rows, offsets = zip(*waiting)
+    pieces, docs, offsets = zip(*waiting)
     begins = np.cumsum([0] + [len(p) for p in pieces])
-    return np.frombuffer(b"".join(pieces), np.uint8), begins, np.array(rows), np.array(offsets)
+    return np.frombuffer(b"".join(pieces), np.uint8), begins, np.array(docs), np.array(offsets)
+
+
+def whole_strings(begins: np.ndarray) -> np.ndarray:
+    """Which of the strings in a slice lie in one piece."""
+    whole = np.ones(begins[-1] - LENGTH + 1, bool)
+    for end in begins[1:-1]:
+        whole[max(0, end - LENGTH + 1):end] = False
+    return whole
 
 
-def find_stretches(data: np.ndarray, begins: np.ndarray, docs: np.ndarray, offsets: np.ndarray) -> Stretches:
+def find_stretches(data: np.ndarray, begins: np.ndarray, docs: np.ndarray, offsets: np.ndarray, gram: int) -> Stretches:
     n = len(data)
     sums = np.append(np.uint64(0), np.add.accumulate(BYTES[data] * powers(BASE, n)))
     back = powers(INVERSE, n)
-    hashes = mix((sums[GRAM:] - sums[:-GRAM]) * back[:n - GRAM + 1])
+    hashes = mix((sums[gram:] - sums[:-gram]) * back[:n - gram + 1])
     low = np.uint64((1 << 24) - 1)
     least = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
-    width, reached = LENGTH - GRAM + 1, 1
+    width, reached = LENGTH - gram + 1, 1
     while reached < width:  # the smallest of ``reached`` grams from each position on
         step = min(reached, width - reached)
         least = np.minimum(least[:-step], least[step:])
         reached += step
     anchor = (least & low).astype(np.int64)
-    whole = np.ones(len(anchor), bool)  # strings that lie in one piece
-    for end in begins[1:-1]:
-        whole[max(0, end - LENGTH + 1):end] = False
+    whole = whole_strings(begins)
     new = np.append(True, anchor[1:] != anchor[:-1])
     new[1:] |= whole[1:] & ~whole[:-1]
     first = np.flatnonzero(new & whole)
@@ -106,7 +125,7 @@ def earliest(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.n
 
 
 SENT = ("bucket long, n long, texts binary, docs binary, starts binary, sizes binary, m long, grams binary, "
-        "least binary, most binary, gram_docs binary, gram_starts binary, gram_sizes binary, "
+        "least binary, spread binary, gram_docs binary, gram_starts binary, gram_sizes binary, "
         "k long, known_docs binary, known_starts binary, known_sizes binary, known binary")
 FOUND = "doc_id long, known int, starts array<int>, sizes array<int>"
 
@@ -118,38 +137,34 @@ def _split(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(keys[order], np.arange(1, buckets, dtype=np.uint64) * width))
 
 
-def compare_stretches(docs: DataFrame) -> DataFrame:
+def compare_stretches(parts: DataFrame, gram: int, buckets: int) -> DataFrame:
     """``doc_id, known, starts, sizes``: the stretches known to repeat as a whole, and those with
-    strings to be sorted. The hashes of stretches and of grams meet in buckets by their value;
+    strings that stay open. The hashes of stretches and of grams meet in buckets by their value;
     each slice of text sends a hash once."""
-    buckets = bucket_count(docs)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for data, begins, rows, offsets in slices(text_bytes(batch["text"])):
-                all_found = find_stretches(data, begins, ids[rows], offsets)
-                order, first = earliest(all_found.text, all_found.doc, all_found.start)
-                repeats, own = all_found.take(order[~first]), all_found.take(order[first])
-                order = np.lexsort((own.text, own.gram))
-                cuts = np.flatnonzero(np.append(True, np.diff(own.gram[order]) != 0)[:len(order)])
-                count = np.diff(np.append(cuts, len(order)))
-                least, most = own.text[order[cuts]], own.text[order[cuts + count - 1]]
-                grams = own.take(order[cuts])
-                several = own.take(order[np.repeat(count > 1, count)])
-                known = Stretches(*map(np.concatenate, zip(repeats, several)))
-                state = np.repeat(np.array([REPEATED, OPEN], np.int8), [len(repeats.doc), len(several.doc)])
-                columns: list[list] = [[] for _ in SENT.split(", ")]
-                for bucket, (a, b, c) in enumerate(zip(*(_split(k, buckets) for k in (own.text, grams.gram, known.text)))):
-                    if len(a) or len(b) or len(c):
-                        cells = [bucket, len(a), np.diff(own.text[a], prepend=np.uint64(0)), *own.take(a)[:3],
-                                 len(b), np.diff(grams.gram[b], prepend=np.uint64(0)), least[b], most[b], *grams.take(b)[:3],
-                                 len(c), *known.take(c)[:3], state[c]]
-                        for column, cell in zip(columns, cells):
-                            column.append(pack(np.ascontiguousarray(cell)) if isinstance(cell, np.ndarray) else cell)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64() if " long" in f else pa.binary()) for c, f in zip(columns, SENT.split(", "))],
-                    [f.split()[0] for f in SENT.split(", ")])
+        for piece in slices(text_parts(batches)):
+            all_found = find_stretches(*piece, gram)
+            order, first = earliest(all_found.text, all_found.doc, all_found.start)
+            repeats, own = all_found.take(order[~first]), all_found.take(order[first])
+            order = np.lexsort((own.text, own.gram))
+            cuts = np.flatnonzero(np.append(True, np.diff(own.gram[order]) != 0)[:len(order)])
+            count = np.diff(np.append(cuts, len(order)))
+            least, most = own.text[order[cuts]], own.text[order[cuts + count - 1]]
+            grams = own.take(order[cuts])
+            several = own.take(order[np.repeat(count > 1, count)])
+            known = Stretches(*map(np.concatenate, zip(repeats, several)))
+            state = np.repeat(np.array([REPEATED, OPEN], np.int8), [len(repeats.doc), len(several.doc)])
+            columns: list[list] = [[] for _ in SENT.split(", ")]
+            for bucket, (a, b, c) in enumerate(zip(*(_split(k, buckets) for k in (own.text, grams.gram, known.text)))):
+                if len(a) or len(b) or len(c):
+                    cells = [bucket, len(a), np.diff(own.text[a], prepend=np.uint64(0)), *own.take(a)[:3],
+                             len(b), np.diff(grams.gram[b], prepend=np.uint64(0)), least[b], (most - least)[b], *grams.take(b)[:3],
+                             len(c), *known.take(c)[:3], state[c]]
+                    for column, cell in zip(columns, cells):
+                        column.append(pack(np.ascontiguousarray(cell)) if isinstance(cell, np.ndarray) else cell)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64() if " long" in f else pa.binary()) for c, f in zip(columns, SENT.split(", "))],
+                [f.split()[0] for f in SENT.split(", ")])
 
     def compare(group: pa.Table) -> pa.Table:
         def cells(name: str, count: str, kind: type = np.int64, summed: bool = False) -> np.ndarray:
@@ -161,19 +176,18 @@ def compare_stretches(docs: DataFrame) -> DataFrame:
         order, first = earliest(texts, doc, start)
         again = order[~first]
         out = [(doc[again], start[again], size[again], np.full(len(again), REPEATED))]
-        grams, least, most = cells("grams", "m", np.uint64, True), *(cells(c, "m", np.uint64) for c in ("least", "most"))
+        grams, least, spread = cells("grams", "m", np.uint64, True), *(cells(c, "m", np.uint64) for c in ("least", "spread"))
         order = np.argsort(grams)
         if len(order):
             cuts = np.flatnonzero(np.append(True, np.diff(grams[order]) != 0))
-            differs = np.minimum.reduceat(least[order], cuts) != np.maximum.reduceat(most[order], cuts)
+            differs = np.minimum.reduceat(least[order], cuts) != np.maximum.reduceat((least + spread)[order], cuts)
             at = order[np.repeat(differs, np.diff(np.append(cuts, len(order))))]
-            at = at[least[at] == most[at]]  # the others are known to be open
+            at = at[spread[at] == 0]  # the others are known to be open
             out.append((*(cells(c, "m")[at] for c in ("gram_docs", "gram_starts", "gram_sizes")), np.full(len(at), OPEN)))
         out.append((*(cells(c, "k") for c in ("known_docs", "known_starts", "known_sizes")), cells("known", "k", np.int8)))
         return by_document(*map(np.concatenate, zip(*out)))
 
-    sent = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(send, SENT)
-    return sent.groupBy("bucket").applyInArrow(compare, FOUND)
+    return parts.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(compare, FOUND)
 
 
 def by_document(doc: np.ndarray, start: np.ndarray, size: np.ndarray, known: np.ndarray) -> pa.Table:
@@ -185,6 +199,45 @@ def by_document(doc: np.ndarray, start: np.ndarray, size: np.ndarray, known: np.
     return pa.table({"doc_id": doc[cuts], "known": known[cuts].astype(np.int32), "starts": lists[0], "sizes": lists[1]})
 
 
+def covered(length: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of ``length`` places lie in one of the ranges."""
+    steps = np.zeros(length + 1, np.int32)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, starts + sizes, -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def open_parts(parts: DataFrame, found: DataFrame) -> DataFrame:
+    """``parts`` cut down to the strings that ``found`` leaves open."""
+    listed = lambda name, state: F.flatten(F.collect_list(F.when(F.col("known") == state, F.col(name))))
+    ranges = found.groupBy("doc_id").agg(
+        listed("starts", OPEN).alias("starts"), listed("sizes", OPEN).alias("counts"),
+        listed("starts", REPEATED).alias("known_starts"), listed("sizes", REPEATED).alias("known_counts"),
+    ).where("size(starts) > 0")
+    names = "places", "sizes", "starts", "counts", "known_starts", "known_counts"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text, *lists in zip(batch["doc_id"], text_bytes(batch["text"]), *(batch[n] for n in names)):
+                places, sizes, starts, counts, known, known_counts = (x.values.to_numpy() for x in lists)
+                shift = np.cumsum(sizes) - sizes - places  # from a place in the document to one in ``text``
+                here = lambda at: at + shift[np.searchsorted(places, at, "right") - 1]
+                still = covered(len(text), here(starts), counts) & ~covered(len(text), here(known), known_counts)
+                edges = np.flatnonzero(np.diff(still, prepend=False, append=False))
+                begin, end = edges[::2], edges[1::2] + LENGTH - 1
+                if len(begin):
+                    part = np.searchsorted(places + shift, begin, "right") - 1
+                    rows.append((doc.as_py(), b"".join(text[a:b] for a, b in zip(begin.tolist(), end.tolist())),
+                                 begin - shift[part], end - begin))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), *[pa.list_(pa.int32())] * 2))],
+                    ["doc_id", "text", "places", "sizes"])
+
+    return parts.join(ranges, "doc_id").mapInArrow(cut, "doc_id long, text binary, places array<int>, sizes array<int>")
+
+
 def front_code(strings: np.ndarray) -> tuple[np.ndarray, bytes]:
     """For sorted strings, one a row: how many bytes each shares with the one before, and the
     remaining bytes of all."""
@@ -253,25 +306,16 @@ RUNS = ("bucket long, n long, shared binary, rest binary, docs binary, starts bi
         "k long, known_docs binary, known_starts binary")
 
 
-def sort_strings(texts: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, known, starts, sizes`` of strings that also start earlier, among those of the
-    stretches ``starts, sizes`` of each text. Strings are dealt to buckets by their hash, so a
-    common beginning doesn't gather them in one."""
+def sort_strings(parts: DataFrame, buckets: int) -> DataFrame:
+    """``doc_id, known, starts, sizes`` of strings that also start earlier, among all strings of
+    the parts. Strings are dealt to buckets by their hash, so a common beginning doesn't gather
+    them in one."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for doc, text, starts, sizes in zip(batch["doc_id"], text_bytes(batch["text"]), batch["starts"], batch["sizes"]):
-                begin, count = starts.values.to_numpy(), sizes.values.to_numpy()
-                at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-                views = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), LENGTH)
-                for part in np.array_split(np.unique(at), -(-len(at) // RUN)):
-                    waiting.append((views[part], np.full(len(part), doc.as_py()), part))
-                    size += len(part)
-                    if size >= RUN:
-                        yield _run(waiting, buckets)
-                        waiting, size = [], 0
-        if waiting:
-            yield _run(waiting, buckets)
+        for data, begins, docs, offsets in slices(text_parts(batches)):
+            views, at = np.lib.stride_tricks.sliding_window_view(data, LENGTH), np.flatnonzero(whole_strings(begins))
+            for some in np.array_split(at, -(-len(at) // RUN)):
+                piece = np.searchsorted(begins, some, "right") - 1
+                yield _run(views[some], docs[piece], some - begins[piece] + offsets[piece], buckets)
 
     def merge(group: pa.Table) -> pa.Table:
         sizes, names = group["n"].to_numpy(), ("docs", "starts")
@@ -290,12 +334,11 @@ def sort_strings(texts: DataFrame, buckets: int) -> DataFrame:
                 for x, c in ((doc, "docs"), (start, "starts"))]
         return by_document(*late, np.ones(len(late[0]), np.int64), np.full(len(late[0]), REPEATED))
 
-    return texts.mapInArrow(send, RUNS).groupBy("bucket").applyInArrow(merge, FOUND)
+    return parts.mapInArrow(send, RUNS).groupBy("bucket").applyInArrow(merge, FOUND)
 
 
-def _run(waiting: list[tuple], buckets: int) -> pa.RecordBatch:
+def _run(strings: np.ndarray, doc: np.ndarray, start: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Sorted runs of some strings by bucket; a string that occurs again is sent once."""
-    strings, doc, start = map(np.concatenate, zip(*waiting))
     bucket = (mix((np.ascontiguousarray(strings[:, :96]).view(np.uint64) * powers(BASE, 12)).sum(1, dtype=np.uint64))
               % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((start, doc, strings.view(f"S{LENGTH}").ravel(), bucket))
@@ -323,12 +366,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     no doc_id are kept whole; doc_ids must not repeat.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = StoredTable(compare_stretches(docs)).rows
-    lists = lambda df: df.groupBy("doc_id").agg(
+    buckets, repeats, stored = bucket_count(docs), [], []
+    parts = docs.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select(
+        "doc_id", F.col("text").cast("binary"), F.array(F.lit(0)).alias("places"),
+        F.array(F.octet_length("text")).alias("sizes"))
+    for gram in GRAMS:
+        found = StoredTable(compare_stretches(parts, gram, buckets)).rows
+        repeats.append(found.where(F.col("known") == REPEATED))
+        stored.append(StoredTable(open_parts(parts, found)))
+        parts = stored[-1].rows
+    repeats.append(StoredTable(sort_strings(parts, buckets)).rows)
+    for table in stored:
+        table.drop()
+    ranges = reduce(DataFrame.unionByName, repeats).groupBy("doc_id").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("sizes")).alias("sizes"))
-    open_texts = docs.join(lists(found.where(F.col("known") == OPEN)), "doc_id")
-    sorted_strings = sort_strings(open_texts, bucket_count(docs))
-    repeats = lists(found.where(F.col("known") == REPEATED).unionByName(sorted_strings))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -336,11 +387,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text, starts, sizes in zip(text_bytes(batch["text"]), batch["starts"], batch["sizes"]):
                 edges = np.zeros(0, np.int64)
                 if starts.is_valid:
-                    steps = np.zeros(len(text) + 1, np.int32)
-                    begin = starts.values.to_numpy()
-                    np.add.at(steps, begin, 1)
-                    np.add.at(steps, begin + sizes.values.to_numpy() + LENGTH - 1, -1)
-                    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
+                    gone = covered(len(text), starts.values.to_numpy(), sizes.values.to_numpy() + LENGTH - 1)
+                    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
                 keep = np.concatenate([[0], edges, [len(text)]]).reshape(-1, 2)
                 rows.append((len(text), int((edges[1::2] - edges[::2]).sum()), len(edges) // 2,
                              b"".join(text[a:b] for a, b in keep)))
@@ -349,7 +397,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "data"])
 
-    return docs.join(repeats, "doc_id", "left").mapInArrow(
+    return docs.join(ranges, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, data binary")
 
 
