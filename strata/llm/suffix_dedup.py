@@ -115,7 +115,8 @@ def find_stretches(data: np.ndarray, begins: np.ndarray, docs: np.ndarray, offse
     stop = np.flatnonzero(np.append(new[1:] | ~whole[1:], True) & whole) + 1
     part = np.searchsorted(begins, first, "right") - 1
     text = mix((sums[stop + LENGTH - 1] - sums[first]) * back[first] + (stop - first).astype(np.uint64))
-    return Stretches(docs[part], first - begins[part] + offsets[part], stop - first, hashes[anchor[first]], text)
+    grams = mix(hashes[anchor[first]])  # the smallest hashes are all small; buckets need them spread
+    return Stretches(docs[part], first - begins[part] + offsets[part], stop - first, grams, text)
 
 
 def earliest(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +125,7 @@ def earliest(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.n
     return order, np.append(True, np.diff(keys[order]) != 0)[:len(order)]
 
 
-SENT = ("bucket long, n long, texts binary, docs binary, starts binary, sizes binary, m long, grams binary, "
-        "least binary, spread binary, gram_docs binary, gram_starts binary, gram_sizes binary, "
+SENT = ("bucket long, n long, grams binary, texts binary, spread binary, docs binary, starts binary, sizes binary, "
         "k long, known_docs binary, known_starts binary, known_sizes binary, known binary")
 FOUND = "doc_id long, known int, starts array<int>, sizes array<int>"
 
@@ -139,8 +139,8 @@ def _split(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
 
 def compare_stretches(parts: DataFrame, gram: int, buckets: int) -> DataFrame:
     """``doc_id, known, starts, sizes``: the stretches known to repeat as a whole, and those with
-    strings that stay open. The hashes of stretches and of grams meet in buckets by their value;
-    each slice of text sends a hash once."""
+    strings that stay open. Grams meet in buckets by their hash. Each slice of text sends a gram
+    once, with one of its stretches; where it has different ones, they are open without asking."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(text_parts(batches)):
             all_found = find_stretches(*piece, gram)
@@ -149,17 +149,15 @@ def compare_stretches(parts: DataFrame, gram: int, buckets: int) -> DataFrame:
             order = np.lexsort((own.text, own.gram))
             cuts = np.flatnonzero(np.append(True, np.diff(own.gram[order]) != 0)[:len(order)])
             count = np.diff(np.append(cuts, len(order)))
-            least, most = own.text[order[cuts]], own.text[order[cuts + count - 1]]
-            grams = own.take(order[cuts])
+            grams, spread = own.take(order[cuts]), own.text[order[cuts + count - 1]] - own.text[order[cuts]]
             several = own.take(order[np.repeat(count > 1, count)])
             known = Stretches(*map(np.concatenate, zip(repeats, several)))
             state = np.repeat(np.array([REPEATED, OPEN], np.int8), [len(repeats.doc), len(several.doc)])
             columns: list[list] = [[] for _ in SENT.split(", ")]
-            for bucket, (a, b, c) in enumerate(zip(*(_split(k, buckets) for k in (own.text, grams.gram, known.text)))):
-                if len(a) or len(b) or len(c):
-                    cells = [bucket, len(a), np.diff(own.text[a], prepend=np.uint64(0)), *own.take(a)[:3],
-                             len(b), np.diff(grams.gram[b], prepend=np.uint64(0)), least[b], (most - least)[b], *grams.take(b)[:3],
-                             len(c), *known.take(c)[:3], state[c]]
+            for bucket, (a, b) in enumerate(zip(_split(grams.gram, buckets), _split(known.gram, buckets))):
+                if len(a) or len(b):
+                    cells = [bucket, len(a), np.diff(grams.gram[a], prepend=np.uint64(0)), grams.text[a], spread[a],
+                             *grams.take(a)[:3], len(b), *known.take(b)[:3], state[b]]
                     for column, cell in zip(columns, cells):
                         column.append(pack(np.ascontiguousarray(cell)) if isinstance(cell, np.ndarray) else cell)
             yield pa.RecordBatch.from_arrays(
@@ -171,19 +169,19 @@ def compare_stretches(parts: DataFrame, gram: int, buckets: int) -> DataFrame:
             parts = [unpack(x.as_buffer(), n, kind) for x, n in zip(group[name], group[count].to_numpy())]
             return np.concatenate([np.add.accumulate(p) for p in parts] if summed else parts)
 
-        texts, doc, start, size = (cells("texts", "n", np.uint64, True), cells("docs", "n"), cells("starts", "n"),
-                                   cells("sizes", "n"))
-        order, first = earliest(texts, doc, start)
-        again = order[~first]
-        out = [(doc[again], start[again], size[again], np.full(len(again), REPEATED))]
-        grams, least, spread = cells("grams", "m", np.uint64, True), *(cells(c, "m", np.uint64) for c in ("least", "spread"))
-        order = np.argsort(grams)
+        grams = cells("grams", "n", np.uint64, True)
+        texts, spread = (cells(c, "n", np.uint64) for c in ("texts", "spread"))
+        doc, start, size = (cells(c, "n") for c in ("docs", "starts", "sizes"))
+        order = np.lexsort((start, doc, texts, grams))
+        new = np.append(True, np.diff(grams[order]) != 0)[:len(order)]
+        again = ~new & (np.diff(texts[order], prepend=np.uint64(0)) == 0)
+        out = []
         if len(order):
-            cuts = np.flatnonzero(np.append(True, np.diff(grams[order]) != 0))
-            differs = np.minimum.reduceat(least[order], cuts) != np.maximum.reduceat((least + spread)[order], cuts)
-            at = order[np.repeat(differs, np.diff(np.append(cuts, len(order))))]
-            at = at[spread[at] == 0]  # the others are known to be open
-            out.append((*(cells(c, "m")[at] for c in ("gram_docs", "gram_starts", "gram_sizes")), np.full(len(at), OPEN)))
+            cuts = np.flatnonzero(new)
+            differs = texts[order][cuts] != np.maximum.reduceat((texts + spread)[order], cuts)
+            still = differs[np.cumsum(new) - 1] & ~again & (spread[order] == 0)  # the others are known to be open
+            for chosen, known in ((order[again], REPEATED), (order[still], OPEN)):
+                out.append((doc[chosen], start[chosen], size[chosen], np.full(len(chosen), known)))
         out.append((*(cells(c, "k") for c in ("known_docs", "known_starts", "known_sizes")), cells("known", "k", np.int8)))
         return by_document(*map(np.concatenate, zip(*out)))
 
