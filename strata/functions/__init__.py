@@ -14,7 +14,7 @@ from strata.functions.text import (
     strip_whitespace,
     tokenize,
 )
-from strata.functions.values import array_to_json, format_row, json_map_size, json_map_sum, json_quote, log_ratio
+from strata.functions.values import json_map_size, json_map_sum, json_quote, log_ratio
 
 __all__ = [
     "BIGRAM_TOKEN",
@@ -28,8 +28,6 @@ __all__ = [
     "strip_emoji",
     "strip_whitespace",
     "tokenize",
-    "array_to_json",
-    "format_row",
     "json_map_size",
     "json_map_sum",
     "json_quote",

@@ -11,7 +11,7 @@ _COUNT_MAP = "map<string,bigint>"
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object (no array, scalar or broken text, and
     nothing behind the object); never null."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
@@ -33,11 +33,6 @@ def json_map_size(json_text: Column) -> Column:
     return F.when(m.isNotNull(), F.size(m))
 
 
-def array_to_json(arr: Column) -> Column:
-    """Serialise a (possibly nested) array as compact JSON text."""
-    return F.to_json(arr)
-
-
 def json_quote(text: Column) -> Column:
     """The JSON string literal of ``text`` (quoted and escaped)."""
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
@@ -46,8 +41,3 @@ def json_quote(text: Column) -> Column:
 def log_ratio(n: Column, total: Column, base_n: Column, base_total: Column) -> Column:
     """ln(n / total) - ln(base_n / base_total), all as doubles."""
     return F.log(n.cast("double") / total) - F.log(base_n.cast("double") / base_total)
-
-
-def format_row(template: str, *cols: Column) -> Column:
-    """printf-style line rendering (``%s``, ``%d``, ``%.2f``) for text sinks."""
-    return F.format_string(template, *cols)

@@ -3,8 +3,6 @@ aggregates, so every task reduces its rows before the shuffle."""
 
 from __future__ import annotations
 
-from typing import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ def count_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(F.count_if(num).cast("double"), F.count_if(den).cast("double"))
 
 
-def pivot_counts(values: Column, codes: Iterable[int], prefix: str) -> list[Column]:
-    """Aggregates ``<prefix><code>`` = number of ``values`` equal to each code (0 if absent)."""
-    return [F.count_if(values == F.lit(c)).alias(f"{prefix}{c}") for c in codes]
-
-
 def histogram_sparse(per_entity: DataFrame, value: str, count_name: str) -> DataFrame:
     """Number of entities per observed value."""
     return per_entity.groupBy(value).agg(F.count("*").alias(count_name))
@@ -48,8 +41,3 @@ def histogram_dense(sparse: DataFrame, value: str, count_name: str, start: int =
     axis = counts.sparkSession.range(start, start if highest is None else highest + 1).withColumnRenamed("id", value)
     return axis.join(counts.withColumn(value, F.col(value).cast("long")), value, "left").select(
         F.col(value).cast("int").alias(value), F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name))
-
-
-def argmax_row(df: DataFrame, order: list[Column]) -> DataFrame:
-    """The single row that is first under ``order`` (a top-1, planned as a bounded top-k)."""
-    return df.orderBy(*order).limit(1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +32,6 @@ def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFra
     return ranked.select(*key, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
 
-def dedupe_on(df: DataFrame, key: list[str]) -> DataFrame:
-    """Drop repeated deliveries: keep one row per ``key`` (repeats are identical)."""
-    return df.dropDuplicates(key)
-
-
-def flag_threshold(col: Column, at_least: float) -> Column:
-    """1 when ``col >= at_least``, else 0 (null counts as 0)."""
-    return F.when(col >= at_least, 1).otherwise(0)
-
-
 def explode_with_default(col: Column, default: str = "Unknown") -> Column:
     """Explode expression: one row per element; a null or empty array gives one row holding
     ``default``."""
@@ -55,19 +43,3 @@ def explode_with_default(col: Column, default: str = "Unknown") -> Column:
 def non_null_set(col: Column) -> Column:
     """Distinct non-null elements of an array (null array gives null)."""
     return F.array_distinct(F.filter(col, lambda x: x.isNotNull()))
-
-
-def split_multivalue(col: Column, sep: str = "|") -> Column:
-    """Array of integer codes from a delimited string; non-integer pieces become null."""
-    return F.transform(F.split(col, re.escape(sep)), lambda p: p.try_cast("int"))
-
-
-def normalize_nested(df: DataFrame, key: str, arrays: dict[str, str]) -> dict[str, DataFrame]:
-    """Split nested records into a parent table (arrays dropped) and one bridge table per
-    array column: ``{"parent": ..., <array column>: (key, element) distinct rows}``."""
-    out = {"parent": df.drop(*arrays.keys())}
-    for col, element in arrays.items():
-        out[col] = (
-            df.select(key, F.explode(non_null_set(F.col(col))).alias(element)).distinct()
-        )
-    return out

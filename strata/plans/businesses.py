@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.joins import cooccurring_pairs
+from strata.operators.lineage import StoredTable
 from strata.operators.reshape import explode_with_default, latest_per_key, non_null_set
 from strata.operators.upsert import VersionedTable, content_tag
 from strata.session import input_key, job_dir
@@ -93,7 +94,7 @@ ORDER BY city ASC NULLS FIRST, businesses DESC, reviews DESC, high_rated DESC, n
 
 def run_neighborhood_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the neighbourhood report and write it as ordered headerless TSV."""
-    stats = neighborhood_stats(read_table(spark, tables_dir, "businesses"))
+    stats = StoredTable(neighborhood_stats(read_table(spark, tables_dir, "businesses"))).rows.orderBy(*neighborhood_order())
     out = out_dir or job_dir(spark, "neighborhood_stats", input_key(tables_dir))
     sink_tsv(stats, out)
     return stats

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import StoredTable
 from strata.operators.reshape import project_rename
 from strata.session import input_key, job_dir
 from strata.sources.files import scan_csv
@@ -51,14 +52,16 @@ def votes_for(codes: Column, code: int) -> Column:
 
 def assignments(judgments: DataFrame) -> DataFrame:
     """One row per assignment with its ``codes`` array. Repeated rows of an assignment are
-    identical copies, so a hash-based ``distinct`` removes them."""
+    identical copies, so a hash-based ``distinct`` removes them; callers select the columns
+    they need first, with ``assignment_id`` among them."""
     return judgments.distinct().withColumn("codes", vote_codes(F.col("answer")))
 
 
 def vote_tally(judgments: DataFrame) -> DataFrame:
     """Votes per judged comment for each code: ``pagename, post_id, comment_id,
     answer_1 .. answer_6`` (pagename is the smallest of the comment's rows)."""
-    a = assignments(judgments).select(
+    needed = judgments.select("assignment_id", "pagename", "post_id", "comment_id", "answer")
+    a = assignments(needed).select(
         "pagename", "post_id", "comment_id",
         *[votes_for(F.col("codes"), c).alias(f"v{c}") for c in CODES],
     )
@@ -137,7 +140,7 @@ FROM m WHERE votes > 0
 def worker_agreement(judgments: DataFrame) -> DataFrame:
     """Per worker: assignments, those with votes, the share of voted assignments whose votes
     include the comment's majority code, and mean work time."""
-    a = assignments(judgments).select("worker_id", "post_id", "comment_id", "work_time_s", "codes")
+    a = assignments(judgments.select("assignment_id", "worker_id", "post_id", "comment_id", "work_time_s", "answer"))
     maj = majority_labels(judgments).select("post_id", "comment_id", "top_code")
     j = a.join(maj, ["post_id", "comment_id"], "left")
     voted = F.size("codes") > 0
@@ -195,14 +198,14 @@ def crowd_label_job(spark: SparkSession, result_csv: str, out_dir: str, encoding
         "pagename string, post_id string, comment_id string, "
         + ", ".join(f"{c} bigint" for c in ANSWER_COLUMNS)
     ).csv(f"{out_dir}/tally")
-    rates = agreement_rates(tally)
+    rates = StoredTable(agreement_rates(tally)).rows
     write_rates(rates, f"{out_dir}/rates")
     return rates
 
 
 def vote_tally_job(spark: SparkSession, result_csv: str, out_dir: str, encoding: str = "UTF-8") -> DataFrame:
     """Read the crowd-work result file with its header and write the tally as CSV."""
-    tally = vote_tally(read_result_file(spark, result_csv, encoding))
+    tally = StoredTable(vote_tally(read_result_file(spark, result_csv, encoding))).rows
     sink_csv(tally, out_dir)
     return tally
 
@@ -223,6 +226,6 @@ run_worker_agreement = _run(worker_agreement)
 
 def run_agreement_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Agreement rates over the tally, written as three lines with two decimals."""
-    rates = agreement_rates(vote_tally(read_table(spark, tables_dir, "judgments")))
+    rates = StoredTable(agreement_rates(vote_tally(read_table(spark, tables_dir, "judgments")))).rows
     write_rates(rates, out_dir or job_dir(spark, "agreement_rates", input_key(tables_dir)))
     return rates

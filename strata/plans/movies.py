@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import bfs_hops, connected_components
 from strata.operators.joins import cooccurring_pairs
+from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k, with_position
 from strata.operators.reshape import first_per_key, non_null_set
 from strata.session import input_key, job_dir
@@ -267,7 +268,7 @@ def run_movie_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     movies = read_table(spark, tables_dir, "movies")
     out = out_dir or job_dir(spark, "movie_report", input_key(tables_dir))
     write_catalog(movie_catalog(movies), f"{out}/catalog")
-    report = movie_report(movies)
+    report = StoredTable(movie_report(movies)).rows
     write_movie_report(report, f"{out}/report")
     return report
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.aggregates import weighted_mean
+from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k_per_group
 from strata.session import input_key, job_dir
 from strata.sources.files import scan_tsv, scan_tuple_text
@@ -49,7 +50,7 @@ def write_year_values(df: DataFrame, path: str) -> None:
 def average_length_job(spark: SparkSession, tsv_path: str, out_dir: str) -> DataFrame:
     """Job: read headerless tab-separated n-gram files with the declared schema, compute the
     weighted average length per year and write one ``(year, avg_length)`` line per year."""
-    result = avg_word_length_by_year(scan_tsv(spark, tsv_path, NGRAM_TSV_SCHEMA))
+    result = StoredTable(avg_word_length_by_year(scan_tsv(spark, tsv_path, NGRAM_TSV_SCHEMA))).rows
     write_year_values(result, out_dir)
     return result
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.aggregates import count_ratio, rate
 from strata.operators.joins import opponent_pairs
+from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k, with_position
 from strata.session import input_key, job_dir
 from strata.sources.files import scan_jsonl_quarantined
@@ -168,7 +169,7 @@ def run_plays_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write the three results as tab-separated folders; return them as one table."""
     plays = read_table(spark, tables_dir, "plays")
     out = out_dir or job_dir(spark, "plays_report", input_key(tables_dir))
-    report = plays_report(plays)
+    report = StoredTable(plays_report(plays)).rows
     for section, cols in (
         ("mean_yard_margin", ["name", "value"]),
         ("run_pass_ratio", ["name", "value"]),
@@ -193,10 +194,14 @@ def run_passer_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write attempts, completion and touchdown rates as tab-separated folders."""
     plays = read_table(spark, tables_dir, "plays")
     out = out_dir or job_dir(spark, "passer_report", input_key(tables_dir))
-    sink_tsv(pass_attempts(plays), f"{out}/pass_attempts")
-    sink_tsv(completion_rate(plays), f"{out}/completion_rate")
-    sink_tsv(touchdown_rate(plays), f"{out}/touchdown_rate")
-    return passer_report(plays)
+    report = StoredTable(passer_report(plays)).rows
+    for section, order, cols in (
+        ("pass_attempts", "attempts", ["passer", "attempts"]),
+        ("completion_rate", "accuracy", ["passer", "accuracy", "attempts"]),
+        ("touchdown_rate", "accuracy", ["passer", "accuracy", "attempts"]),
+    ):
+        sink_tsv(report.where(F.col("section") == section).orderBy(order, "passer").select(*cols), f"{out}/{section}")
+    return report
 
 
 def team_game_totals(plays: DataFrame) -> DataFrame:
@@ -271,26 +276,26 @@ run_passer_game_stats = _run(passer_game_stats)
 
 def run_top_penalized_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top penalized players, written as ``player<TAB>team<TAB>count`` lines."""
-    top = top_penalized_players(read_table(spark, tables_dir, "plays"))
-    sink_tsv(top, out_dir or job_dir(spark, "top_penalized_players", input_key(tables_dir)), order=penalty_order())
+    top = StoredTable(top_penalized_players(read_table(spark, tables_dir, "plays"))).rows.orderBy(*penalty_order())
+    sink_tsv(top, out_dir or job_dir(spark, "top_penalized_players", input_key(tables_dir)))
     return top
 
 
 def run_completion_rate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    result = completion_rate(read_table(spark, tables_dir, "plays"))
+    result = StoredTable(completion_rate(read_table(spark, tables_dir, "plays"))).rows.orderBy("accuracy", "passer")
     sink_tsv(result, out_dir or job_dir(spark, "completion_rate", input_key(tables_dir)))
     return result
 
 
 def run_touchdown_rate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    result = touchdown_rate(read_table(spark, tables_dir, "plays"))
+    result = StoredTable(touchdown_rate(read_table(spark, tables_dir, "plays"))).rows.orderBy("accuracy", "passer")
     sink_tsv(result, out_dir or job_dir(spark, "touchdown_rate", input_key(tables_dir)))
     return result
 
 
 def run_run_pass_ratio_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run/pass ratios written as ``team<TAB>value`` lines."""
-    result = run_pass_ratio(read_table(spark, tables_dir, "plays"))
+    result = StoredTable(run_pass_ratio(read_table(spark, tables_dir, "plays"))).rows.orderBy(*run_pass_order())
     sink_tsv(result, out_dir or job_dir(spark, "run_pass_ratio", input_key(tables_dir)))
     return result
 

@@ -15,8 +15,9 @@ from strata.operators.sketches import approx_quantiles, hll_estimate, hll_merge,
 from strata.operators.lineage import StoredTable
 from strata.plans.businesses import current_businesses
 from strata.session import input_key, job_dir
+from strata.sources.files import scan_jsonl_quarantined
 from strata.sources.sinks import sink_csv, sink_table, sink_text
-from strata.sources.tables import read_table
+from strata.sources.tables import SCHEMAS, read_table
 
 CURRENT_BUSINESSES_CTE = """cur AS (
   SELECT * FROM businesses
@@ -98,13 +99,26 @@ SELECT cities, count(*)::BIGINT AS users FROM per_user GROUP BY cities
 
 
 def user_city_histograms(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The three histograms in one table: ``kind`` ('all', 'good', 'bad'), cities, users."""
-    parts = [
-        cities_per_user_all(reviews, businesses).select(F.lit("all").alias("kind"), "cities", "users"),
-        cities_per_user_good(reviews, businesses).select(F.lit("good").alias("kind"), "cities", "users"),
-        cities_per_user_bad(reviews, businesses).select(F.lit("bad").alias("kind"), "cities", "users"),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """The three histograms in one table: ``kind`` ('all', 'good', 'bad'), cities, users.
+
+    Reviews are read and joined once: each (user, city) carries whether a good and whether a
+    bad review led there. The counts are stored, so the result is cheap to use repeatedly.
+    """
+    good, bad = F.bool_or("good").alias("good"), F.bool_or("bad").alias("bad")
+    visits = reviews.select("user_id", "business_id", (F.col("stars") > 3).alias("good"), (F.col("stars") < 3).alias("bad"))
+    cities = current_businesses(businesses.select("business_id", "updated_at", "city")).select("business_id", "city")
+    user_city = visits.groupBy("user_id", "business_id").agg(good, bad).join(cities, "business_id", "left") \
+        .groupBy("user_id", "city").agg(good, bad)
+    per_user = user_city.groupBy("user_id").agg(
+        good, bad, F.count("city").alias("all_cities"),
+        F.count(F.when(F.col("good"), F.col("city"))).alias("good_cities"),
+        F.count(F.when(F.col("bad"), F.col("city"))).alias("bad_cities"))
+    entries = [F.when(present, F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_cities").cast("int").alias("cities")))
+               for kind, present in (("all", F.lit(True)), ("good", F.col("good")), ("bad", F.col("bad")))]
+    counts = StoredTable(per_user.select(F.inline(F.array_compact(F.array(*entries))))
+                         .groupBy("kind", "cities").agg(F.count("*").alias("users"))).rows
+    dense = histogram_dense(counts.where("kind = 'all'").drop("kind"), "cities", "users", start=1)
+    return dense.select(F.lit("all").alias("kind"), "cities", "users").unionByName(counts.where("kind <> 'all'"))
 
 
 USER_CITY_HISTOGRAMS_SQL = (
@@ -120,9 +134,9 @@ def write_city_histogram(hist: DataFrame, path: str) -> None:
 
 
 def _run_histogram(spark, tables_dir, fn, name, out_dir):
-    hist = fn(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
+    hist = StoredTable(fn(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))).rows
     write_city_histogram(hist, out_dir or job_dir(spark, name, input_key(tables_dir)))
-    return hist
+    return hist.orderBy("cities")
 
 
 def run_cities_per_user_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,17 +151,20 @@ def run_cities_per_user_bad(spark: SparkSession, tables_dir: str, out_dir: str |
     return _run_histogram(spark, tables_dir, cities_per_user_bad, "cities_per_user_bad", out_dir)
 
 
-def run_user_city_histograms(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_user_city_histograms(reviews: DataFrame, businesses: DataFrame, out_dir: str) -> DataFrame:
     """All three histograms, each written as its own CSV file, returned as one table."""
-    reviews = read_table(spark, tables_dir, "reviews")
-    businesses = read_table(spark, tables_dir, "businesses")
-    out = out_dir or job_dir(spark, "user_city_histograms", input_key(tables_dir))
     combined = user_city_histograms(reviews, businesses)
     for kind in ("all", "good", "bad"):
-        write_city_histogram(combined.where(F.col("kind") == kind), f"{out}/{kind}")
+        write_city_histogram(combined.where(F.col("kind") == kind), f"{out_dir}/{kind}")
     return combined
 
 
+def run_user_city_histograms(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return write_user_city_histograms(
+        read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"),
+        out_dir or job_dir(spark, "user_city_histograms", input_key(tables_dir)))
+
+
 # --- per business, per user, per city/category -----------------------------------------
 
 def business_review_summary(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -346,18 +363,43 @@ SENTIMENT_VOCABULARY_SQL = (
 )
 
 
-def run_sentiment_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_sentiment_vocabulary(reviews: DataFrame, out_dir: str, more_than: int = 1000) -> DataFrame:
     """Both word lists, each written as ``(word, score)`` text lines, best first."""
-    reviews = read_table(spark, tables_dir, "reviews")
-    out = out_dir or job_dir(spark, "sentiment_vocabulary", input_key(tables_dir))
-    vocab = StoredTable(sentiment_vocabulary(reviews)).rows
+    vocab = StoredTable(sentiment_vocabulary(reviews, more_than)).rows
     for polarity in ("positive", "negative"):
         part = vocab.where(F.col("polarity") == polarity).orderBy(F.desc("score"), F.asc("word"))
         line = F.format_string("(%s, %s)", json_quote(F.col("word")), F.col("score").cast("string"))
-        sink_text(part, line, f"{out}/{polarity}")
+        sink_text(part, line, f"{out_dir}/{polarity}")
     return vocab
 
 
+def run_sentiment_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return write_sentiment_vocabulary(
+        read_table(spark, tables_dir, "reviews"),
+        out_dir or job_dir(spark, "sentiment_vocabulary", input_key(tables_dir)))
+
+
+# --- from raw dumps ---------------------------------------------------------------------
+
+def review_dump_job(spark: SparkSession, reviews_path: str, businesses_path: str, out_dir: str,
+                    timestamp_format: str | None = None, more_than: int = 1000) -> DataFrame:
+    """Job: read review and business dumps as JSON lines; write the city histograms and the
+    sentiment words, and lines that are not records to ``<out_dir>/rejected``.
+
+    Returns all of it as ``section, item, value``: cities and users for 'all', 'good' and
+    'bad', words and scores for 'positive' and 'negative'.
+    """
+    with (scan_jsonl_quarantined(spark, reviews_path, SCHEMAS["reviews"], timestamp_format) as (reviews, bad_reviews),
+          scan_jsonl_quarantined(spark, businesses_path, SCHEMAS["businesses"], timestamp_format) as (businesses, bad_businesses)):
+        bad_reviews.write.mode("overwrite").text(f"{out_dir}/rejected/reviews")
+        bad_businesses.write.mode("overwrite").text(f"{out_dir}/rejected/businesses")
+        histograms = write_user_city_histograms(reviews, businesses, f"{out_dir}/cities")
+        words = write_sentiment_vocabulary(reviews, f"{out_dir}/words", more_than)
+    return histograms.select(
+        F.col("kind").alias("section"), F.col("cities").cast("string").alias("item"), F.col("users").cast("double").alias("value")
+    ).union(words.select("polarity", "word", "score"))
+
+
 # --- ingestion ------------------------------------------------------------------------
 
 def validate_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import adjacent_pairs, tokenize
 from strata.functions.values import json_quote
+from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k
 from strata.operators.sketches import approx_distinct, heavy_hitters
 from strata.session import input_key, job_dir
@@ -33,14 +34,9 @@ GROUP BY 1
 """
 
 
-def word_count_lines(counts: DataFrame) -> DataFrame:
-    """Output lines: JSON-quoted word, tab, count."""
-    return counts.select(F.format_string("%s\t%d", json_quote(F.col("word")), F.col("n")).alias("value"))
-
-
 def count_words_in_text(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
     """Job: read a corpus as plain text lines, count words, write one line per word."""
-    counts = word_count(scan_text(spark, text_path))
+    counts = StoredTable(word_count(scan_text(spark, text_path))).rows
     sink_text(counts, F.format_string("%s\t%d", json_quote(F.col("word")), F.col("n")), out_dir)
     return counts
 
@@ -55,7 +51,7 @@ MOST_USED_WORD_SQL = "SELECT n, word FROM (" + WORD_COUNT_SQL + ") ORDER BY n DE
 
 def run_most_used_word(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The most used word of the corpus, written as one line: count, tab, JSON word."""
-    top = most_used_word(read_table(spark, tables_dir, "text_lines"))
+    top = StoredTable(most_used_word(read_table(spark, tables_dir, "text_lines"))).rows
     sink_text(top, F.format_string("%d\t%s", F.col("n"), json_quote(F.col("word"))),
               out_dir or job_dir(spark, "most_used_word", input_key(tables_dir)), single_file=True)
     return top

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.values import is_json_object
+from strata.operators.lineage import StoredTable
+
 
 def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = None,
                mode: str = "FAILFAST", timestamp_format: str | None = None) -> DataFrame:
@@ -30,21 +33,27 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def scan_jsonl_quarantined(spark: SparkSession, path: str, schema: T.StructType,
                            timestamp_format: str | None = None):
     """JSON lines with a declared schema, split into ``(records, rejected)`` for the
-    duration of a ``with`` block: lines that do not parse as a record of the schema go to
-    ``rejected`` (column ``line``) instead of failing the job. The parsed input is cached
-    inside the block, so both outputs come from one read, and released at its end."""
+    duration of a ``with`` block: lines that are not one whole JSON object with values of the
+    declared types go to ``rejected`` (column ``line``) instead of failing the job; blank lines
+    are skipped. The parsed input is stored for the duration of the block, so the text is
+    parsed once and each use reads only the columns it needs."""
     corrupt = "_corrupt_line"
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
+    options = {"columnNameOfCorruptRecord": corrupt}
     if timestamp_format:
-        reader = reader.option("timestampNTZFormat", timestamp_format)
-    parsed = reader.schema(T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])).json(path)
-    parsed = parsed.cache()
+        options["timestampNTZFormat"] = timestamp_format
+    with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
+    line, record = F.col("value"), F.col("record")
+    parsed = spark.read.text(path).where(line.rlike(r"\S")).select(
+        line, F.when(is_json_object(line), F.from_json(line, with_corrupt, options)).alias("record"))
+    stored = StoredTable(parsed.select(
+        *[record[name].alias(name) for name in schema.names],
+        F.when(record.isNull() | record[corrupt].isNotNull(), line).alias(corrupt)))
     try:
-        records = parsed.where(F.col(corrupt).isNull()).drop(corrupt)
-        rejected = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
+        records = stored.rows.where(F.col(corrupt).isNull()).drop(corrupt)
+        rejected = stored.rows.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
         yield records, rejected
     finally:
-        parsed.unpersist()
+        stored.drop()
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

@@ -78,3 +78,30 @@ def test_sentiment_vocabulary_scores(spark):
     share = {("positive", "good"): (6 / 9) / (6 / 15), ("positive", "food"): (3 / 9) / (6 / 15),
              ("negative", "bad"): (3 / 6) / (3 / 15), ("negative", "food"): (3 / 6) / (6 / 15)}
     assert scores == {k: round(math.log(v), 6) for k, v in share.items()}
+
+
+def test_review_job_from_damaged_dumps(spark, scratch):
+    review = lambda i, user, biz, stars, text: json.dumps(
+        {"review_id": i, "user_id": user, "business_id": biz, "stars": stars, "date": "2017-01-01T00:00:00", "text": text})
+    whole = [review("r1", "u", "a", 5, "good\nfood 😀"), review("r2", "u", "b", 1, "bad food"), review("r3", "v", "a", 3, None),
+             review("r4", "w", "gone", 5, 'a "good" one')]
+    # damaged on purpose: cut short, an array, text behind the object, a wrong type
+    damaged = [whole[0][:40], f"[{whole[1]}]", whole[2] + " x", whole[2] + "] x", whole[3].replace("5", '"five"'), "7"]
+    business = lambda i, city: json.dumps({"business_id": i, "city": city, "updated_at": "2017-01-01T00:00:00"})
+    lines = {"reviews": [*whole, *damaged, ""], "businesses": [business("a", "Reno"), business("b", "Mesa"), '{"business_id": ']}
+    for name, rows in lines.items():
+        spark.createDataFrame([(r,) for r in rows], "value string").write.text(f"{scratch}/{name}")
+    got = reviews.review_dump_job(spark, f"{scratch}/reviews", f"{scratch}/businesses", f"{scratch}/out", more_than=1).collect()
+    cities = {(r.section, r.item): r.value for r in got if r.section in ("all", "good", "bad")}
+    assert cities == {("all", "1"): 1, ("all", "2"): 1, ("good", "0"): 1, ("good", "1"): 1, ("bad", "1"): 1}
+    # 5 words in good reviews, 2 in bad ones, 7 in all
+    words = {(r.section, r.item): round(r.value, 6) for r in got if r.section in ("positive", "negative")}
+    assert words == {("positive", "good"): round(math.log(7 / 5), 6), ("positive", "food"): round(math.log((1 / 5) / (2 / 7)), 6),
+                     ("negative", "food"): round(math.log((1 / 2) / (2 / 7)), 6)}
+    rejected = {r.value for r in spark.read.text(f"{scratch}/out/rejected/reviews").collect()}
+    assert rejected == set(damaged)
+
+
+def test_merging_empty_snapshots_changes_nothing(spark, scratch):
+    empty = spark.createDataFrame([], SCHEMAS["businesses"])
+    assert businesses.merge_business_snapshots(spark, f"{scratch}/b", businesses.snapshot_batches(empty)).count() == 0
