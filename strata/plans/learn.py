@@ -41,12 +41,16 @@ def text_pipeline(num_features: int = 1 << 18, reg: float = 0.02, weight_col: st
     return Pipeline(stages=stages + [lr])
 
 
-def hashed_bayes_pipeline(num_features: int = 1 << 20) -> Pipeline:
-    """Counts of hashed words, then multinomial naive Bayes on ``label``."""
+def hashed_bayes_pipeline(num_features: int = 1 << 20, smoothing: float = 0.01) -> Pipeline:
+    """Counts of hashed words, then multinomial naive Bayes on ``label``.
+
+    ``smoothing`` is added to every feature of a class, unused ones too, so with this many it
+    has to be small: 1 would outweigh the words themselves and favour the larger class.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_TOKEN, gaps=False, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
     ])
 
 
