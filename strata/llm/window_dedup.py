@@ -52,7 +52,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                 starts, ends = word_spans(data)
                 part = np.searchsorted(begins, starts, "right") - 1
                 word = np.arange(len(starts)) - np.searchsorted(starts, begins)[part] + firsts[part]
-                at = np.flatnonzero(part[:len(part) - size + 1] == part[size - 1:])
+                at = np.flatnonzero(part[:max(0, len(part) - size + 1)] == part[size - 1:])
                 hashes = run_hashes(word_hashes(data, starts, ends), size)[at]
                 owner, word = ids[rows[part[at]]], word[at].astype(np.int32)
                 order, first, smallest = smallest_first(hashes, owner)

@@ -71,3 +71,10 @@ def test_empty_tables_missing_ids_and_repeated_rows(spark):
     assert [r.n_removed for r in window_dedup.remove_repeats(frame).collect()] == [0, 0, 0]
     frame = frame.union(frame.where("doc_id is not null").withColumn("doc_id", F.lit(4).cast("long")))
     assert sorted(r.n_removed for r in window_dedup.remove_repeats(frame).collect()) == [0, 0, 0, 20, 20]
+
+
+def test_a_table_with_less_text_than_a_window(spark):
+    for n in range(1, 15):
+        text = " ".join(map(str, range(n)))
+        rows = window_dedup.remove_repeats(spark.createDataFrame([(1, text, "", "")], DOCS).coalesce(1)).collect()
+        assert [(r.text, r.n_words, r.n_removed) for r in rows] == [(text, n, 0)]
