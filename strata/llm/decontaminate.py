@@ -2,7 +2,7 @@
 
 A spaced seed is a fixed mask over consecutive words: it hashes the words at its marked places
 and ignores the others. Passages that agree there share the hash whatever stands in between.
-Several masks together meet any passage with few replaced words. Around every shared hash the
+Several masks together meet every passage with few replaced words. Around every shared hash the
 two texts are compared word by word, and long overlaps with few differences count as leaks.
 """
 
@@ -21,8 +21,9 @@ from strata.sources import read_table
 
 ship_by_value(__name__)
 
-# Marked places; each mask spans at most 11 words
-MASKS = ("11111111", "1110110111", "11011001111", "10111100111")
+# Marked places. Every passage of 13 words or more with at most a fifth of them replaced, wherever
+# those stand, agrees with the original in all marked places of at least one mask.
+MASKS = ("11110111", "11101001011", "110011111", "1110100010011", "1001001010111", "110001101101")
 SPAN = max(map(len, MASKS))
 BLOCK_WORDS = 250_000  # of benchmark text looked for in one pass over the documents
 FILTER_BITS = 22

@@ -43,6 +43,21 @@ def test_leaks_equal_a_comparison_of_all_alignments(spark, monkeypatch, block):
     assert found == {i: sorted({n for n, item in items if plain(t, item)}) for i, t in enumerate(texts)}
 
 
+def test_every_passage_with_few_replaced_words_holds_a_seed():
+    masks = [int(mask, 2) for mask in decontaminate.MASKS]
+    kept = (1 << decontaminate.SPAN) - 1
+    fewest = {0: 0}  # replaced words in texts that hold no seed yet, by which of their last words are equal
+    for n in range(1, 200):
+        longer: dict[int, int] = {}
+        for last, replaced in fewest.items():
+            for equal in (0, 1):
+                now = (last << 1 | equal) & kept
+                if not any(now & mask == mask for mask in masks):
+                    longer[now] = min(longer.get(now, n), replaced + 1 - equal)
+        fewest = longer
+        assert n < 13 or min(fewest.values()) > n // 5, n
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
