@@ -26,6 +26,7 @@ ship_by_value(__name__)
 MASKS = ("11110111", "11101001011", "110011111", "1110100010011", "1001001010111", "110001101101")
 SPAN = max(map(len, MASKS))
 BLOCK_WORDS = 250_000  # of benchmark text looked for in one pass over the documents
+COMPARED_WORDS = 1 << 20  # words compared at once, or one pair of texts
 FILTER_BITS = 22
 LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, equal: bigint>>"
 # letters to lower case, ASCII punctuation to spaces
@@ -76,15 +77,24 @@ def prepare(rows: list[tuple[int, str | None]]) -> Benchmark:
                      np.concatenate([np.zeros(0, np.uint64)] + [w for _, w in found]), hashes[order], places[order], known)
 
 
-def overlap(a: np.ndarray, b: np.ndarray, at: int, gap: int = 2) -> tuple[int, int, int]:
-    """The stretch around ``at`` where ``a`` and ``b`` agree but for at most ``gap`` words in a
-    row: its start, end and number of equal words."""
-    equal = np.flatnonzero(a == b)
-    breaks = np.flatnonzero(np.diff(equal) > gap + 1)
-    here = np.searchsorted(equal, at)
-    first = np.append(0, breaks + 1)[np.searchsorted(breaks, here)]
-    last = np.append(breaks, len(equal) - 1)[np.searchsorted(breaks, here)]
-    return int(equal[first]), int(equal[last]) + 1, int(last - first + 1)
+def overlaps(equal: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, int]]:
+    """Start, end and number of equal words of the longest part of at least ``least`` words that
+    has a share of ``similarity`` equal, then of those beside it. ``equal`` has the places of
+    equal words in two aligned texts."""
+    waiting = [equal]
+    while waiting:
+        equal = waiting.pop()
+        if len(equal) < similarity * least:
+            continue
+        # a part is similar enough if this balance falls by no more than 1 - similarity over it
+        balance = np.arange(len(equal)) - similarity * equal
+        highest = np.maximum.accumulate(balance[::-1])  # from each place to the end, last place first
+        last = len(equal) - 1 - np.searchsorted(highest, balance - (1 - similarity) - 1e-6)
+        first = int((equal[last] - equal).argmax())
+        end = int(last[first]) + 1
+        if equal[end - 1] - equal[first] + 1 >= least:
+            yield int(equal[first]), int(equal[end - 1]) + 1, end - first
+            waiting += equal[:first], equal[end:]
 
 
 def find(words: np.ndarray, begins: np.ndarray, benchmark: Benchmark, least: int,
@@ -101,21 +111,27 @@ def find(words: np.ndarray, begins: np.ndarray, benchmark: Benchmark, least: int
         place = benchmark.places[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))]
         hits.append(np.stack([at, place]))
     at, place = np.concatenate(hits, 1)
-    text, item = (np.searchsorted(x, y, "right") - 1 for x, y in ((begins, at), (benchmark.begins, place)))
     # one comparison serves all seeds of the same two texts in the same alignment
-    order = np.lexsort((at, at - place, item, text))
-    done: dict[tuple, int] = {}
-    for k in order.tolist():
-        i, j, t, q = int(at[k]), int(place[k]), int(text[k]), int(item[k])
-        if done.get((t, q, i - j), -1) >= i:
+    item, shift = np.searchsorted(benchmark.begins, place, "right") - 1, at - place
+    text = np.searchsorted(begins, at, "right") - 1
+    order = np.lexsort((shift, item, text))
+    text, item, shift = text[order], item[order], shift[order]
+    new = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0))[:len(order)]
+    text, item, shift = text[new], item[new], shift[new]
+    first = np.maximum(begins[text], benchmark.begins[item] + shift)
+    size = np.minimum(begins[text + 1], benchmark.begins[item + 1] + shift) - first
+    behind = np.cumsum(size)
+    for some in np.split(np.arange(len(size)), np.flatnonzero(np.diff(behind // COMPARED_WORDS)) + 1):
+        if not len(some):
             continue
-        before = min(i - begins[t], j - benchmark.begins[q])
-        behind = min(begins[t + 1] - i, benchmark.begins[q + 1] - j)
-        start, end, equal = overlap(words[i - before:i + behind], benchmark.words[j - before:j + behind], before)
-        done[t, q, i - j] = i - before + end
-        if end - start >= least and equal >= similarity * (end - start):
-            first = i - before + start - begins[t]
-            yield t, int(benchmark.items[q]), int(first), int(first + end - start), equal
+        cuts = behind[some] - size[some] - (behind[some[0]] - size[some[0]])
+        at = np.arange(size[some].sum()) + np.repeat(first[some] - cuts, size[some])
+        equal = words[at] == benchmark.words[at - np.repeat(shift[some], size[some])]
+        for k in np.flatnonzero(np.add.reduceat(equal, cuts, dtype=np.int64) >= similarity * least).tolist():
+            t, q, cut = int(text[some[k]]), int(item[some[k]]), int(cuts[k])
+            begin = int(first[some[k]] - begins[t])
+            for start, end, n in overlaps(np.flatnonzero(equal[cut:cut + size[some[k]]]), least, similarity):
+                yield t, int(benchmark.items[q]), begin + start, begin + end, n
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarity: float = 0.8) -> DataFrame:
@@ -123,9 +139,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarit
     overlaps in at least ``least`` words of which a share of ``similarity`` is equal.
 
     Case and ASCII punctuation don't count. A leak gives the item, the first word and the end
-    of the overlap in the document and the number of equal words. Items of fewer than ``least``
-    words can't leak. Null and empty texts have no leaks. Benchmarks are looked for in blocks
-    of about ``BLOCK_WORDS`` words, so what is sent to the tasks is bounded whatever their size.
+    of the overlap in the document and the number of equal words; overlaps begin and end with
+    equal words and are as long as that share allows. With a smaller ``least`` or ``similarity``
+    than by default, some overlaps may hold no seed and stay unseen. Items of fewer than
+    ``least`` words can't leak. Null and empty texts have no leaks. Benchmarks are looked for in
+    blocks of about ``BLOCK_WORDS`` words, so what is sent to the tasks is bounded whatever their
+    size.
     """
     docs = docs.drop("leaks").withColumn("leaks", F.expr(f"cast(array() as {LEAKS})"))
     items = benchmark.where("text is not null and item_id is not null").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from strata.llm import decontaminate
@@ -58,6 +59,39 @@ def test_every_passage_with_few_replaced_words_holds_a_seed():
         assert n < 13 or min(fewest.values()) > n // 5, n
 
 
+def test_passages_with_words_replaced_anywhere_inside():
+    rng = random.Random(4)
+    items, texts, begins = [], [], [0]
+    for i in range(3000):
+        item = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(13, 45))]
+        size = rng.randint(13, min(len(item), 25))
+        at = rng.randint(0, len(item) - size)
+        passage = item[at:at + size]
+        for k in rng.sample(range(1, size - 1), size // 5):  # made-up edits: replaced words
+            passage[k] = "other"
+        # a word that agrees by chance lies just outside the passage
+        texts.append(["x", item[at - 3] if at > 2 else "x", "x", "x", *passage, "x", "x", *item[at + size + 2:][:1], "x"])
+        items.append((i, " ".join(item)))
+        begins.append(begins[-1] + len(texts[-1]))
+    data = np.frombuffer(" ".join(w for t in texts for w in t).encode(), np.uint8)
+    words = decontaminate.word_hashes(data, *decontaminate.word_spans(data))
+    found = list(decontaminate.find(words, np.array(begins), decontaminate.prepare(items), 13, .8))
+    assert {(t, item) for t, item, *_ in found} == {(i, i) for i in range(3000)}
+    assert all(end - start >= 13 and equal >= .8 * (end - start) for _, _, start, end, equal in found)
+
+
+def test_overlaps_equal_a_search_of_all_parts():
+    rng = random.Random(5)
+    for _ in range(2000):
+        share = rng.choice([.6, .75, .9])
+        equal = [i for i in range(rng.randint(0, 45)) if rng.random() < share]
+        sizes = [b - a + 1 for i, a in enumerate(equal) for j, b in enumerate(equal[i:], i)
+                 if b - a >= 12 and 5 * (j - i + 1) >= 4 * (b - a + 1)]
+        found = list(decontaminate.overlaps(np.array(equal, int), 13, .8))
+        assert [end - start for start, end, _ in found[:1]] == sorted(sizes)[-1:]
+        assert all(n == sum(start <= i < end for i in equal) for start, end, n in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
