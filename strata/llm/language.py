@@ -24,6 +24,7 @@ ship_by_value(__name__)
 
 FEATURE_BITS = 15
 TRAINING_ROWS = 4000
+ROWS_PER_LANGUAGE = 500
 PART = 1 << 20  # characters counted at once
 
 
@@ -83,11 +84,23 @@ def ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], kinds: int, rounds: int
     return weights(z, n)
 
 
-def fit(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> Model:
+def training_sample(labelled: DataFrame, rows: int, rows_per_language: int) -> DataFrame:
+    """About ``rows`` of ``labelled``, picked by a hash of their id, but of every language at least
+    about ``rows_per_language``, or all it has."""
+    sizes = labelled.groupBy("lang").agg(F.count_distinct("doc_id").alias("n")).collect()
+    total = sum(r.n for r in sizes)
+    shares = labelled.sparkSession.createDataFrame(
+        [(r.lang, max(rows / total, rows_per_language / r.n)) for r in sizes], "lang string, share double")
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5  # evenly spread from 0 to 1
+    return labelled.join(F.broadcast(shares), "lang").where(place <= F.col("share")).select(labelled.columns)
+
+
+def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, rows_per_language: int = ROWS_PER_LANGUAGE) -> Model:
     """Train on ``labelled`` (``doc_id, text, lang``); rows with a null lang or id are ignored.
 
-    Document frequencies cover all rows. Weights are learned from at most ``most_rows`` of them,
-    picked by a hash of their id, and the temperature from every tenth of these.
+    Document frequencies cover all rows. Weights are learned from a ``training_sample``, which
+    holds every language however rare, and the temperature from every tenth row of it,
+    which is not learned from unless its language has no other.
     """
     labelled = labelled.where("lang is not null and doc_id is not null").select(
         F.col("doc_id").cast("long"), "text", "lang")
@@ -115,17 +128,17 @@ def fit(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> Model:
     for feature, n in seen.groupBy("feature").agg(F.sum("n")).toPandas().itertuples(index=False):
         frequency[feature] = n
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    picked = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    sample = labelled.join(picked, "doc_id", "left_semi").mapInArrow(
+    sample = training_sample(labelled, rows, rows_per_language).mapInArrow(
         featurise, "doc_id long, lang string, features array<int>, counts array<long>").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     languages = sorted(set(sample["lang"].to_pylist()))
-    rows = [(f.values.to_numpy(), tfidf(n.values.to_numpy(), idf[f.values.to_numpy()]), languages.index(lang.as_py()))
+    known = [(f.values.to_numpy(), tfidf(n.values.to_numpy(), idf[f.values.to_numpy()]), languages.index(lang.as_py()))
             for f, n, lang in zip(sample["features"], sample["counts"], sample["lang"]) if len(f)]
-    rows = [rows[i] for i in np.random.default_rng(1).permutation(len(rows))]
-    weights = ftrl([r for i, r in enumerate(rows) if i % 10], max(1, len(languages)))
-    scores = np.array([x @ weights[at] for at, x, _ in rows[::10]]).reshape(-1, max(1, len(languages)))
-    truth = np.array([kind for _, _, kind in rows[::10]], int)
+    known = [known[i] for i in np.random.default_rng(1).permutation(len(known))]
+    learned = {kind for i, (_, _, kind) in enumerate(known) if i % 10}
+    weights = ftrl([r for i, r in enumerate(known) if i % 10 or r[2] not in learned], max(1, len(languages)))
+    scores = np.array([x @ weights[at] for at, x, _ in known[::10]]).reshape(-1, max(1, len(languages)))
+    truth = np.array([kind for _, _, kind in known[::10]], int)
     grid = np.geomspace(0.05, 5, 60)
     loss = [-np.log(softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).sum() for t in grid]
     return Model(languages, idf, weights, float(grid[int(np.argmin(loss))]))

@@ -23,6 +23,17 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rng = random.Random(3)
+    say = lambda sounds: " ".join("".join(rng.choice(sounds.split()) for _ in range(3)) for _ in range(8))
+    rows = [(i, say("ka ro mi lu"), "aa", "") for i in range(9000)]
+    rows += [(i, say("sch ein ung er"), "bb", "") for i in range(9000, 9004)]
+    model = language.fit(spark.createDataFrame(rows, SCHEMA), rows=100, rows_per_language=50)
+    assert model.languages == ["aa", "bb"]
+    sample = language.training_sample(spark.createDataFrame(rows, SCHEMA), 100, 50).collect()
+    assert sum(r.lang == "bb" for r in sample) == 4 and 60 < len(sample) < 150
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = language.fit(none)
