@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.documents import number_documents
 from strata.llm.words import BASE, BYTES, INVERSE, mix, pack, powers, text_bytes, unpack
 from strata.llm.window_dedup import bucket_count
 from strata.operators.lineage import StoredTable
@@ -361,12 +362,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Strings are judged on the texts as given and never cross documents. A null text is empty.
     Cuts may fall inside a character, so the kept bytes are not always valid UTF-8. Rows with
-    no doc_id are kept whole; doc_ids must not repeat.
+    no doc_id are kept whole. Repeated rows are one document and lose the same; different texts
+    under one doc_id count as documents one after the other.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs, ids_repeat = number_documents(docs.select(F.col("doc_id").cast("long"), "text"))
     buckets, repeats, stored = bucket_count(docs), [], []
-    parts = docs.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select(
-        "doc_id", F.col("text").cast("binary"), F.array(F.lit(0)).alias("places"),
+    compared = docs.where(f"_doc is not null and octet_length(text) >= {LENGTH}")
+    parts = (compared.dropDuplicates(["_doc"]) if ids_repeat else compared).select(
+        F.col("_doc").alias("doc_id"), F.col("text").cast("binary"), F.array(F.lit(0)).alias("places"),
         F.array(F.octet_length("text")).alias("sizes"))
     for gram in GRAMS:
         found = StoredTable(compare_stretches(parts, gram, buckets)).rows
@@ -376,7 +379,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeats.append(StoredTable(sort_strings(parts, buckets)).rows)
     for table in stored:
         table.drop()
-    ranges = reduce(DataFrame.unionByName, repeats).groupBy("doc_id").agg(
+    ranges = reduce(DataFrame.unionByName, repeats).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("sizes")).alias("sizes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -395,7 +398,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "data"])
 
-    return docs.join(ranges, "doc_id", "left").mapInArrow(
+    return docs.join(ranges, "_doc", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, data binary")
 
 

@@ -25,7 +25,7 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 FEATURE_BITS = 22
-CHAIN = 64          # words; longer sentences are tagged in stretches of this length
+STRETCH = 64        # words of a sentence worked through one by one; longer ones are joined from such pieces
 TRAINING_ROWS = 1000  # of each label, at most
 BEGINNINGS = (5, 6, 7)  # bytes at the start of longer words that count as features too
 # letters to lower case, sentence ends to line breaks, other ASCII punctuation to spaces
@@ -59,7 +59,7 @@ def tagged_words(texts: pa.Array) -> Iterator[Words]:
             hashes = word_hashes(data, starts[at], starts[at] + size if size else ends[at])
             features[at, k] = mix(hashes + np.uint64(k)) >> np.uint64(64 - FEATURE_BITS)
         shift = offsets[part] - begins[part]
-        yield Words(features, np.flatnonzero(place % CHAIN == 0), rows[part], starts + shift, ends + shift)
+        yield Words(features, first, rows[part], starts + shift, ends + shift)
 
 
 class Field(NamedTuple):
@@ -81,21 +81,55 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def odds_along(scores: np.ndarray, chains: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Log odds of every word from its own score and all words before it in its chain.
+
+    All chains are worked through side by side. Long ones are cut into stretches: how each
+    stretch turns the odds before it into those at its end is found first, so that every stretch
+    then starts from the odds that the words before it give.
+    """
+    (s00, s01), (s10, s11) = steps
+    after = lambda odds, m00, m01, m10, m11: np.logaddexp(m01, m11 + odds) - np.logaddexp(m00, m10 + odds)
+    sizes = np.diff(np.append(chains, len(scores)))
+    count = -(-sizes // STRETCH)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    heads = np.repeat(chains, count) + nth * STRETCH
+    lengths = np.minimum(np.repeat(sizes, count) - nth * STRETCH, STRETCH)
+    out = scores.copy()
+
+    def walk(some: np.ndarray) -> None:
+        some = some[np.argsort(-lengths[some], kind="stable")]
+        for k in range(1, lengths[some].max(initial=0)):
+            at = heads[some[:np.searchsorted(-lengths[some], -k, "left")]] + k
+            out[at] += after(out[at - 1], s00, s01, s10, s11)
+
+    walk(np.flatnonzero(nth == 0))
+    later = np.flatnonzero(nth > 0)
+    if len(later):
+        at = heads[later]
+        through = [np.full(len(at), s00), scores[at] + s01, np.full(len(at), s10), scores[at] + s11]
+        for k in range(1, STRETCH):
+            own = scores[np.minimum(at + k, len(scores) - 1)]  # behind a chain's end nothing reads the result
+            through = [f(through[i], through[i + 1]) for i in (0, 2) for f in (
+                lambda clean, toxic: np.logaddexp(clean + s00, toxic + s10),
+                lambda clean, toxic: own + np.logaddexp(clean + s01, toxic + s11))]
+        before = np.zeros(len(heads))
+        place = np.searchsorted(later, np.arange(len(heads)))
+        order = np.argsort(nth[later], kind="stable")
+        for some in np.split(later[order], np.flatnonzero(np.diff(nth[later][order])) + 1):
+            second = nth[some[0]] == 1
+            before[some] = out[heads[some] - 1] if second else after(
+                before[some - 1], *(m[place[some - 1]] for m in through))
+        out[at] += after(before[later], s00, s01, s10, s11)
+        walk(later)
+    return out
+
+
 def messages(scores: np.ndarray, chains: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward log odds of every word, all chains side by side."""
-    sizes = np.diff(np.append(chains, len(scores)))
-    order = np.argsort(-sizes, kind="stable")
-    heads, sizes = chains[order], sizes[order]
-    running = [heads[:np.searchsorted(-sizes, -k, "left")] + k for k in range(sizes.max(initial=0))]
-    forward, backward = scores.copy(), np.zeros(len(scores))
-    (s00, s01), (s10, s11) = steps
-    for at in running[1:]:
-        before = forward[at - 1]
-        forward[at] += np.logaddexp(s01, s11 + before) - np.logaddexp(s00, s10 + before)
-    for at in running[:0:-1]:
-        behind = scores[at] + backward[at]
-        backward[at - 1] = np.logaddexp(s10, s11 + behind) - np.logaddexp(s00, s01 + behind)
-    return forward, backward
+    ends = np.append(chains, len(scores))[1:]
+    backward = odds_along(scores[::-1], (len(scores) - ends)[::-1], steps.T)[::-1] - scores
+    return odds_along(scores, chains, steps), backward
 
 
 def label_features(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, discount: float = 0.3,
@@ -229,7 +263,8 @@ def score(docs: DataFrame, field: Field, threshold: float = 0.7) -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``spans``,
     the byte offsets ``start, end`` of toxic passages in the UTF-8 text.
 
-    Only ``text`` is looked at. Null and blank texts get the score of a text without toxic
+    Only ``text`` is looked at. A sentence is tagged as a whole; only where a text of several
+    megabytes is read in parts may one be cut. Null and blank texts get the score of a text without toxic
     words; columns of those three names are replaced.
     """
     docs = docs.drop("score", "predicted", "spans")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.documents import number_documents
 from strata.llm.words import pack, run_hashes, text_bytes, text_slices, unpack, word_hashes, word_spans
 from strata.session import ship_by_value
 from strata.sources import read_table
@@ -105,14 +106,15 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
 
     All columns stay; ``text`` loses the removed passages (white space around them stays), and
     ``n_words`` and ``n_removed`` count the words before and among them, replacing columns of
-    those names. A null text stays null and has no words. Rows that repeat a doc_id are one
-    document to this comparison and each loses what the others do. Rows without a doc_id are
-    kept whole.
+    those names. A null text stays null and has no words. Repeated rows are one document and
+    lose the same; different texts under one doc_id count as documents one after the other.
+    Rows without a doc_id are kept whole.
     """
-    docs = docs.drop("n_words", "n_removed", "_starts")
-    found = repeated_windows(docs, size).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.flatten(F.collect_list("starts")).alias("_starts"))
-    joined = docs.join(found, F.col("doc_id").cast("long") == F.col("_id"), "left").drop("_id")
+    docs = docs.drop("n_words", "n_removed", "_starts", "_doc")
+    numbered, _ = number_documents(docs)
+    found = repeated_windows(numbered.select(F.col("_doc").alias("doc_id"), "text"), size).groupBy(
+        F.col("doc_id").alias("_doc")).agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+    joined = numbered.join(found, "_doc", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

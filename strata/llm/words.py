@@ -6,6 +6,7 @@ from typing import Iterable, Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from strata.session import ship_by_value
 
@@ -33,6 +34,7 @@ def powers(base: int, n: int) -> np.ndarray:
 BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+LONG_WORD = 32  # bytes; sums modulo 2^64 can't tell certain long patterns of two letters apart
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +44,8 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of every word, from running sums over blocks of words."""
+    """A 64-bit hash of every word: polynomial, from running sums over blocks of words, or XXH64
+    for long ones."""
     out = np.empty(len(starts), np.uint64)
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data) + 1, PART // 4)), len(starts)))
     for first, last in zip(cuts[:-1], cuts[1:]):
@@ -51,6 +54,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         sums = np.append(np.uint64(0), np.add.accumulate(block * powers(BASE, len(block))))
         s = starts[first:last] - base
         out[first:last] = (sums[ends[first:last] - base] - sums[s]) * powers(INVERSE, len(block) + 1)[s]
+    for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        out[k] = xxhash.xxh64_intdigest(data[starts[k]:ends[k]])
     return mix(out)
 
 

@@ -11,3 +11,10 @@ def test_documents_without_an_id_are_kept(spark):
     docs = spark.createDataFrame([(2, text), (1, text), (None, text), (None, other)], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, other), (0, text), (1, text)]
+
+
+def test_different_texts_under_one_id_are_kept(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "term"))
+    docs = spark.createDataFrame([(1, text), (1, other), (1, text), (2, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == sorted([(1, text), (1, other)])

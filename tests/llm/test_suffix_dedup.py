@@ -71,3 +71,11 @@ def test_loser_tree_merges_front_coded_runs():
 
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_rows_and_ids(spark):
+    one, other = ("".join(chr(97 + k * step % 26) + str(k) for k in range(200)) for step in (3, 7))
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame(
+        [(1, one), (1, one), (2, other), (2, one), (None, one)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [
+        (0, 0), (1, 0), (1, 0), (2, 0), (2, len(one))]

@@ -26,6 +26,16 @@ def test_marginals_equal_sums_over_all_sequences():
         assert np.allclose(toxic / total, toxicity.sigmoid(forward + backward)[a:b])
 
 
+def test_long_sentences_are_tagged_as_a_whole(monkeypatch):
+    rng = np.random.default_rng(5)
+    steps, chains = np.array([[2.0, -2.0], [-2.0, 3.0]]), np.array([0, 3, 200, 201, 264, 500])
+    scores = rng.normal(size=900)
+    pieces = toxicity.messages(scores, chains, steps)
+    monkeypatch.setattr(toxicity, "STRETCH", 1000)
+    whole = toxicity.messages(scores, chains, steps)
+    assert np.allclose(pieces, whole, atol=1e-9)
+
+
 def test_learns_insults_and_marks_them(spark):
     rng = random.Random(8)
     say = lambda n: [f"w{rng.randrange(500)}" for _ in range(n)]

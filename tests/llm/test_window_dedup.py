@@ -78,3 +78,20 @@ def test_a_table_with_less_text_than_a_window(spark):
         text = " ".join(map(str, range(n)))
         rows = window_dedup.remove_repeats(spark.createDataFrame([(1, text, "", "")], DOCS).coalesce(1)).collect()
         assert [(r.text, r.n_words, r.n_removed) for r in rows] == [(text, n, 0)]
+
+
+def test_long_words_that_plain_polynomials_confuse(spark):
+    letters = "ab"
+    pattern = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = ("".join(letters[p ^ flip] for p in pattern) for flip in (0, 1))
+    rest = " ".join(map(str, range(12)))
+    rows = window_dedup.remove_repeats(spark.createDataFrame(
+        [(1, f"{one} {rest}", "", ""), (2, f"{other} {rest}", "", ""), (3, f"{one} {rest}", "", "")], DOCS)).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {1: 0, 2: 0, 3: 13}
+
+
+def test_different_texts_under_one_id(spark):
+    text, other = " ".join(map(str, range(20))), " ".join(map(str, range(100, 130)))
+    rows = window_dedup.remove_repeats(spark.createDataFrame(
+        [(1, text, "", ""), (2, text, "", ""), (2, other, "", "")], DOCS)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in rows) == [(1, 20, 0), (2, 20, 20), (2, 30, 0)]
