@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, simhash, toxicity, window_dedup
+from strata.llm.documents import number_documents
 from strata.operators.lineage import StoredTable
 from strata.sources import read_table
 
@@ -23,11 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies, and every document
-    without an id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return first.union(docs.where("doc_id is null"))
+    without an id. Different texts under one id are documents of their own."""
+    numbered, ids_repeat = number_documents(docs)
+    groups = simhash.near_duplicates(numbered.select(F.col("_doc").alias("doc_id"), "text").where("doc_id is not null"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_doc"))
+    first = numbered.join(kept, "_doc", "left_semi")
+    first = first.dropDuplicates(["_doc"]) if ids_repeat else first
+    return first.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
