@@ -11,7 +11,8 @@ _COUNT_MAP = "map<string,bigint>"
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object (no array, scalar or broken text, and
     nothing behind the object); never null."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 

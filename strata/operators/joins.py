@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k_per_group
 
 
@@ -28,8 +29,10 @@ def cooccurring_pairs(members: DataFrame, group: str, item: str, min_support: in
         .select(F.col(group).alias("_g"), F.col(item).alias("_i"), F.col(counted or group).alias("_c"))
         .distinct()
     )
+    m = StoredTable(m).rows  # used several times below
     m = m.join(m.groupBy("_i").agg(F.count("*").alias("_deg")).where(F.col("_deg") >= t), "_i")
-    ranked = m.join(m.groupBy("_g").agg(F.count("*").alias("_gs")), "_g")
+    m = StoredTable(m.join(m.groupBy("_g").agg(F.count("*").alias("_gs")), "_g")).rows
+    ranked = m
     indexed = ranked
     if t > 1:  # without the last t - 1 groups of each item in the global order (size, key)
         last = top_k_per_group(ranked, ["_i"], [F.col("_gs").desc(), F.col("_g").desc()], t - 1, "_r")

@@ -3,7 +3,7 @@ pairs and snapshot merging."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import cooccurring_pairs
@@ -167,6 +167,56 @@ QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY updated_at DESC) =
 """
 
 
+# --- history --------------------------------------------------------------------------
+
+def business_versions(snapshots: DataFrame) -> DataFrame:
+    """Every version of each business record with the time span in which it was valid.
+
+    A version starts with a business's first snapshot, or with one that differs from the
+    snapshot before it in anything but ``updated_at`` (nulls are equal, arrays compare in order).
+    It lasts from ``valid_from`` until the next one starts, ``valid_to``, null for the last.
+    Repeated rows count once.
+    """
+    by_time = Window.partitionBy("business_id").orderBy("updated_at")
+    content = [c for c in SCHEMAS["businesses"].names if c not in ("business_id", "updated_at")]
+    state = F.struct(*content)
+    marked = snapshots.select(*SCHEMAS["businesses"].names).distinct().withColumn(
+        "_same", state.eqNullSafe(F.lag(state).over(by_time)))
+    return marked.where(~F.col("_same")).select(
+        "business_id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(by_time).alias("valid_to"), *content)
+
+
+def merge_business_history(spark: SparkSession, table_path: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Add snapshot batches ``[(tag, frame), ...]`` to the stored history and return all versions.
+
+    The snapshots themselves are stored and versions derived from them when read, so a snapshot
+    that arrives late takes its place by time and may split or join versions. Re-applying a tag
+    is a no-op."""
+    table = VersionedTable(spark, table_path, SCHEMAS["businesses"], business_versions,
+                           condense=lambda rows: rows.drop("_version").distinct())
+    for tag, batch in batches:
+        table.merge(batch, tag)
+    return table.read()
+
+
+def run_business_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the business table, in slices of its row order, into a stored history."""
+    path = table_path or job_dir(spark, "business_history", input_key(tables_dir), "table")
+    return merge_business_history(spark, path, snapshot_batches(read_table(spark, tables_dir, "businesses")))
+
+
+BUSINESS_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM businesses),
+m AS (SELECT *, row_number() OVER w AS k,
+             lag({'a': name, 'b': city, 'c': state, 'd': neighborhoods, 'e': categories, 'f': review_count, 'g': stars, 'h': is_open}) OVER w
+               IS DISTINCT FROM {'a': name, 'b': city, 'c': state, 'd': neighborhoods, 'e': categories, 'f': review_count, 'g': stars, 'h': is_open} AS changed
+      FROM s WINDOW w AS (PARTITION BY business_id ORDER BY updated_at))
+SELECT business_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY business_id ORDER BY updated_at) AS valid_to,
+       name, city, state, neighborhoods, categories, review_count, stars, is_open
+FROM m WHERE changed OR k = 1
+"""
+
+
 def run_avg_stars_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avg_stars_by_category(read_table(spark, tables_dir, "businesses"))
 

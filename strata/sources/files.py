@@ -81,13 +81,17 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """CSV with a header row and quoted (possibly multi-line) fields.
 
     ``encoding`` accepts ``UTF-8`` or ``ISO-8859-1`` (``latin-1`` is mapped to the latter).
-    Column names with dots are kept; select them with backticks or rename them.
+    Column names with dots are kept; select them with backticks or rename them. Only files with
+    line breaks inside quotes are read as a whole, one per task; all others are split. Which they
+    are shows in the number of quotes on each line, for which the text is read once more.
     """
     if encoding.lower().replace("_", "-") in ("latin-1", "latin1", "iso-8859-1"):
         encoding = "ISO-8859-1"
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = spark.read.text(path).where(quotes % 2 == 1).limit(1).count() > 0
     reader = (
         spark.read.option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(broken).lower())
         .option("escape", '"')
         .option("encoding", encoding)
     )
