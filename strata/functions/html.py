@@ -207,3 +207,60 @@ def parse_pages(pages: DataFrame, page_id: str = "page_id", html: str = "html")
     ship_by_value(__name__)
     src = pages.select(pages[page_id].cast("bigint").alias("page_id"), pages[html].alias("html"))
     return src.mapInArrow(_parse_batches, PARSED_SCHEMA)
+
+
+class TextParser(HTMLParser):
+    """Collects all text outside scripts and styles; every tag, comment or declaration in between
+    becomes a line break."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.parts = []
+        self._hidden = False
+
+    def handle_starttag(self, tag, attrs):
+        self._hidden = tag in ("script", "style")
+        self.parts.append("\n")
+
+    def handle_startendtag(self, tag, attrs):
+        self.parts.append("\n")
+
+    def handle_endtag(self, tag):
+        self._hidden = False
+        self.parts.append("\n")
+
+    def handle_data(self, data):
+        if not self._hidden:
+            self.parts.append(data)
+
+    def _break(self, data):
+        self.parts.append("\n")
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _break
+
+
+def page_text(html):
+    """The text of one page. A tag or comment that the end of the page cuts off is none of it."""
+    html = html or ""
+    for opening, closing in (("<!--", "-->"), ("<", ">")):
+        last = html.rfind(opening)
+        if last >= 0 and html.find(closing, last) < 0 and (html[last + 1:last + 2].isalpha() or html[last + 1:last + 2] in "/!?"):
+            html = html[:last]
+    parser = TextParser()
+    parser.feed(html)
+    parser.close()
+    return "".join(parser.parts)
+
+
+def page_texts(pages: DataFrame) -> DataFrame:
+    """``page_id, text`` for every page (``page_id, html``), extracted on the executors."""
+    ship_by_value(__name__)
+
+    def extract(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            texts = [page_text(html.as_py()) for html in batch["html"]]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], pa.array(texts, pa.string())], ["page_id", "text"])
+
+    return pages.select("page_id", "html").mapInArrow(extract, "page_id long, text string")

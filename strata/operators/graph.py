@@ -176,3 +176,45 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                     break
     total = y.agg(F.sum("y").alias("_t"))
     return y.crossJoin(F.broadcast(total)).select("id", (F.col("y") / F.col("_t")).alias("rank"))
+
+
+def solve_differences(edges: DataFrame, node: str, other: str, tolerance: float = 1e-10,
+                      rows_per_partition: int = 2_000_000) -> DataFrame:
+    """Values whose differences fit measured ones best: ``node, value``.
+
+    ``edges`` lists every pair in both directions with ``n`` measurements of ``node``'s value minus
+    ``other``'s that sum to ``total``. The least-squares solution makes each value the mean over its
+    measurements of the measurement plus the other's value. It is unique once the values of each
+    connected group add up to 0.
+
+    That sparse symmetric system is solved by conjugate gradients: a round is one join over the
+    edges and one sum, and only four numbers reach the driver. The error norm falls by ``tolerance``.
+    """
+    edges = StoredTable(edges.select(F.col(node).alias("node"), F.col(other).alias("other"), "n", "total")).rows
+    totals = edges.groupBy("node").agg(F.sum("n").alias("degree"), F.sum("total").cast("double").alias("left"))
+    state = totals.select("node", "degree", F.lit(0.0).alias("value"), "left", F.col("left").alias("step"))
+    stored, goal = None, None
+    with shuffle_partitions(edges.sparkSession, partitions_for(edges.count(), rows_per_partition)):
+        while True:
+            steps = state.select(F.col("node").alias("other"), F.col("step").alias("_step"))
+            pulled = edges.join(steps, "other").groupBy("node").agg(F.sum(F.col("n") * F.col("_step")).alias("_pull"))
+            before, stored = stored, StoredTable(state.join(pulled, "node").select(
+                "*", (F.col("degree") * F.col("step") - F.col("_pull")).alias("change")).drop("_pull"))
+            if before:
+                before.drop()
+            dot = lambda a, b: F.sum(F.col(a) * F.col(b))
+            left, curve, mixed, change = stored.rows.agg(
+                dot("left", "left"), dot("step", "change"), dot("left", "change"), dot("change", "change")).first()
+            goal = (left or 0.0) * tolerance ** 2 if goal is None else goal
+            if not left or left <= goal or curve <= 0:
+                break
+            size = left / curve
+            after = max(0.0, left - 2 * size * mixed + size * size * change)
+            rest = F.col("left") - size * F.col("change")
+            state = stored.rows.select(
+                "node", "degree", (F.col("value") + size * F.col("step")).alias("value"), rest.alias("left"),
+                (rest + after / left * F.col("step")).alias("step"))
+    groups = edge_components(edges, "node", "other")
+    valued = StoredTable(stored.rows.join(groups, "node").select("node", "value", "component")).rows
+    means = valued.groupBy("component").agg(F.avg("value").alias("_mean"))
+    return valued.join(means, "component").select(F.col("node").alias(node), (F.col("value") - F.col("_mean")).alias("value"))

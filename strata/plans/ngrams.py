@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +118,36 @@ def _run(fn):
 run_avg_word_length_by_year = _run(avg_word_length_by_year)
 run_ngram_top_per_year = _run(ngram_top_per_year)
 run_ngram_year_totals = _run(ngram_year_totals)
+
+
+def ngram_shares(ngrams: DataFrame, smoothing: int = 3) -> DataFrame:
+    """Each n-gram's share of all matches per year: ``ngram, year, matches, share, smoothed``.
+
+    ``smoothed`` is the mean share over the years up to ``smoothing`` before and after that have
+    matches at all; in those without a row of the n-gram its share counts as 0. Shares of a year
+    without matches are null. Repeated rows add up.
+    """
+    rows = ngrams.groupBy("ngram", "year").agg(F.sum("match_count").alias("matches"))
+    totals = ngrams.groupBy("year").agg(F.sum("match_count").alias("total"))
+    near = F.explode(F.sequence(F.col("year") - smoothing, F.col("year") + smoothing))
+    years = totals.where("total > 0").select(near.alias("year")).groupBy("year").agg(F.count("*").alias("years"))
+    shares = rows.join(totals.join(years, "year", "left"), "year").withColumn(
+        "share", F.when(F.col("total") > 0, F.col("matches") / F.col("total")))
+    around = Window.partitionBy("ngram").orderBy("year").rangeBetween(-smoothing, smoothing)
+    mean = F.coalesce(F.sum("share").over(around), F.lit(0.0)) / F.col("years")
+    return shares.select("ngram", "year", "matches", "share", mean.alias("smoothed"))
+
+
+def run_ngram_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ngram_shares(read_table(spark, tables_dir, "ngrams"))
+
+
+NGRAM_SHARES_SQL = """
+WITH g AS (SELECT ngram, year, sum(match_count)::BIGINT AS matches FROM ngrams GROUP BY 1, 2),
+t AS (SELECT year, sum(match_count) AS total FROM ngrams GROUP BY 1),
+s AS (SELECT ngram, g.year, matches, CASE WHEN total > 0 THEN matches / total::DOUBLE END AS share FROM g JOIN t USING (year)),
+y AS (SELECT a.year, count(b.year) AS years FROM t a LEFT JOIN t b ON b.total > 0 AND b.year BETWEEN a.year - 3 AND a.year + 3 GROUP BY 1)
+SELECT s.ngram, s.year, s.matches, s.share,
+       (SELECT coalesce(sum(o.share), 0) FROM s o WHERE o.ngram = s.ngram AND o.year BETWEEN s.year - 3 AND s.year + 3) / nullif(years, 0) AS smoothed
+FROM s JOIN y USING (year)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import count_ratio, rate
+from strata.operators.graph import solve_differences
 from strata.operators.joins import opponent_pairs
 from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k, with_position
@@ -16,21 +17,25 @@ from strata.sources.sinks import sink_tsv
 from strata.sources.tables import SCHEMAS, read_table
 
 
-def mean_yard_margin(plays: DataFrame) -> DataFrame:
-    """Per team: mean over games of its yards minus its opponents' yards.
+def yard_margins(plays: DataFrame) -> DataFrame:
+    """``a_posteam, b_posteam, a_GameID, delta``: a team's yards minus its opponent's in a game.
 
     Yards are summed per (game, offense, defense); each such row is paired with the rows of
-    the same game whose offense differs; differences are summed per (team, opponent, game)
-    and averaged per team. The self-join is on the game key, whose groups are tiny.
+    the same game whose offense differs; differences are summed per (team, opponent, game).
+    The self-join is on the game key, whose groups are tiny.
     """
     tot = plays.where(F.col("posteam").isNotNull()).groupBy("GameID", "posteam", "DefensiveTeam").agg(
         F.sum("YardsGained").alias("tot")
     )
     pairs = opponent_pairs(tot, "GameID", "posteam")
-    deltas = pairs.groupBy("a_posteam", "b_posteam", "a_GameID").agg(
+    return pairs.groupBy("a_posteam", "b_posteam", "a_GameID").agg(
         F.sum(F.col("a_tot") - F.col("b_tot")).alias("delta")
     )
-    per_team = deltas.groupBy(F.col("a_posteam").alias("team")).agg(F.avg("delta").alias("mean_delta"))
+
+
+def mean_yard_margin(plays: DataFrame) -> DataFrame:
+    """Per team: mean over games of its yards minus its opponents' yards (see yard_margins)."""
+    per_team = yard_margins(plays).groupBy(F.col("a_posteam").alias("team")).agg(F.avg("delta").alias("mean_delta"))
     return per_team.orderBy(*mean_yard_margin_order())
 
 
@@ -47,6 +52,23 @@ SELECT team, avg(delta) AS mean_delta FROM d GROUP BY team ORDER BY mean_delta D
 """
 
 
+def team_power_ratings(plays: DataFrame) -> DataFrame:
+    """Yard margins corrected for the opponents met: ``team, rating, schedule, games``.
+
+    A team's rating is the mean over its margins of the margin plus the opponent's rating;
+    ``schedule`` is the mean of those opponents' ratings and ``games`` the number of games with a
+    margin. Ratings are comparable, and add up to 0, among teams joined by games.
+    """
+    margins = StoredTable(yard_margins(plays).where(F.col("delta").isNotNull()).select(
+        F.col("a_posteam").alias("team"), F.col("b_posteam").alias("opponent"), F.col("a_GameID").alias("game"), "delta")).rows
+    ratings = solve_differences(margins.groupBy("team", "opponent").agg(
+        F.count("*").alias("n"), F.sum("delta").alias("total")), "team", "opponent")
+    teams = margins.groupBy("team").agg(F.avg("delta").alias("mean_delta"), F.count_distinct("game").alias("games"))
+    return ratings.join(teams, "team").select(
+        "team", F.col("value").alias("rating"), (F.col("value") - F.col("mean_delta")).alias("schedule"), "games",
+    ).orderBy(F.desc("rating"), "team")
+
+
 def yard_margin_job(spark: SparkSession, jsonl_path: str, out_dir: str,
                     timestamp_format: str | None = None) -> DataFrame:
     """Job: read JSON play records with the declared schema; write ``team<TAB>value`` lines
@@ -321,3 +343,7 @@ FROM plays WHERE PlayType = 'Pass' AND Passer IS NOT NULL GROUP BY 1, 2
 
 
 run_passer_season_stats = _run(passer_season_stats)
+
+
+def run_team_power_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_power_ratings(read_table(spark, tables_dir, "plays"))

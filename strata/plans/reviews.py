@@ -10,6 +10,7 @@ from strata.functions.text import tokenize
 from strata.functions.values import json_quote, log_ratio
 from strata.operators.aggregates import histogram_dense, histogram_sparse
 from strata.operators.joins import attach_totals
+from strata.operators.ordering import top_k_per_group
 from strata.operators.reshape import non_null_set
 from strata.operators.sketches import approx_quantiles, hll_estimate, hll_merge, hll_sketch
 from strata.operators.lineage import StoredTable
@@ -561,3 +562,60 @@ FROM per_b p JOIN cur c ON p.business_id = c.business_id
 
 def run_business_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return business_rating_drift(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
+
+
+def business_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each business's reviews apart: ``business_id, rank, word, n, score``.
+
+    A word's score is its number of occurrences times the logarithm of how many businesses there
+    are (with any word) for each that has it, rounded to 6 decimals; ties go by word. Words are
+    counted in every task before they move, so a business with very many reviews is spread out.
+    """
+    texts = unique_reviews(reviews.select("review_id", "business_id", "text")).where(F.col("text").isNotNull())
+    words = texts.select("business_id", F.explode(tokenize(F.col("text"))).alias("word"))
+    counts = StoredTable(words.groupBy("business_id", "word").agg(F.count("*").alias("n"))).rows
+    spread = counts.groupBy("word").agg(F.count("*").alias("holding"))
+    scored = attach_totals(counts.join(spread, "word"), counts.agg(F.count_distinct("business_id").alias("all")))
+    scored = scored.withColumn("score", F.round(F.col("n") * F.ln(F.col("all") / F.col("holding")), 6))
+    return top_k_per_group(scored, ["business_id"], [F.desc("score"), F.asc("word")], k).select(
+        "business_id", "rank", "word", "n", "score")
+
+
+def run_business_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_keywords(read_table(spark, tables_dir, "reviews"))
+
+
+def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
+    """How many reviewers stay active after their first review: ``cohort, age, users, share``.
+
+    A user's cohort is the year of their earliest review. ``users`` of it have a review ``age``
+    calendar years later, which is ``share`` of the cohort. Ages without any have no row.
+    """
+    active = reviews.select("user_id", F.year("date").alias("year")).distinct()
+    first = active.groupBy("user_id").agg(F.min("year").alias("cohort"), F.collect_list("year").alias("years"))
+    users = first.select("cohort", F.explode("years").alias("year")).groupBy(
+        "cohort", (F.col("year") - F.col("cohort")).alias("age")).agg(F.count("*").alias("users"))
+    size = users.where("age = 0").select("cohort", F.col("users").alias("size"))
+    return users.join(size, "cohort").select("cohort", "age", "users", (F.col("users") / F.col("size")).alias("share"))
+
+
+def run_reviewer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_cohorts(read_table(spark, tables_dir, "reviews"))
+
+
+BUSINESS_KEYWORDS_SQL = """
+WITH r AS (SELECT DISTINCT review_id, business_id, text FROM reviews),
+w AS (SELECT business_id, lower(unnest(regexp_extract_all(text, '[\\p{L}\\p{N}_'']+'))) AS word FROM r),
+c AS (SELECT business_id, word, count(*)::BIGINT AS n FROM w GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS holding FROM c GROUP BY 1),
+s AS (SELECT business_id, word, n, round(n * ln((SELECT count(DISTINCT business_id) FROM c) / holding::DOUBLE), 6) AS score
+      FROM c JOIN d USING (word))
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word)::INTEGER AS rank, word, n, score
+FROM s QUALIFY rank <= 10
+"""
+
+REVIEWER_COHORTS_SQL = """
+WITH f AS (SELECT user_id, min(year(date)) AS cohort FROM reviews GROUP BY 1),
+u AS (SELECT cohort, year(date) - cohort AS age, count(DISTINCT user_id) AS users FROM reviews JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT cohort::INTEGER, age::INTEGER, users::BIGINT, users / (SELECT sum(users) FROM u z WHERE z.age = 0 AND z.cohort = u.cohort)::DOUBLE AS share FROM u
+"""

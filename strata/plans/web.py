@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.html import parse_pages
+from strata.functions.html import page_texts, parse_pages
+from strata.functions.text import tokenize
+from strata.functions.urls import resolve
 from strata.operators.graph import pagerank
-from strata.session import input_key, job_dir
-from strata.sources.sinks import sink_table
+from strata.operators.lineage import StoredTable
+from strata.session import input_key, job_dir, ship_by_value
+from strata.sources.sinks import sink_table, sink_text
 from strata.sources.tables import read_table
 
 
@@ -113,6 +116,68 @@ def link_rank(pages: DataFrame, parsed: DataFrame, damping: float = 0.85) -> Dat
     return ranks.select(F.col("id").alias("page_id"), "rank")
 
 
+INDEX_PARTS = 64
+
+
+def _index_part(word):
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
+
+
+def page_word_index(pages: DataFrame) -> DataFrame:
+    """Which pages hold a word and how often: ``word, page_id, n`` and ``pages``, the number of
+    pages holding it.
+
+    Words are lower-cased runs of letters, digits, underscores and apostrophes in the text outside
+    tags, comments, scripts and styles; a tag ends a word, a character reference alone doesn't.
+    """
+    words = page_texts(pages).select("page_id", F.explode(tokenize(F.col("text"))).alias("word"))
+    counts = StoredTable(words.groupBy("word", "page_id").agg(F.count("*").alias("n"))).rows
+    return counts.join(counts.groupBy("word").agg(F.count("*").alias("pages")), "word").select("word", "page_id", "n", "pages")
+
+
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Store an index in folders by a hash of the word, sorted by word inside, so that looking up
+    a word reads one folder and there only the row groups around it."""
+    laid_out = index.withColumn("part", _index_part(F.col("word"))).repartitionByRange("part", "word", "page_id")
+    sink_table(laid_out.sortWithinPartitions("part", "word", "page_id"), path, partition_by=["part"])
+
+
+def look_up_word(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The rows of one word (in lower case) in an index written by :func:`write_word_index`."""
+    part = spark.range(1).select(_index_part(F.lit(word))).first()[0]
+    rows = spark.read.schema("word string, page_id long, n long, pages long, part int").parquet(path)
+    return rows.where((F.col("part") == part) & (F.col("word") == word)).drop("part")
+
+
+def _resolve_links(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        urls = [resolve(base, href) for base, href in zip(batch["url"].to_pylist(), batch["href"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["fetched_at"], pa.array(urls, pa.string())],
+                                         ["page_id", "fetched_at", "url"])
+
+
+def crawl_frontier(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Addresses that stored pages link to but that are not stored: ``url, links, pages,
+    first_seen``, most linking pages first.
+
+    Links are resolved against the address of their page; fragments don't count. Only http and
+    https addresses are listed, each as written.
+    """
+    ship_by_value(__name__)
+    ship_by_value(resolve.__module__)
+    links = page_links(parsed).where(F.col("href").isNotNull()).select("page_id", "href")
+    held = links.join(pages.select("page_id", "url", "fetched_at"), "page_id").select("page_id", "fetched_at", "url", "href")
+    found = held.mapInArrow(_resolve_links, "page_id long, fetched_at timestamp_ntz, url string").where(
+        F.col("url").rlike("^(?i:https?)://"))
+    # one row per address and page first, so that a very common address is reduced by every task
+    per_page = found.groupBy("url", "page_id").agg(F.count("*").alias("links"), F.min("fetched_at").alias("first_seen"))
+    per_url = per_page.groupBy("url").agg(
+        F.sum("links").alias("links"), F.count("*").alias("pages"), F.min("first_seen").alias("first_seen"))
+    return per_url.join(pages.select("url"), "url", "left_anti").orderBy(F.desc("pages"), F.desc("links"), "url")
+
+
 def _parsed(spark, tables_dir):
     pages = read_table(spark, tables_dir, "web_pages")
     return pages, parse_pages(pages)
@@ -167,3 +232,19 @@ def run_link_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages, parsed = _stored_parse(spark, tables_dir, "link_rank")
     return link_rank(pages, parsed)
+
+
+def run_page_word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the index."""
+    out = out_dir or job_dir(spark, "page_word_index", input_key(tables_dir))
+    index = page_word_index(read_table(spark, tables_dir, "web_pages"))
+    write_word_index(index, out)
+    return spark.read.parquet(out).select(*index.columns)
+
+
+def run_crawl_frontier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the addresses to fetch next and write them as lines in that order."""
+    pages, parsed = _stored_parse(spark, tables_dir, "crawl_frontier")
+    frontier = StoredTable(crawl_frontier(pages, parsed)).rows.orderBy(F.desc("pages"), F.desc("links"), "url")
+    sink_text(frontier, F.col("url"), f"{out_dir or job_dir(spark, 'crawl_frontier', input_key(tables_dir))}/urls")
+    return frontier
