@@ -13,6 +13,7 @@ stretch.
 
 from __future__ import annotations
 
+import re
 from itertools import groupby
 from typing import Iterator
 
@@ -29,6 +30,7 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 ROLES = ("system", "user", "assistant")
+MARK = re.compile(r"<(\\*)\|im_")  # how a turn mark begins, escaped or not
 START, NONE = 3, 4  # the state before any turn; the role of a turn that names no known one
 NEXT = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 RELABEL, GUESS, MERGE, INSERT = 2.0, 1.0, 1.0, 3.0
@@ -81,6 +83,12 @@ def best_states(steps: list[np.ndarray], first: int, last: int | None) -> list[i
     return states[::-1]
 
 
+def without_marks(text: str) -> str:
+    """``text`` with a backslash inside everything that would read as a turn mark. Taking one
+    backslash out of each ``<\\...|im_`` gives the text back."""
+    return MARK.sub(r"<\1\\|im_", text)
+
+
 def render(roles: list[int], texts: list[str | None], first: int, last: int | None, closes: bool) -> Iterator[tuple]:
     """New role, repair and rendered text of every turn of a stretch that starts in state
     ``first``. Joined, the texts of all stretches are the rendered conversation."""
@@ -90,7 +98,7 @@ def render(roles: list[int], texts: list[str | None], first: int, last: int | No
     for k, (role, text, state) in enumerate(zip(roles, texts, states)):
         way, between = HOW[before, state]
         out = "\n" if way == "merge" else "" if before == START else closed
-        out += "".join(opened(x) + closed for x in between) + (opened(state) if way == "new" else "") + (text or "")
+        out += "".join(opened(x) + closed for x in between) + (opened(state) if way == "new" else "") + without_marks(text or "")
         if closes and k == len(roles) - 1:
             out += closed + "".join(opened(x) + closed for x in ENDING[state])
         repairs = ["merge"] * (way == "merge") + ["insert"] * bool(between) + ["relabel"] * (role != state)

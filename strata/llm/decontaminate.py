@@ -44,12 +44,15 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 
 
 class Benchmark(NamedTuple):
-    """Items as one array of word hashes, and the seeds in it in hash order."""
+    """Items as one array of word hashes, and the seeds in it: their distinct hashes, and the
+    places of all in the order of ``keys``, which join the number of a seed's hash with that of
+    the seed one word before it (0 at the start of an item)."""
 
     items: np.ndarray
     begins: np.ndarray
     words: np.ndarray
     hashes: np.ndarray
+    keys: np.ndarray
     places: np.ndarray
     known: np.ndarray
 
@@ -63,18 +66,46 @@ def prepare(rows: list[tuple[int, str | None]]) -> Benchmark:
         if len(words):
             found.append((item, words))
     begins = np.cumsum([0] + [len(w) for _, w in found])
-    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, before, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for (_, words), begin in zip(found, begins):
         for mask in MASKS:
             s = seeds(words, mask)
             hashes.append(s)
-            places.append(np.arange(len(s)) + begin)
-    hashes, places = np.concatenate(hashes), np.concatenate(places)
-    order = np.argsort(hashes, kind="stable")
+            before.append(np.append(np.uint64(0), s[:-1])[:len(s)])
+            places.append(np.where(np.arange(len(s)) > 0, 1, -1) * (np.arange(len(s)) + begin + 1))
+    hashes, before, places = map(np.concatenate, (hashes, before, places))
+    distinct = np.unique(hashes)
+    number = lambda h: np.searchsorted(distinct, h).astype(np.int64)
+    keys = number(hashes) << 32 | np.where(places > 0, number(before) + 1, 0)
+    order = np.argsort(keys, kind="stable")
     known = np.zeros(1 << FILTER_BITS, bool)
-    known[hashes >> np.uint64(64 - FILTER_BITS)] = True
+    known[distinct >> np.uint64(64 - FILTER_BITS)] = True
     return Benchmark(np.array([i for i, _ in found], np.int64), begins,
-                     np.concatenate([np.zeros(0, np.uint64)] + [w for _, w in found]), hashes[order], places[order], known)
+                     np.concatenate([np.zeros(0, np.uint64)] + [w for _, w in found]), distinct, keys[order],
+                     np.abs(places[order]) - 1, known)
+
+
+def shared_seeds(words: np.ndarray, begins: np.ndarray, mask: str, benchmark: Benchmark) -> np.ndarray:
+    """Places of one seed in the texts and in the items, as two rows. Where two texts agree in
+    several seeds in a row, only the first is listed: they all mean one alignment, and repeated
+    words would have every place meet every other."""
+    s = seeds(words, mask)
+    at = np.flatnonzero(benchmark.known[s >> np.uint64(64 - FILTER_BITS)])
+    number = np.minimum(np.searchsorted(benchmark.hashes, s[at]), max(0, len(benchmark.hashes) - 1))
+    real = benchmark.hashes[number] == s[at] if len(benchmark.hashes) else np.zeros(len(at), bool)
+    at, number = at[real], number[real].astype(np.int64)
+    follows = np.flatnonzero(np.diff(at, prepend=-2) == 1)
+    before = np.full(len(at), (1 << 32) - 2)  # the number of no seed
+    before[follows] = number[follows - 1] + 1
+    before[np.isin(at, begins)] = (1 << 32) - 2
+    edges = [np.searchsorted(benchmark.keys, number << 32 | before + k) for k in (0, 1)]
+    low, high = (np.searchsorted(benchmark.keys, number + k << 32) for k in (0, 1))
+    out = []
+    for first, last in ((low, edges[0]), (edges[1], high)):
+        count = last - first
+        place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        out.append(np.stack([np.repeat(at, count), benchmark.places[place]]))
+    return np.concatenate(out, 1)
 
 
 def overlaps(equal: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, int]]:
@@ -101,16 +132,7 @@ def find(words: np.ndarray, begins: np.ndarray, benchmark: Benchmark, least: int
          similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
     """Leaks in texts whose words are ``words[begins[i]:begins[i + 1]]``: text, item, first word,
     end and equal words."""
-    hits = []
-    for mask in MASKS:
-        s = seeds(words, mask)
-        at = np.flatnonzero(benchmark.known[s >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(benchmark.hashes, s[at], side) for side in ("left", "right"))
-        count = high - low
-        at = np.repeat(at, count)
-        place = benchmark.places[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))]
-        hits.append(np.stack([at, place]))
-    at, place = np.concatenate(hits, 1)
+    at, place = np.concatenate([shared_seeds(words, begins, mask, benchmark) for mask in MASKS], 1)
     # one comparison serves all seeds of the same two texts in the same alignment
     item, shift = np.searchsorted(benchmark.begins, place, "right") - 1, at - place
     text = np.searchsorted(begins, at, "right") - 1
@@ -140,7 +162,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarit
 
     Case and ASCII punctuation don't count. A leak gives the item, the first word and the end
     of the overlap in the document and the number of equal words; overlaps begin and end with
-    equal words and are as long as that share allows. With a smaller ``least`` or ``similarity``
+    equal words and are as long as that share allows. Of leaks of one item that overlap each other
+    in the document, the one with more equal words is listed. With a smaller ``least`` or ``similarity``
     than by default, some overlaps may hold no seed and stay unseen. Items of fewer than
     ``least`` words can't leak. Null and empty texts have no leaks. Benchmarks are looked for in
     blocks of about ``BLOCK_WORDS`` words, so what is sent to the tasks is bounded whatever their
@@ -157,22 +180,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarit
     return docs
 
 
+def note(found: list[tuple[int, int, int]], start: int, end: int, equal: int) -> None:
+    """Add a leak of one item to those before it; of two that overlap, the one with more equal
+    words stays."""
+    if not found or start >= found[-1][1] or end <= found[-1][0]:
+        found.append((start, end, equal))
+    elif equal > found[-1][2]:
+        found[-1] = start, end, equal
+
+
 def _searcher(benchmark: Benchmark, least: int, similarity: float):
     longest = int(np.diff(benchmark.begins).max(initial=0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaks = [set(tuple(x.values()) for x in old) for old in batch["leaks"].to_pylist()]
+            leaks: list[dict[int, list]] = [{} for _ in range(len(batch))]
+            for row, old in enumerate(batch["leaks"].to_pylist()):
+                for x in old:
+                    leaks[row].setdefault(x["item_id"], []).append((x["start"], x["end"], x["equal"]))
             for data, begins, rows, firsts, _ in text_slices(
                     (t.translate(LETTERS) for t in text_bytes(batch["text"])), longest + SPAN):
                 starts, ends = word_spans(data)
                 parts = np.append(np.searchsorted(starts, begins), len(starts))
                 for part, item, start, end, equal in find(word_hashes(data, starts, ends), parts, benchmark, least,
                                                           similarity):
-                    leaks[rows[part]].add((item, start + int(firsts[part]), end + int(firsts[part]), equal))
-            names = ("item_id", "start", "end", "equal")
-            column = pa.array([[dict(zip(names, x)) for x in sorted(found)] for found in leaks],
-                              pa.list_(pa.struct([(n, pa.int64()) for n in names])))
+                    note(leaks[rows[part]].setdefault(item, []), start + int(firsts[part]), end + int(firsts[part]), equal)
+            listed = []
+            for items in leaks:
+                listed.append([])
+                for item, found in sorted(items.items()):
+                    apart: list[tuple[int, int, int]] = []
+                    for leak in sorted(found):
+                        note(apart, *leak)
+                    listed[-1] += [{"item_id": item, "start": a, "end": b, "equal": n} for a, b, n in apart]
+            column = pa.array(listed, pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "start", "end", "equal")])))
             yield pa.RecordBatch.from_arrays(
                 [column if n == "leaks" else batch[n] for n in batch.schema.names], batch.schema.names)
 

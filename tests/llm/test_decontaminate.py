@@ -97,3 +97,36 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(docs, items).collect()[0].leaks == []
     assert decontaminate.find_leaks(docs.limit(0), items.union(docs)).collect() == []
+
+
+def test_a_very_long_text_of_repeated_words(spark):
+    texts = ["0 " * 1_000_000, "a b " * 3000 + "c", "0 " * 12, "b a " * 7]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "0 " * 300), (2, "a b " * 40)], "item_id long, text string")
+    got = {r.doc_id: r.leaks for r in decontaminate.find_leaks(docs, items).collect()}
+    assert [{x.item_id for x in got[k]} for k in range(4)] == [{1}, {2}, set(), {2}]
+    for k, size in ((0, 300), (1, 80)):
+        spans = [(x.start, x.end) for x in got[k]]
+        assert (0, size) in spans and all(a < b <= c < d for (a, b), (c, d) in zip(spans, spans[1:]))
+
+
+def test_alignments_equal_a_search_of_all_pairs():
+    rng = random.Random(9)
+    texts = [rng.choices("ab", [5, 1], k=rng.randint(0, 60)) + ["x"] for _ in range(40)]  # made-up repetitive texts
+    hashed = {w: h for w, h in zip("abx", words_of("a b x").tolist())}
+    items = decontaminate.prepare([(k, " ".join(rng.choices("ab", [5, 1], k=30))) for k in range(8)])
+    words = np.array([hashed[w] for t in texts for w in t], np.uint64)
+    begins = np.cumsum([0] + [len(t) for t in texts])
+    for mask in decontaminate.MASKS:
+        s, every = decontaminate.seeds(words, mask), set()
+        for q, first in enumerate(items.begins[:-1]):
+            for p, h in enumerate(decontaminate.seeds(items.words[first:items.begins[q + 1]], mask)):
+                every |= {(int(np.searchsorted(begins, at, "right")), q, int(at - first - p)) for at in np.flatnonzero(s == h)}
+        at, place = decontaminate.shared_seeds(words, begins, mask, items)
+        item = np.searchsorted(items.begins, place, "right") - 1
+        assert set(zip(np.searchsorted(begins, at, "right").tolist(), item.tolist(), (at - place).tolist())) == every
+
+
+def words_of(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return decontaminate.word_hashes(data, *decontaminate.word_spans(data))
