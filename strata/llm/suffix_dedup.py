@@ -37,6 +37,7 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 LENGTH = 100
+BUCKET_BYTES = 32 << 20  # of text whose strings one task compares
 GRAMS = 24, 88     # bytes of the grams that strings are assigned to, first and again
 PART = 1 << 20     # bytes hashed together; below 2^24, which positions must fit in
 RUN = 100_000      # strings sorted together
@@ -366,7 +367,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     under one doc_id count as documents one after the other.
     """
     docs, ids_repeat = number_documents(docs.select(F.col("doc_id").cast("long"), "text"))
-    buckets, repeats, stored = bucket_count(docs), [], []
+    buckets, repeats, stored = bucket_count(docs, BUCKET_BYTES), [], []
     compared = docs.where(f"_doc is not null and octet_length(text) >= {LENGTH}")
     parts = (compared.dropDuplicates(["_doc"]) if ids_repeat else compared).select(
         F.col("_doc").alias("doc_id"), F.col("text").cast("binary"), F.array(F.lit(0)).alias("places"),

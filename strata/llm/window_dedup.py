@@ -24,14 +24,14 @@ from strata.sources import read_table
 
 ship_by_value(__name__)
 
-BUCKET_BYTES = 32 << 20  # of text whose hashes one task compares
+BUCKET_BYTES = 16 << 20  # of text whose windows one task compares
 SENT = "bucket long, n long, hashes binary, docs binary, starts binary, repeats long, repeat_docs binary, repeat_starts binary"
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """Buckets for the windows of all texts, at least enough to occupy a small cluster."""
+def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
+    """Buckets of about ``bucket_bytes`` for all texts, at least enough to occupy a small cluster."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(24, -(-size // BUCKET_BYTES))
+    return max(24, -(-size // bucket_bytes))
 
 
 def smallest_first(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ def smallest_first(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, starts``: the numbers of the words where a window of ``size`` words starts that
     also starts in a document with a smaller doc_id. Some rows per document."""
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
