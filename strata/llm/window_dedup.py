@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.documents import number_documents
-from strata.llm.words import pack, run_hashes, text_bytes, text_slices, unpack, word_hashes, word_spans
+from strata.llm.exchange import Layout, compare_in_buckets
+from strata.llm.words import run_hashes, text_bytes, text_slices, word_hashes, word_spans
 from strata.session import ship_by_value
 from strata.sources import read_table
 
 ship_by_value(__name__)
 
 BUCKET_BYTES = 16 << 20  # of text whose windows one task compares
-SENT = "bucket long, n long, hashes binary, docs binary, starts binary, repeats long, repeat_docs binary, repeat_starts binary"
+CHECK = 0xD6E8FEB86659FD93  # base of the second hash: 64 bits alone confuse windows in corpora of many TB
+SENT = Layout({"hashes": np.uint64, "checks": np.uint32, "docs": np.int64, "starts": np.int32},
+              {"repeat_docs": np.int64, "repeat_starts": np.int32})
 
 
 def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
@@ -34,19 +37,24 @@ def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
     return max(24, -(-size // bucket_bytes))
 
 
-def smallest_first(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions in hash order, where each distinct hash begins, and its smallest document."""
+def later_windows(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the order of ``hashes``, and which of them repeat a window of a smaller document."""
     order = np.argsort(hashes)
-    begins = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)) if len(order) else order
-    return order, begins, np.minimum.reduceat(docs[order], begins) if len(order) else docs
+    new = np.diff(hashes[order]) != 0
+    if (~new & (np.diff(checks[order]) != 0)).any():  # different windows share a hash
+        order = np.lexsort((checks, hashes))
+        new = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
+    begins = np.flatnonzero(np.append(True, new)[:len(order)])
+    if not len(order):
+        return order, np.zeros(0, bool)
+    smallest = np.minimum.reduceat(docs[order], begins)
+    return order, docs[order] > np.repeat(smallest, np.diff(np.append(begins, len(order))))
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, starts``: the numbers of the words where a window of ``size`` words starts that
     also starts in a document with a smaller doc_id. Some rows per document."""
-    buckets = bucket_count(docs, BUCKET_BYTES)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for data, begins, rows, firsts, _ in text_slices(text_bytes(batch["text"]), size - 1):
@@ -54,50 +62,26 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                 part = np.searchsorted(begins, starts, "right") - 1
                 word = np.arange(len(starts)) - np.searchsorted(starts, begins)[part] + firsts[part]
                 at = np.flatnonzero(part[:max(0, len(part) - size + 1)] == part[size - 1:])
-                hashes = run_hashes(word_hashes(data, starts, ends), size)[at]
+                words = word_hashes(data, starts, ends)
+                hashes = run_hashes(words, size)[at]
+                checks = (run_hashes(words, size, CHECK)[at] >> np.uint64(32)).astype(np.uint32)
                 owner, word = ids[rows[part[at]]], word[at].astype(np.int32)
-                order, first, smallest = smallest_first(hashes, owner)
-                later = owner[order] > np.repeat(smallest, np.diff(np.append(first, len(order))))
-                yield _rows(hashes, owner, word, order[~later], order[later], buckets)
-
-    def compare(group: pa.Table) -> pa.Table:
-        sizes, repeats = group["n"].to_numpy(), group["repeats"].to_numpy()
-        cells = lambda name, n, kind: np.concatenate(
-            [unpack(x.as_buffer(), k, kind) for x, k in zip(group[name], n)])
-        hashes = np.concatenate([np.add.accumulate(unpack(x.as_buffer(), k, np.uint64))
-                                 for x, k in zip(group["hashes"], sizes)])
-        owner, starts = cells("docs", sizes, np.int64), cells("starts", sizes, np.int32)
-        order, first, smallest = smallest_first(hashes, owner)
-        later = order[owner[order] > np.repeat(smallest, np.diff(np.append(first, len(order))))]
-        owner = np.concatenate([owner[later], cells("repeat_docs", repeats, np.int64)])
-        starts = np.concatenate([starts[later], cells("repeat_starts", repeats, np.int32)])
+                order, later = later_windows(hashes, checks, owner)
+                own, rest = order[~later], order[later]
+                yield [hashes[own], checks[own], owner[own], word[own]], [owner[rest], word[rest]]
+
+    def compare(keyed: list[np.ndarray], known: list[np.ndarray]) -> pa.Table:
+        hashes, checks, owner, starts = keyed
+        order, later = later_windows(hashes, checks, owner)
+        order = order[later]
+        owner, starts = np.concatenate([owner[order], known[0]]), np.concatenate([starts[order], known[1]])
         order = np.argsort(owner, kind="stable")
         found, cuts = np.unique(owner[order], return_index=True)
         offsets = pa.array(np.append(cuts, len(order)).astype(np.int32))
         return pa.table({"doc_id": found, "starts": pa.ListArray.from_arrays(offsets, pa.array(starts[order]))})
 
-    sent = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), "text").mapInArrow(send, SENT)
-    return sent.groupBy("bucket").applyInArrow(compare, "doc_id long, starts array<int>")
-
-
-def _rows(hashes: np.ndarray, owner: np.ndarray, word: np.ndarray, first: np.ndarray, later: np.ndarray,
-          buckets: int) -> pa.RecordBatch:
-    """One row per bucket of hashes: the windows ``first`` of a slice, whose fate the bucket
-    decides, and those known to be ``later`` repeats, both in hash order."""
-    width = np.uint64((1 << 64) // buckets + 1)
-    edges = np.arange(1, buckets, dtype=np.uint64) * width
-    columns: list[list] = [[] for _ in range(8)]
-    for bucket, (own, rest) in enumerate(zip(np.split(first, np.searchsorted(hashes[first], edges)),
-                                             np.split(later, np.searchsorted(hashes[later], edges)))):
-        if len(own) or len(rest):
-            for column, value in zip(columns, (
-                    bucket, len(own), pack(np.diff(hashes[own], prepend=np.uint64(0))), pack(owner[own]),
-                    pack(word[own]), len(rest), pack(owner[rest]), pack(word[rest]))):
-                column.append(value)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, pa.binary() if k in (2, 3, 4, 6, 7) else pa.int64()) for k, c in enumerate(columns)],
-        [f.split()[0] for f in SENT.split(", ")])
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    return compare_in_buckets(texts, find, SENT, bucket_count(docs, BUCKET_BYTES), compare, "doc_id long, starts array<int>")
 
 
 def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:

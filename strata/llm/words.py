@@ -59,12 +59,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+def run_hashes(hashes: np.ndarray, size: int, base: int = BASE) -> np.ndarray:
     """A Rabin-Karp hash of every run of ``size`` consecutive hashes."""
     n = max(0, len(hashes) - size + 1)
     out = np.zeros(n, np.uint64)
     for k in range(size):
-        out = out * np.uint64(BASE) + hashes[k:n + k]
+        out = out * np.uint64(base) + hashes[k:n + k]
     return mix(out)
 
 

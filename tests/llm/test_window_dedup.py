@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.llm import window_dedup, words
+from strata.llm import exchange, window_dedup, words
 
 DOCS = "doc_id long, text string, n_words string, source string"
 
@@ -95,3 +95,20 @@ def test_different_texts_under_one_id(spark):
     rows = window_dedup.remove_repeats(spark.createDataFrame(
         [(1, text, "", ""), (2, text, "", ""), (2, other, "", "")], DOCS)).collect()
     assert sorted((r.doc_id, r.n_words, r.n_removed) for r in rows) == [(1, 20, 0), (2, 20, 20), (2, 30, 0)]
+
+
+def test_many_buckets_are_reached_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN", 3)
+    assert exchange.passes(24) == [3, 3, 3]
+    docs = sample()
+    frame = spark.createDataFrame([(d, t, "kept", "s") for d, t in docs], DOCS).repartition(5)
+    got = {r.doc_id: (r.n_words, r.n_removed, " ".join((r.text or "").split()))
+           for r in window_dedup.remove_repeats(frame).collect()}
+    assert got == plain(docs, 13)
+
+
+def test_windows_that_share_a_hash_are_told_apart():
+    array = window_dedup.np.array
+    order, later = window_dedup.later_windows(
+        array([7, 7, 7, 9], "uint64"), array([1, 2, 1, 1], "uint32"), array([5, 6, 8, 9]))
+    assert order[later].tolist() == [2]
