@@ -26,8 +26,8 @@ from strata.sources import read_table
 ship_by_value(__name__)
 
 BUCKET_BYTES = 16 << 20  # of text whose windows one task compares
-CHECK = 0xD6E8FEB86659FD93  # base of the second hash: 64 bits alone confuse windows in corpora of many TB
-SENT = Layout({"hashes": np.uint64, "checks": np.uint32, "docs": np.int64, "starts": np.int32},
+CHECK = 0xD6E8FEB86659FD93  # base of a second hash; its first byte makes chance matches 256 times rarer
+SENT = Layout({"hashes": np.uint64, "checks": np.uint8, "docs": np.int64, "starts": np.int32},
               {"repeat_docs": np.int64, "repeat_starts": np.int32})
 
 
@@ -64,7 +64,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                 at = np.flatnonzero(part[:max(0, len(part) - size + 1)] == part[size - 1:])
                 words = word_hashes(data, starts, ends)
                 hashes = run_hashes(words, size)[at]
-                checks = (run_hashes(words, size, CHECK)[at] >> np.uint64(32)).astype(np.uint32)
+                checks = (run_hashes(words, size, CHECK)[at] >> np.uint64(56)).astype(np.uint8)
                 owner, word = ids[rows[part[at]]], word[at].astype(np.int32)
                 order, later = later_windows(hashes, checks, owner)
                 own, rest = order[~later], order[later]

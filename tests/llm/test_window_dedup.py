@@ -110,5 +110,5 @@ def test_many_buckets_are_reached_in_several_passes(spark, monkeypatch):
 def test_windows_that_share_a_hash_are_told_apart():
     array = window_dedup.np.array
     order, later = window_dedup.later_windows(
-        array([7, 7, 7, 9], "uint64"), array([1, 2, 1, 1], "uint32"), array([5, 6, 8, 9]))
+        array([7, 7, 7, 9], "uint64"), array([1, 2, 1, 1], "uint8"), array([5, 6, 8, 9]))
     assert order[later].tolist() == [2]
