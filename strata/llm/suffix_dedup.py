@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.documents import number_documents
+from strata.llm.exchange import Layout, compare_in_buckets
 from strata.llm.words import BASE, BYTES, INVERSE, mix, pack, powers, text_bytes, unpack
 from strata.llm.window_dedup import bucket_count
 from strata.operators.lineage import StoredTable
@@ -127,23 +128,16 @@ def earliest(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.n
     return order, np.append(True, np.diff(keys[order]) != 0)[:len(order)]
 
 
-SENT = ("bucket long, n long, grams binary, texts binary, spread binary, docs binary, starts binary, sizes binary, "
-        "k long, known_docs binary, known_starts binary, known_sizes binary, known binary")
+SENT = Layout({"grams": np.uint64, "texts": np.uint64, "spread": np.uint64, "docs": np.int64, "starts": np.int64, "sizes": np.int64},
+              {"known_docs": np.int64, "known_starts": np.int64, "known_sizes": np.int64, "known": np.int8})
 FOUND = "doc_id long, known int, starts array<int>, sizes array<int>"
 
 
-def _split(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """Positions of ``keys``, in their order, by bucket."""
-    order = np.argsort(keys, kind="stable")
-    width = np.uint64((1 << 64) // buckets + 1)
-    return np.split(order, np.searchsorted(keys[order], np.arange(1, buckets, dtype=np.uint64) * width))
-
-
 def compare_stretches(parts: DataFrame, gram: int, buckets: int) -> DataFrame:
     """``doc_id, known, starts, sizes``: the stretches known to repeat as a whole, and those with
     strings that stay open. Grams meet in buckets by their hash. Each slice of text sends a gram
     once, with one of its stretches; where it has different ones, they are open without asking."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         for piece in slices(text_parts(batches)):
             all_found = find_stretches(*piece, gram)
             order, first = earliest(all_found.text, all_found.doc, all_found.start)
@@ -155,39 +149,23 @@ def compare_stretches(parts: DataFrame, gram: int, buckets: int) -> DataFrame:
             several = own.take(order[np.repeat(count > 1, count)])
             known = Stretches(*map(np.concatenate, zip(repeats, several)))
             state = np.repeat(np.array([REPEATED, OPEN], np.int8), [len(repeats.doc), len(several.doc)])
-            columns: list[list] = [[] for _ in SENT.split(", ")]
-            for bucket, (a, b) in enumerate(zip(_split(grams.gram, buckets), _split(known.gram, buckets))):
-                if len(a) or len(b):
-                    cells = [bucket, len(a), np.diff(grams.gram[a], prepend=np.uint64(0)), grams.text[a], spread[a],
-                             *grams.take(a)[:3], len(b), *known.take(b)[:3], state[b]]
-                    for column, cell in zip(columns, cells):
-                        column.append(pack(np.ascontiguousarray(cell)) if isinstance(cell, np.ndarray) else cell)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64() if " long" in f else pa.binary()) for c, f in zip(columns, SENT.split(", "))],
-                [f.split()[0] for f in SENT.split(", ")])
-
-    def compare(group: pa.Table) -> pa.Table:
-        def cells(name: str, count: str, kind: type = np.int64, summed: bool = False) -> np.ndarray:
-            parts = [unpack(x.as_buffer(), n, kind) for x, n in zip(group[name], group[count].to_numpy())]
-            return np.concatenate([np.add.accumulate(p) for p in parts] if summed else parts)
+            yield [grams.gram, grams.text, spread, *grams[:3]], [*known[:3], state]
 
-        grams = cells("grams", "n", np.uint64, True)
-        texts, spread = (cells(c, "n", np.uint64) for c in ("texts", "spread"))
-        doc, start, size = (cells(c, "n") for c in ("docs", "starts", "sizes"))
+    def compare(keyed: list[np.ndarray], known: list[np.ndarray]) -> pa.Table:
+        grams, texts, spread, doc, start, size = keyed
         order = np.lexsort((start, doc, texts, grams))
         new = np.append(True, np.diff(grams[order]) != 0)[:len(order)]
         again = ~new & (np.diff(texts[order], prepend=np.uint64(0)) == 0)
-        out = []
+        out = [known]
         if len(order):
             cuts = np.flatnonzero(new)
             differs = texts[order][cuts] != np.maximum.reduceat((texts + spread)[order], cuts)
             still = differs[np.cumsum(new) - 1] & ~again & (spread[order] == 0)  # the others are known to be open
-            for chosen, known in ((order[again], REPEATED), (order[still], OPEN)):
-                out.append((doc[chosen], start[chosen], size[chosen], np.full(len(chosen), known)))
-        out.append((*(cells(c, "k") for c in ("known_docs", "known_starts", "known_sizes")), cells("known", "k", np.int8)))
+            for chosen, state in ((order[again], REPEATED), (order[still], OPEN)):
+                out.append((doc[chosen], start[chosen], size[chosen], np.full(len(chosen), state)))
         return by_document(*map(np.concatenate, zip(*out)))
 
-    return parts.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(compare, FOUND)
+    return compare_in_buckets(parts, find, SENT, buckets, compare, FOUND)
 
 
 def by_document(doc: np.ndarray, start: np.ndarray, size: np.ndarray, known: np.ndarray) -> pa.Table:

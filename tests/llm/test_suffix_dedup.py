@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from strata.llm import suffix_dedup
+from strata.llm import exchange, suffix_dedup
 
 
 def plain(docs: list[tuple[int, str | None]], size: int = 100) -> dict[int, tuple[int, int, int, bytes]]:
@@ -53,6 +53,11 @@ def test_texts_are_compared_across_slices(spark, monkeypatch):
     check(spark, sample())
 
 
+def test_many_buckets_are_reached_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN", 5)
+    check(spark, sample())
+
+
 def test_loser_tree_merges_front_coded_runs():
     rng = np.random.default_rng(3)
     runs = []
