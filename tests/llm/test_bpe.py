@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import tiktoken
@@ -53,3 +54,13 @@ def test_long_texts_are_encoded_in_parts(monkeypatch):
     for _, parts in bpe.slices([text]):
         ids += bpe.encode_slice(parts, merges, bpe.np.frombuffer(classes, bpe.np.uint8))[0].tolist()
     assert ids == encoder().encode_ordinary(text)
+
+
+def test_digests_of_a_stored_table(spark, tmp_path):
+    texts = odd_texts()
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: tuple(r)[1:] for r in bpe.token_digests(spark, str(tmp_path)).collect()}
+    digest, library = lambda text: hashlib.sha256(text.encode()).hexdigest(), encoder()
+    for i, text in enumerate(texts):
+        ids = library.encode_ordinary(text or "")
+        assert got[i] == (len(ids), digest(" ".join(map(str, ids))), digest(text or ""))

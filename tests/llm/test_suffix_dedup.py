@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -84,3 +85,11 @@ def test_repeated_rows_and_ids(spark):
         [(1, one), (1, one), (2, other), (2, one), (None, one)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [
         (0, 0), (1, 0), (1, 0), (2, 0), (2, len(one))]
+
+
+def test_digests_of_a_stored_table(spark, tmp_path):
+    docs = sample()
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+           for r in suffix_dedup.suffix_digests(spark, str(tmp_path)).collect()}
+    assert got == {d: (*counts, hashlib.sha256(kept).hexdigest()) for d, (*counts, kept) in plain(docs).items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -112,3 +113,11 @@ def test_windows_that_share_a_hash_are_told_apart():
     order, later = window_dedup.later_windows(
         array([7, 7, 7, 9], "uint64"), array([1, 2, 1, 1], "uint8"), array([5, 6, 8, 9]))
     assert order[later].tolist() == [2]
+
+
+def test_digests_of_a_stored_table(spark, tmp_path):
+    docs = sample()
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256)
+           for r in window_dedup.window_digests(spark, str(tmp_path)).collect()}
+    assert got == {d: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for d, (n, gone, kept) in plain(docs, 13).items()}
