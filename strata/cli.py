@@ -3,6 +3,7 @@
     python -m strata.cli list
     python -m strata.cli run NAME --tables DIR --out DIR [--format parquet|csv]
     python -m strata.cli top-actors-in-genre --catalog DIR [--genre Sci-Fi] [--k 10] --out DIR
+    python -m strata.cli similar-pages --tables DIR --index DIR [--page ID] [--k 10] --out DIR
     python -m strata.cli build-catalog --movies JSONL --out DIR
     python -m strata.cli word-count --text PATH --out DIR
     python -m strata.cli ngram-lengths --tsv PATH --out DIR
@@ -21,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from strata.plans import (
-    adhoc, businesses, comments, labels, learn, movies, ngrams, plays, reviews, text, web,
+    adhoc, audit, businesses, comments, consensus, guide, labels, learn, movies, ngrams, plays, reviews, text, web,
 )
 
 # Batch jobs over a folder of Parquet tables: name -> function of (spark, tables_dir).
@@ -103,6 +104,23 @@ JOBS = {
     "link_in_degree": web.run_link_in_degree,
     "link_rank": web.run_link_rank,
     "parameterized_sql": adhoc.run_parameterized_sql,
+    "business_history": businesses.run_business_history,
+    "business_keywords": reviews.run_business_keywords,
+    "reviewer_cohorts": reviews.run_reviewer_cohorts,
+    "city_guide": guide.run_city_guide,
+    "review_bursts": guide.run_review_bursts,
+    "business_recommendations": guide.run_business_recommendations,
+    "crowd_consensus": consensus.run_crowd_consensus,
+    "annotated_comments": consensus.run_annotated_comments,
+    "annotation_batches": consensus.run_annotation_batches,
+    "worker_speed_outliers": consensus.run_worker_speed_outliers,
+    "comment_attack_scores": learn.run_comment_attack_scores,
+    "team_power_ratings": plays.run_team_power_ratings,
+    "ngram_shares": ngrams.run_ngram_shares,
+    "collocations": text.run_collocations,
+    "page_word_index": web.run_page_word_index,
+    "crawl_frontier": web.run_crawl_frontier,
+    "data_audit": audit.run_data_audit,
 }
 
 
@@ -137,6 +155,12 @@ def main(argv: list[str] | None = None) -> int:
     top.add_argument("--genre", default="Sci-Fi")
     top.add_argument("--k", type=int, default=10)
     top.add_argument("--out", required=True)
+    similar = sub.add_parser("similar-pages")
+    similar.add_argument("--tables", required=True)
+    similar.add_argument("--index", required=True)
+    similar.add_argument("--page", type=int)
+    similar.add_argument("--k", type=int, default=10)
+    similar.add_argument("--out", required=True)
     cat = sub.add_parser("build-catalog")
     cat.add_argument("--movies", required=True)
     cat.add_argument("--out", required=True)
@@ -161,6 +185,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "top-actors-in-genre":
         result = movies.top_actors_in_genre(movies.read_catalog(spark, args.catalog), args.genre, args.k)
         _store(result, args.out, "csv")
+    elif args.command == "similar-pages":
+        _store(web.run_similar_pages(spark, args.tables, args.page, args.k, args.index), args.out, "csv")
     elif args.command == "build-catalog":
         movies.build_movie_catalog(spark, args.movies, args.out)
     elif args.command == "word-count":

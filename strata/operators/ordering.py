@@ -27,8 +27,9 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  at_most: int | None = None) -> DataFrame:
-    """Add a 1-based global position in ``order`` without moving all rows to one task.
+                  at_most: int | None = None, kind: str = "int") -> DataFrame:
+    """Add a 1-based global position in ``order`` without moving all rows to one task. ``kind`` is
+    the type of the position; results that may exceed two billion rows need ``bigint``.
 
     When the caller guarantees that ``df`` holds at most ``at_most`` rows (a top-k), a
     row number over an unpartitioned window is used: one task numbers those few rows.
@@ -39,7 +40,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     its partition.
     """
     if at_most is not None:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(kind))
     sorted_df = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),
@@ -57,7 +58,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
             F.coalesce(F.col("_off"), F.lit(0))
             + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
             + 1
-        ).cast("int").alias(name),
+        ).cast(kind).alias(name),
     )
     return numbered
 

@@ -1,5 +1,5 @@
-"""Crowd answers weighed by how reliable each worker is, the dataset labelled with them, and
-workers who answer suspiciously fast."""
+"""Crowd answers weighed by how reliable each worker is, the dataset labelled with them, workers
+who answer suspiciously fast, and the comments to hand to the crowd next."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from strata.functions.text import is_blank
 from strata.operators.joins import attach_totals
 from strata.operators.lineage import StoredTable, partitions_for, shuffle_partitions
-from strata.plans.comments import clean_text, current_comments, flatten_comment_pages
+from strata.operators.ordering import with_position
+from strata.plans.comments import CLEAN_COMMENTS_SQL, clean_comments, clean_text, current_comments, flatten_comment_pages
 from strata.plans.labels import ATTACK_CODES, assignments, majority_labels
 from strata.session import input_key, job_dir
-from strata.sources.sinks import sink_table
+from strata.sources.sinks import sink_csv, sink_table
 from strata.sources.tables import read_table
 
 COMMENT = ["post_id", "comment_id"]
@@ -147,3 +148,42 @@ g AS (SELECT worker_id, avg(list_contains(codes, code)::INTEGER) AS agree
 SELECT w.worker_id, assignments, median_seconds, typical_seconds, agree
 FROM w CROSS JOIN t LEFT JOIN g ON w.worker_id = g.worker_id WHERE median_seconds < 0.5 * typical_seconds
 """
+
+
+def annotation_batches(comments: DataFrame, judgments: DataFrame, raters: int = 3, size: int = 100,
+                       seed: int = 12345) -> DataFrame:
+    """Clean comments with fewer than ``raters`` usable assignments, in batches of ``size``:
+    ``batch, pagename, post_id, comment_id, comment, missing``.
+
+    The order is that of the annotation sample, by a seeded digest of the id, so the same input
+    gives the same batches.
+    """
+    usable = assignments(judgments.select("assignment_id", "comment_id", "answer")).where(F.size("codes") > 0)
+    answered = usable.groupBy("comment_id").agg(F.count("*").alias("answers"))
+    missing = (raters - F.coalesce("answers", F.lit(0))).cast("int")
+    open_comments = comments.join(answered, "comment_id", "left").withColumn("missing", missing).where("missing > 0")
+    order = [F.md5(F.concat(F.lit(f"{seed}:"), "comment_id")), F.col("comment_id")]
+    placed = with_position(open_comments, order, "place", kind="bigint")
+    return placed.select(F.expr(f"(place - 1) div {size} + 1").alias("batch"), "pagename", "post_id", "comment_id",
+                         "comment", "missing")
+
+
+def run_annotation_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the batches as CSV with header and quoted text. No batch is split over two files."""
+    comments = clean_comments(read_table(spark, tables_dir, "posts"), read_table(spark, tables_dir, "comment_pages"))
+    batches = StoredTable(annotation_batches(comments, read_table(spark, tables_dir, "judgments"))).rows
+    sink_csv(batches.repartitionByRange("batch").sortWithinPartitions("batch"),
+             out_dir or job_dir(spark, "annotation_batches", input_key(tables_dir)))
+    return batches
+
+
+ANNOTATION_BATCHES_SQL = """
+WITH a AS (
+  SELECT comment_id, count(DISTINCT assignment_id) AS answers FROM (
+    SELECT assignment_id, comment_id, unnest(string_split(answer, '|')) AS code FROM judgments)
+  WHERE regexp_full_match(code, '[0-9]+') AND TRY_CAST(code AS INTEGER) BETWEEN 1 AND 6 GROUP BY 1
+), m AS (SELECT c.*, 3 - coalesce(answers, 0) AS missing FROM (""" + CLEAN_COMMENTS_SQL + """) c LEFT JOIN a USING (comment_id))
+SELECT (row_number() OVER (ORDER BY md5('12345:' || comment_id), comment_id) - 1) // 100 + 1 AS batch,
+       pagename, post_id, comment_id, comment, missing::INTEGER AS missing
+FROM m WHERE missing > 0
+"""

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import WORD_TOKEN
 from strata.operators.lineage import StoredTable
-from strata.plans.comments import current_comments, flatten_comment_pages
+from strata.plans.comments import clean_comments, current_comments, flatten_comment_pages
 from strata.plans.labels import assignments
 from strata.plans.reviews import unique_reviews
 from strata.session import input_key, job_dir
+from strata.sources.sinks import sink_csv
 from strata.sources.tables import read_table
 
 
@@ -139,3 +140,39 @@ def run_attack_comment_classifier(spark: SparkSession, tables_dir: str) -> DataF
         read_table(spark, tables_dir, "judgments"), read_table(spark, tables_dir, "comment_pages"),
         job_dir(spark, "attack_comment_classifier", input_key(tables_dir), "model"),
     )
+
+
+def comment_attack_scores(posts: DataFrame, pages: DataFrame, judgments: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Attack probability of every clean comment, whatever the date of its post: ``pagename,
+    post_id, comment_id, label, probability, attack``.
+
+    The model reads cleaned texts only. It learns from labelled comments whose id doesn't end in 0
+    or 1; the other labelled ones stay aside to judge it by. ``label`` is null without crowd votes.
+    """
+    comments = clean_comments(posts, pages, since=None, until=None).withColumnRenamed("comment", "text")
+    labelled = StoredTable(comments.join(attack_labels(judgments), "comment_id", "left")).rows
+    train = labelled.where(F.col("label").isNotNull() & ~F.col("comment_id").rlike("[01]$")).select("text", "label")
+    model = text_pipeline(num_features=1 << 16, reg=0.05, weight_col="weight").fit(_balanced(train))
+    if model_path:
+        model.write().overwrite().save(model_path)
+    scored = model.transform(labelled).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select("pagename", "post_id", "comment_id", F.col("label").cast("int").alias("label"), "probability",
+                         (F.col("probability") >= 0.5).alias("attack"))
+
+
+def attack_report(scores: DataFrame, posts: DataFrame) -> DataFrame:
+    """``pagename, month, comments, attacks, share`` by the calendar month of the post."""
+    months = posts.select("post_id", F.trunc("created_time", "month").alias("month"))
+    return scores.join(months, "post_id").groupBy("pagename", "month").agg(
+        F.count("*").alias("comments"), F.count_if("attack").alias("attacks"),
+        F.avg(F.col("attack").cast("double")).alias("share"))
+
+
+def run_comment_attack_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and store the model, score all comments and write the monthly report per page."""
+    out = out_dir or job_dir(spark, "comment_attack_scores", input_key(tables_dir))
+    posts = read_table(spark, tables_dir, "posts")
+    scores = StoredTable(comment_attack_scores(
+        posts, read_table(spark, tables_dir, "comment_pages"), read_table(spark, tables_dir, "judgments"), f"{out}/model")).rows
+    sink_csv(attack_report(scores, posts).orderBy("pagename", "month"), f"{out}/report")
+    return scores

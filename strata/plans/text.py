@@ -1,5 +1,5 @@
-"""Plain text corpus: word and bigram frequencies, the most used word, approximate
-distinct words and heavy hitters."""
+"""Plain text corpus: word and bigram frequencies, the most used word, word pairs that belong
+together, approximate distinct words and heavy hitters."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import adjacent_pairs, tokenize
 from strata.functions.values import json_quote
+from strata.operators.joins import attach_totals
 from strata.operators.lineage import StoredTable
 from strata.operators.ordering import top_k
 from strata.operators.sketches import approx_distinct, heavy_hitters
@@ -75,6 +76,39 @@ SELECT bigram, count(*)::BIGINT AS n FROM p GROUP BY bigram
 """
 
 
+def collocations(lines: DataFrame, value: str = "value", least: int = 2, min_score: float = 10.83) -> DataFrame:
+    """Word pairs that stand together more often than chance explains: ``bigram, n, expected,
+    score``, strongest first.
+
+    ``score`` is the log-likelihood ratio of the pair's four-way table (both words, one of them,
+    neither); 10.83 leaves a chance of one in a thousand. Pairs seen fewer than ``least`` times
+    are dropped only after the totals of their words are taken.
+    """
+    pairs = StoredTable(bigram_count(lines, value).select(
+        "*", F.substring_index("bigram", " ", 1).alias("_a"), F.substring_index("bigram", " ", -1).alias("_b"))).rows
+    firsts = pairs.groupBy("_a").agg(F.sum("n").alias("_first"))
+    seconds = pairs.groupBy("_b").agg(F.sum("n").alias("_second"))
+    counted = pairs.where(F.col("n") >= least).join(firsts, "_a").join(seconds, "_b")
+    counted = attach_totals(counted, pairs.agg(F.sum("n").alias("_all")))
+    n, a, b, total = (F.col(c).cast("double") for c in ("n", "_first", "_second", "_all"))
+    term = lambda seen, chance: F.when(seen > 0, seen * F.ln(seen / chance)).otherwise(0.0)
+    one_word = term(a - n, a * (total - b) / total) + term(b - n, b * (total - a) / total)
+    score = 2 * (term(n, a * b / total) + one_word + term(total - a - b + n, (total - a) * (total - b) / total))
+    scored = counted.select("bigram", "n", (a * b / total).alias("expected"), score.alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= min_score)).orderBy(F.desc("score"), "bigram")
+
+
+COLLOCATIONS_SQL = "WITH c AS (" + BIGRAM_COUNT_SQL + """),
+t AS (SELECT bigram, n::DOUBLE AS n, sum(n) OVER (PARTITION BY split_part(bigram, ' ', 1))::DOUBLE AS a,
+             sum(n) OVER (PARTITION BY split_part(bigram, ' ', 2))::DOUBLE AS b, sum(n) OVER ()::DOUBLE AS z FROM c),
+o AS (SELECT bigram, n, a * b / z AS expected,
+             unnest([n, a - n, b - n, z - a - b + n]) AS seen,
+             unnest([a * b / z, a * (z - b) / z, b * (z - a) / z, (z - a) * (z - b) / z]) AS chance FROM t)
+SELECT bigram, n::BIGINT AS n, expected, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / chance) ELSE 0 END) AS score
+FROM o WHERE n >= 2 AND n > expected GROUP BY bigram, n, expected HAVING score >= 10.83
+"""
+
+
 def approx_distinct_words(lines: DataFrame, value: str = "value", lg_k: int = 16) -> DataFrame:
     """One row: ``distinct_words`` (HLL estimate, 0.4% standard error) and the exact
     ``tokens``. Each task builds a sketch; only sketches are merged."""
@@ -104,5 +138,6 @@ def _run(fn):
 
 run_word_count = _run(word_count)
 run_bigram_count = _run(bigram_count)
+run_collocations = _run(collocations)
 run_approx_distinct_words = _run(approx_distinct_words)
 run_heavy_hitter_words = _run(heavy_hitter_words)

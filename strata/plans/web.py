@@ -14,7 +14,9 @@ from strata.functions.html import page_texts, parse_pages
 from strata.functions.text import tokenize
 from strata.functions.urls import resolve
 from strata.operators.graph import pagerank
+from strata.operators.joins import attach_totals
 from strata.operators.lineage import StoredTable
+from strata.operators.ordering import top_k, with_position
 from strata.session import input_key, job_dir, ship_by_value
 from strata.sources.sinks import sink_table, sink_text
 from strata.sources.tables import read_table
@@ -149,6 +151,26 @@ def look_up_word(spark: SparkSession, path: str, word: str) -> DataFrame:
     return rows.where((F.col("part") == part) & (F.col("word") == word)).drop("part")
 
 
+def similar_pages(index: DataFrame, pages: DataFrame, page: int, k: int = 10) -> DataFrame:
+    """The ``k`` pages most like ``page`` in their words: ``rank, page_id, url, score``.
+
+    ``index`` is a stored word index. A word weighs its occurrences times the logarithm of how many
+    pages there are for each that holds it; ``score`` is the cosine of two pages' weights, rounded
+    to 6 decimals. Pages with nothing in common are left out, and an unknown page has no rows.
+    """
+    all_pages = index.agg(F.count_distinct("page_id").alias("all"))
+    weights = attach_totals(index, all_pages).select(
+        "word", "page_id", (F.col("n") * F.ln(F.col("all") / F.col("pages"))).alias("weight"))
+    given = weights.where(F.col("page_id") == page).select("word", F.col("weight").alias("wanted"))
+    sums = weights.where(F.col("page_id") != page).join(given, "word", "left").groupBy("page_id").agg(
+        F.sum(F.col("weight") * F.col("wanted")).alias("shared"), F.sum(F.col("weight") ** 2).alias("own"))
+    compared = attach_totals(sums, given.agg(F.sum(F.col("wanted") ** 2).alias("given")))
+    score = F.round(F.try_divide("shared", F.sqrt(F.col("own")) * F.sqrt("given")), 6)
+    best = top_k(compared.select("page_id", score.alias("score")).where("score > 0"), [F.desc("score"), F.asc("page_id")], k)
+    ranked = with_position(best, [F.desc("score"), F.asc("page_id")], "rank", at_most=k)
+    return pages.select("page_id", "url").join(F.broadcast(ranked), "page_id").select("rank", "page_id", "url", "score").orderBy("rank")
+
+
 def _resolve_links(batches):
     import pyarrow as pa
 
@@ -242,6 +264,20 @@ def run_page_word_index(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(out).select(*index.columns)
 
 
+def run_similar_pages(spark: SparkSession, tables_dir: str, page: int | None = None, k: int = 10,
+                      index_dir: str | None = None) -> DataFrame:
+    """Entry point with job arguments ``page`` (by default the smallest id) and ``k``, reading the
+    stored index (built first when ``index_dir`` is not given)."""
+    pages = read_table(spark, tables_dir, "web_pages")
+    if index_dir is None:
+        index_dir = job_dir(spark, "similar_pages", input_key(tables_dir))
+        write_word_index(page_word_index(pages), index_dir)
+    if page is None:
+        page = pages.agg(F.min("page_id")).first()[0]
+    index = spark.read.schema("word string, page_id long, n long, pages long, part int").parquet(index_dir)
+    return similar_pages(index, pages, page, k)
+
+
 def run_crawl_frontier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the addresses to fetch next and write them as lines in that order."""
     pages, parsed = _stored_parse(spark, tables_dir, "crawl_frontier")
