@@ -75,3 +75,12 @@ def test_nothing_to_learn_from(spark):
         (1, None, "allow"), (2, None, "allow"), (2, None, "allow")]
     assert filter_urls(pages.limit(0)).collect() == []
     assert verdicts(spark, ["http://a.com/" + "x/" * 300_000, "y" * 300_000], rules=[])[1].verdict == "allow"
+
+
+def test_no_table_is_broadcast(spark):
+    pages = spark.createDataFrame([(k, f"http://a.{end}/en/{k}") for k in range(20) for end in ("com", "org")], "page_id long, url string")
+    urls = pages.select(F.col("page_id").alias("id"), "url")
+    counts = url_filter.count_strings(urls.select("url", F.lit(True).alias("allow")), 2)
+    for df in (filter_urls(pages), url_filter.mean_ratios(urls, counts, 2)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
