@@ -28,7 +28,7 @@ def attack_votes(judgments: DataFrame) -> DataFrame:
     votes = usable.groupBy(*COMMENT, "worker_id", attack.alias("attack")).agg(F.count("*").alias("n"))
     comments = votes.groupBy(*COMMENT).agg(
         F.sum("n").alias("raters"), F.sum(F.when(F.col("attack"), F.col("n")).otherwise(0)).alias("attacks"))
-    return votes.join(comments, COMMENT)
+    return votes.join(comments.hint("merge"), COMMENT)
 
 
 def rate_workers(votes: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def weigh_comments(votes: DataFrame, workers: DataFrame, comments: int) -> DataF
     """``post_id, comment_id, p``: each comment's attack probability given the workers' rates."""
     prior = F.col("prior")
     evidence = lambda rate: F.sum(F.col("n") * F.ln(F.when(F.col("attack"), F.col(rate)).otherwise(1 - F.col(rate))))
-    weighed = votes.join(workers.select("worker_id", "h", "f"), "worker_id").groupBy(*COMMENT).agg(
+    weighed = votes.join(workers.select("worker_id", "h", "f").hint("merge"), "worker_id").groupBy(*COMMENT).agg(
         (evidence("f") - evidence("h")).alias("against"))
     weighed = attach_totals(weighed, workers.agg((F.sum("mass") / comments).alias("prior")))
     odds = F.exp(F.ln(1 - prior) - F.ln(prior) + F.col("against"))
@@ -60,6 +60,8 @@ def crowd_consensus(judgments: DataFrame, rounds: int = 20) -> tuple[DataFrame,
     attack. Each round rates the workers by the comments' probabilities, with mild prior counts,
     and then the comments by their workers' rates. Only the rates, one row per worker, are stored
     between rounds. Products over assignments are sums of logarithms, so any number of raters works.
+    The joins ask for a sort-merge join: broadcasts of all comments, once a round, would add up on
+    the driver.
 
     Returns ``post_id, comment_id, raters, attack_votes, attack_probability, attack`` for every
     comment with a usable assignment, and ``worker_id, h, f`` of the last round.
@@ -70,10 +72,11 @@ def crowd_consensus(judgments: DataFrame, rounds: int = 20) -> tuple[DataFrame,
         workers = StoredTable(rate_workers(votes.withColumn("p", F.col("attacks") / F.col("raters"))))
         for _ in range(rounds - 1):
             p = weigh_comments(votes, workers.rows, comments)
-            before, workers = workers, StoredTable(rate_workers(votes.join(p, COMMENT)))
+            before, workers = workers, StoredTable(rate_workers(votes.join(p.hint("merge"), COMMENT)))
             before.drop()
     p = weigh_comments(votes, workers.rows, comments)
-    result = votes.select(*COMMENT, "raters", F.col("attacks").alias("attack_votes")).distinct().join(p, COMMENT)
+    result = votes.select(*COMMENT, "raters", F.col("attacks").alias("attack_votes")).distinct().join(
+        p.hint("merge"), COMMENT)
     return result.select(*COMMENT, "raters", "attack_votes", F.col("p").alias("attack_probability"),
                          (F.col("p") > 0.5).alias("attack")), workers.rows.select("worker_id", "h", "f")
 
