@@ -93,7 +93,7 @@ def annotated_comments(consensus: DataFrame, pages: DataFrame) -> tuple[DataFram
     ``reason``: not stored, no text, or nothing but white space once cleaned."""
     texts = current_comments(flatten_comment_pages(pages)[0]).select(
         "comment_id", F.lit(True).alias("stored"), clean_text(F.col("message")).alias("comment"))
-    joined = consensus.join(texts, "comment_id", "left").withColumn(
+    joined = consensus.join(texts.hint("merge"), "comment_id", "left").withColumn(
         "reason", F.when(F.col("stored").isNull(), "comment is not stored").when(
             F.col("comment").isNull(), "comment has no text").when(is_blank(F.col("comment")), "comment is blank"))
     labelled = joined.where("reason is null").select(
