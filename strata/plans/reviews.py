@@ -13,7 +13,7 @@ from strata.operators.joins import attach_totals
 from strata.operators.ordering import top_k_per_group
 from strata.operators.reshape import non_null_set
 from strata.operators.sketches import approx_quantiles, hll_estimate, hll_merge, hll_sketch
-from strata.operators.lineage import StoredTable
+from strata.operators.lineage import StoredTable, partitions_for, shuffle_partitions
 from strata.plans.businesses import current_businesses
 from strata.session import input_key, job_dir
 from strata.sources.files import scan_jsonl_quarantined
@@ -564,21 +564,29 @@ def run_business_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame
     return business_rating_drift(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "businesses"))
 
 
+TEXT_PER_PARTITION = 16 * 1024 * 1024  # bytes
+
+
 def business_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that set each business's reviews apart: ``business_id, rank, word, n, score``.
 
     A word's score is its number of occurrences times the logarithm of how many businesses there
     are (with any word) for each that has it, rounded to 6 decimals; ties go by word. Words are
     counted in every task before they move, so a business with very many reviews is spread out.
+    The number of shuffle partitions grows with the text, so that the memory of a task does not.
     """
-    texts = unique_reviews(reviews.select("review_id", "business_id", "text")).where(F.col("text").isNotNull())
-    words = texts.select("business_id", F.explode(tokenize(F.col("text"))).alias("word"))
-    counts = StoredTable(words.groupBy("business_id", "word").agg(F.count("*").alias("n"))).rows
-    spread = counts.groupBy("word").agg(F.count("*").alias("holding"))
-    scored = attach_totals(counts.join(spread, "word"), counts.agg(F.count_distinct("business_id").alias("all")))
-    scored = scored.withColumn("score", F.round(F.col("n") * F.ln(F.col("all") / F.col("holding")), 6))
-    return top_k_per_group(scored, ["business_id"], [F.desc("score"), F.asc("word")], k).select(
-        "business_id", "rank", "word", "n", "score")
+    spark = reviews.sparkSession
+    size = reviews.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with shuffle_partitions(spark, max(usual, partitions_for(size, TEXT_PER_PARTITION))):
+        texts = unique_reviews(reviews.select("review_id", "business_id", "text")).where(F.col("text").isNotNull())
+        words = texts.select("business_id", F.explode(tokenize(F.col("text"))).alias("word"))
+        counts = StoredTable(words.groupBy("business_id", "word").agg(F.count("*").alias("n"))).rows
+        spread = counts.groupBy("word").agg(F.count("*").alias("holding"))
+        scored = attach_totals(counts.join(spread, "word"), counts.agg(F.count_distinct("business_id").alias("all")))
+        scored = scored.withColumn("score", F.round(F.col("n") * F.ln(F.col("all") / F.col("holding")), 6))
+        return StoredTable(top_k_per_group(scored, ["business_id"], [F.desc("score"), F.asc("word")], k).select(
+            "business_id", "rank", "word", "n", "score")).rows
 
 
 def run_business_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,6 +118,23 @@ def test_keywords_and_cohorts(spark):
     assert {tuple(r) for r in reviews.reviewer_cohorts(table).collect()} == {(2015, 0, 2, 1.0), (2015, 2, 1, 0.5), (2016, 0, 1, 1.0)}
 
 
+def test_keywords_use_more_partitions_for_more_text(spark, monkeypatch):
+    table = spark.createDataFrame([(str(k), "u", f"b{k % 5}", 5, dt.datetime(2015, 6, 1), f"tea word{k}", 0) for k in range(40)],
+                                  SCHEMAS["reviews"])
+    usual, used = spark.conf.get("spark.sql.shuffle.partitions"), []
+    expected = sorted(map(tuple, reviews.business_keywords(table).collect()))
+
+    class Watched(reviews.StoredTable):
+        def __init__(self, df):
+            used.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+            super().__init__(df)
+
+    monkeypatch.setattr(reviews, "StoredTable", Watched)
+    monkeypatch.setattr(reviews, "TEXT_PER_PARTITION", 10)
+    assert sorted(map(tuple, reviews.business_keywords(table).collect())) == expected
+    assert used and min(used) >= 39 and spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_json_objects_and_split_csv(spark, scratch):
     texts = ['{"a":1}', '{"a":1},1] x', '{"a":1},{"b":2}', "{}", "[1]", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
