@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import attach_totals, cooccurring_pairs
-from strata.operators.lineage import StoredTable
-from strata.operators.ordering import top_k_per_group
+from strata.operators.lineage import StoredTable, partitions_for
+from strata.operators.ordering import top_k, top_k_per_group, with_position
 from strata.operators.reshape import non_null_set
 from strata.plans.businesses import current_businesses
 from strata.plans.reviews import CURRENT_BUSINESSES_CTE, unique_reviews
@@ -106,38 +106,49 @@ def business_recommendations(reviews: DataFrame, businesses: DataFrame, k: int =
     business's score (see :func:`rated_open_businesses`) towards five stars. The best of the city
     that the reviewer knows best, and of all cities, fill the list.
     """
-    rated = StoredTable(rated_open_businesses(reviews, businesses).drop("categories")).rows
+    rated = rated_open_businesses(reviews, businesses).drop("categories")
+    rated = StoredTable(with_position(rated, [F.asc("business_id")], "number")).rows
     unique = unique_reviews(reviews.select("review_id", "user_id", "business_id", "stars"))
     visits = StoredTable(unique.groupBy("user_id", "business_id").agg(
         F.avg(F.when(F.col("stars").between(1, 5), F.col("stars"))).alias("stars"))).rows
 
-    liked = StoredTable(visits.where("stars >= 4").select("user_id", "business_id")).rows
+    # candidates travel as lists of (number, score, likeness), and only once: to their reviewer
+    candidate = lambda likeness: F.struct("number", "score", likeness.cast("double").alias("likeness"))
+    liked = visits.where("stars >= 4").select("user_id", "business_id")
     pairs = cooccurring_pairs(liked, "user_id", "business_id", 2, "a", "b", "both")
-    admirers = liked.groupBy("business_id").agg(F.count("*").alias("n"))
-    alike = pairs.join(admirers.toDF("a", "n_a"), "a").join(admirers.toDF("b", "n_b"), "b").withColumn(
-        "likeness", F.col("both") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b")))
-    alike = StoredTable(alike).rows
-    both_ways = alike.select("a", "b", "likeness").union(alike.select("b", "a", "likeness")).toDF("business_id", "other", "likeness")
-    nearest = top_k_per_group(both_ways.join(rated.select(F.col("business_id").alias("other")), "other", "left_semi"),
-                              ["business_id"], [F.desc("likeness"), F.asc("other")], similar)
-    by_taste = liked.join(nearest, "business_id").select("user_id", F.col("other").alias("business_id"), "likeness")
+    traits = liked.groupBy("business_id").agg(F.count("*").alias("n")).join(
+        rated.select("business_id", "number", "score"), "business_id", "left")
+    traits = StoredTable(traits.select("business_id", F.struct("business_id", "n", "number", "score").alias("traits"))).rows
+    alike = pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "two"), "b").select("both", F.inline(F.array(
+        F.struct(F.col("one").alias("one"), F.col("two").alias("two")), F.struct(F.col("two").alias("one"), F.col("one").alias("two")))))
+    alike = alike.where("two.number is not null").select(
+        F.col("one.business_id").alias("business_id"), "two.number", "two.score",
+        (F.col("both") / F.sqrt(F.col("one.n").cast("double") * F.col("two.n"))).alias("likeness"))
+    nearest = top_k_per_group(alike, ["business_id"], [F.desc("likeness"), F.asc("number")], similar)
+    itself = rated.select("business_id", candidate(F.lit(None)).alias("c"))  # without likeness: visited
+    offers = nearest.select("business_id", candidate(F.col("likeness")).alias("c")).union(itself).groupBy(
+        "business_id").agg(F.collect_list("c").alias("found"))
+    by_taste = visits.join(offers, "business_id").select("user_id", F.when(F.col("stars") >= 4, F.col("found")).otherwise(
+        F.filter("found", lambda c: c.likeness.isNull())).alias("found"))
 
     cities = current_businesses(businesses.select("business_id", "updated_at", "city")).select("business_id", "city")
-    known = visits.join(cities, "business_id").where("city is not null").groupBy("user_id", "city").count()
-    home = known.groupBy("user_id").agg(F.max_by("city", F.struct("count", "city")).alias("city"))
+    known = visits.select("user_id", "business_id").join(cities, "business_id", "left").groupBy("user_id", "city").count()
+    home = known.groupBy("user_id").agg(F.max_by("city", F.when(F.col("city").isNotNull(), F.struct("count", "city"))).alias("city"))
     best = [F.desc("score"), F.desc("reviews"), F.asc("business_id")]
-    by_city = home.join(top_k_per_group(rated, ["city"], best, 2 * k).select("city", "business_id"), "city")
-    overall = rated.orderBy(*best).limit(2 * k).select("business_id")
-    by_rating = by_city.select("user_id", "business_id").union(
-        visits.select("user_id").distinct().crossJoin(F.broadcast(overall)))  # 2k businesses at most
-
-    found = by_taste.union(by_rating.withColumn("likeness", F.lit(0.0))).groupBy("user_id", "business_id").agg(
-        F.sum("likeness").alias("likeness"))
-    new = found.join(visits.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
+    listed = F.collect_list(candidate(F.lit(0)))
+    by_city = top_k_per_group(rated, ["city"], best, 2 * k).groupBy("city").agg(listed.alias("near"))
+    overall = top_k(rated, best, 2 * k).agg(listed.alias("anywhere"))
+    by_rating = attach_totals(home.join(by_city, "city", "left"), overall).select(
+        "user_id", F.concat(F.coalesce("near", F.array()), "anywhere").alias("found"))
+
+    tasks = partitions_for(visits.count(), 50_000)  # lists shuffle small but unpack to some 50 rows a visit
+    found = by_taste.union(by_rating).repartition(tasks, "user_id").select("user_id", F.inline("found"))
+    new = found.groupBy("user_id", "number", "score").agg(
+        F.coalesce(F.sum("likeness"), F.lit(0.0)).alias("likeness"), F.count_if(F.col("likeness").isNull()).alias("visits")).where("visits = 0")
     likeness, score = F.col("likeness"), F.col("score")
     expected = F.round(score + (5 - score) * likeness / (1 + likeness), 6)
-    scored = new.join(rated.select("business_id", "name", "score"), "business_id").withColumn("expected_stars", expected)
-    return top_k_per_group(scored, ["user_id"], [F.desc("expected_stars"), F.asc("business_id")], k).select(
+    first = top_k_per_group(new.withColumn("expected_stars", expected), ["user_id"], [F.desc("expected_stars"), F.asc("number")], k)
+    return first.join(rated.select("number", "business_id", "name"), "number").select(
         "user_id", "rank", "business_id", "name", "expected_stars", F.round("likeness", 6).alias("likeness"))
 
 

@@ -96,6 +96,42 @@ def test_cooccurring_pairs_with_a_giant_group(spark):
         assert got == _brute_pairs(rows, minimum)
 
 
+def test_cooccurring_pairs_in_blocks(spark):
+    rnd = random.Random(7)
+    rows = [(g, g // 3, f"i{x:02d}") for g in range(200) for x in rnd.sample(range(30), rnd.randint(0, 8))]
+    df = spark.createDataFrame(rows, "g int, thing int, item string")
+    for counted, of in ((None, 0), ("thing", 1)):
+        held = {}
+        for row in rows:
+            held.setdefault(row[2], {}).setdefault(row[0], row[of])
+        counts = {(a, b): len({held[a][g] for g in held[a].keys() & held[b].keys()}) for a, b in itertools.combinations(sorted(held), 2)}
+        for per_task in (5, 27, 1000):  # all items, some or none are common
+            got = cooccurring_pairs(df, "g", "item", 3, counted=counted, per_task=per_task).collect()
+            assert {(r.item_a, r.item_b): r.support for r in got} == {k: v for k, v in counts.items() if v >= 3}
+            assert len(got) == len({(r.item_a, r.item_b) for r in got})
+
+
+def _shuffled_rows(plan) -> int:
+    """Rows written by all shuffles of an executed plan."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(_shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_cooccurring_pairs_moves_groups_and_not_their_pairs(spark):
+    side = 40  # every item stands in one row and one column: 62,400 pairs, each listed once
+    rows = [(f"{axis}{line}", f"{i}-{j}") for i in range(side) for j in range(side) for axis, line in (("row", i), ("column", j))]
+    df = spark.createDataFrame(rows + [("more", "0-0"), ("more", "0-1")], "g string, item string")
+    pairs = cooccurring_pairs(df, "g", "item", 2)
+    assert [tuple(r) for r in pairs.collect()] == [("0-0", "0-1", 2)]
+    assert 0 < _shuffled_rows(pairs._jdf.queryExecution().executedPlan()) < 3 * len(rows)
+
+
 def test_top_k_per_group(spark):
     rows = [(y, f"w{i}", (i * 37) % 11) for y in range(3) for i in range(20)]
     df = spark.createDataFrame(rows, "y int, w string, n int")
