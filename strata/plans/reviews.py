business_keywords: hold fewer word counts in a task

Symptom: With much text, tasks of business_keywords need so much memory for their word counts that they spill to disk.
Evidence: On 302,997 reviews with 12 partitions, 8.2 million partial counts left the counting stage for 6.1 million final ones; the largest task held 168 MB, for two sorts of the same counts, one of them only for the join with the words.
Fix: Reviews are dealt out by ranges of business and review, so a business is counted in one or a few tasks, and the join hashes the short list of words instead of sorting all counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1023 -> 969 s, shuffle 7.46 -> 6.01 GB, spill 0.11 -> 0.00 GB, read 2.77 -> 2.03 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 927 -> 268 MB; at 6 GB of input CPU 6152 -> 4297 s, shuffle 45.09 -> 38.64 GB, spill 9.53 -> 0.00 GB, read 17.17 -> 16.40 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 1720 -> 839 MB; with hot keys, at 1 GB of input CPU 930 -> 812 s, shuffle 6.50 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.91 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 847 -> 268 MB.

@@ -571,18 +571,22 @@ def business_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that set each business's reviews apart: ``business_id, rank, word, n, score``.
 
     A word's score is its number of occurrences times the logarithm of how many businesses there
-    are (with any word) for each that has it, rounded to 6 decimals; ties go by word. Words are
-    counted in every task before they move, so a business with very many reviews is spread out.
+    are (with any word) for each that has it, rounded to 6 decimals; ties go by word. The reviews
+    of a business are brought together before their words are counted, so that a task holds few
+    counts for much text; a business with very many reviews is spread out over several tasks.
     The number of shuffle partitions grows with the text, so that the memory of a task does not.
     """
     spark = reviews.sparkSession
     size = reviews.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with shuffle_partitions(spark, max(usual, partitions_for(size, TEXT_PER_PARTITION))):
-        texts = unique_reviews(reviews.select("review_id", "business_id", "text")).where(F.col("text").isNotNull())
+    parts = max(usual, partitions_for(size, TEXT_PER_PARTITION))
+    with shuffle_partitions(spark, parts):
+        by_business = reviews.select("review_id", "business_id", "text").repartitionByRange(parts, "business_id", "review_id")
+        texts = unique_reviews(by_business).where(F.col("text").isNotNull())
         words = texts.select("business_id", F.explode(tokenize(F.col("text"))).alias("word"))
         counts = StoredTable(words.groupBy("business_id", "word").agg(F.count("*").alias("n"))).rows
-        spread = counts.groupBy("word").agg(F.count("*").alias("holding"))
+        # one row for each word, so a task can hold its share of them and needn't sort the counts
+        spread = counts.groupBy("word").agg(F.count("*").alias("holding")).hint("shuffle_hash")
         scored = attach_totals(counts.join(spread, "word"), counts.agg(F.count_distinct("business_id").alias("all")))
         scored = scored.withColumn("score", F.round(F.col("n") * F.ln(F.col("all") / F.col("holding")), 6))
         return StoredTable(top_k_per_group(scored, ["business_id"], [F.desc("score"), F.asc("word")], k).select(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -135,6 +137,27 @@ def test_keywords_use_more_partitions_for_more_text(spark, monkeypatch):
     assert used and min(used) >= 39 and spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
+def test_keywords_count_by_business_and_join_without_sorting(spark, monkeypatch):
+    review = lambda key, business, text: (key, "u", business, 5, dt.datetime(2015, 6, 1), text, 0)
+    rows = [review(f"l{k}", "large", f"tea w{k % 7}") for k in range(60)] + [review(f"s{k}", f"b{k % 9}", f"tea w{k}") for k in range(30)]
+    rows += rows[:5] + [review("n1", None, "tea none"), review("n2", "b1", None), review("n3", "quiet", "")]
+    plans = []
+
+    class Watched(reviews.StoredTable):
+        def __init__(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().__init__(df)
+
+    monkeypatch.setattr(reviews, "StoredTable", Watched)
+    found = {tuple(r) for r in reviews.business_keywords(spark.createDataFrame(rows, SCHEMAS["reviews"]), k=3).collect()}
+    counts = Counter((r[2], word) for r in set(rows) for word in (r[5] or "").split())
+    holding, known = Counter(word for _, word in counts), len({b for b, _ in counts if b})
+    best = {b: sorted((-round(n * math.log(known / holding[w]), 6), w, n) for (x, w), n in counts.items() if x == b)[:3] for b, _ in counts}
+    assert found == {(b, i, w, n, -score) for b, words in best.items() for i, (score, w, n) in enumerate(words, 1)}
+    counted, scored = plans
+    assert "rangepartitioning(business_id" in counted and "ShuffledHashJoin" in scored and "SortMergeJoin" not in scored
+
+
 def test_json_objects_and_split_csv(spark, scratch):
     texts = ['{"a":1}', '{"a":1},1] x', '{"a":1},{"b":2}', "{}", "[1]", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
