@@ -207,8 +207,10 @@ FROM ids i LEFT JOIN per_b p ON i.business_id = p.business_id
 
 def user_activity(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per user: reviews, businesses, cities of those businesses' current records, mean
-    rated stars and date range. Reviews are first reduced per (user, business)."""
-    r = unique_reviews(reviews.select("review_id", "user_id", "business_id", "stars", "date"))
+    rated stars and date range. Reviews are first reduced per (user, business); they are shuffled
+    once by these two, which also brings the copies of a review together."""
+    by_pair = reviews.select("review_id", "user_id", "business_id", "stars", "date").repartition("user_id", "business_id")
+    r = unique_reviews(by_pair)
     ok = _valid_stars(F.col("stars"))
     per_ub = r.groupBy("user_id", "business_id").agg(
         F.count("*").alias("n"),

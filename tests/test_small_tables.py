@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -48,6 +49,17 @@ def test_review_summaries(rated, biz):
     assert rows(reviews.business_rating_drift(rated, biz, min_reviews=2)) == {("a", 4.0, 4.5, 2, -0.5)}
 
 
+def test_user_activity_shuffles_reviews_once_before_the_join(spark, biz):
+    review = lambda key, user, business, stars, at: (key, user, business, stars, at, None, 0)
+    table = spark.createDataFrame([
+        *[review("r1", "u", "a", 5, Y15)] * 3, review("r2", "u", "a", 1, Y17), review("r2", "v", "a", 1, Y17), review("r3", "v", None, None, None),
+        review("r4", None, "c", 2, Y16), review(None, None, "c", 4, Y18), review(None, None, "c", 4, Y18)], SCHEMAS["reviews"])
+    found = reviews.user_activity(table, biz)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(review_id" not in plan and len(re.findall(r"hashpartitioning\(user_id#\d+, business_id", plan)) == 1
+    assert rows(found) == {("u", 2, 1, 1, 3.0, Y15, Y17), ("v", 2, 2, 1, 1.0, Y17, Y17), (None, 2, 1, 1, 3.0, Y16, Y18)}
+
+
 def test_city_histograms_of_all_ratings(rated, biz):
     # u: Reno by a good and by a bad review, v: Reno by a good one
     assert rows(reviews.user_city_histograms(rated, biz)) == {("all", 1, 2), ("good", 1, 2), ("bad", 1, 1)}
