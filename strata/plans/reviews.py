@@ -130,8 +130,10 @@ USER_CITY_HISTOGRAMS_SQL = (
 
 
 def write_city_histogram(hist: DataFrame, path: str) -> None:
-    """CSV headed ``cities,yelp users`` in ascending cities order (one small file)."""
-    sink_csv(hist.orderBy("cities").select("cities", F.col("users").alias("yelp users")), path, single_file=True)
+    """CSV headed ``cities,yelp users`` in ascending cities order (one small file). The task that
+    writes it also sorts it; a global sort would compute the histogram twice."""
+    rows = hist.select("cities", F.col("users").alias("yelp users")).coalesce(1).sortWithinPartitions("cities")
+    sink_csv(rows, path, single_file=True)
 
 
 def _run_histogram(spark, tables_dir, fn, name, out_dir):
@@ -314,34 +316,33 @@ def word_class_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _scored(counts: DataFrame, cls: str, more_than: int) -> DataFrame:
-    totals = counts.agg(
-        F.sum("all_n").alias("t_all"), F.sum("pos_n").alias("t_pos"), F.sum("neg_n").alias("t_neg")
-    )
-    t_cls = "t_pos" if cls == "pos_n" else "t_neg"
-    kept = counts.where((F.col("all_n") > more_than) & (F.col(cls) > 0))
-    return attach_totals(kept, totals).select(
-        "word",
-        log_ratio(F.col(cls), F.col(t_cls), F.col("all_n"), F.col("t_all")).alias("score"),
-    )
+def _scored(counts: DataFrame, classes: dict[str, str], more_than: int) -> DataFrame:
+    """``polarity, word, score`` of words with more than ``more_than`` occurrences. ``classes`` has
+    the count column of each polarity; all are scored in the same pass over ``counts``."""
+    totals = counts.agg(F.sum("all_n").alias("t_all"), *[F.sum(n).alias(f"t_{n}") for n in classes.values()])
+    kept = attach_totals(counts.where(F.col("all_n") > more_than), totals)
+    score = lambda n: F.when(F.col(n) > 0, log_ratio(F.col(n), F.col(f"t_{n}"), F.col("all_n"), F.col("t_all")))
+    scores = kept.select("word", *[score(n).alias(polarity) for polarity, n in classes.items()])
+    return scores.unpivot("word", list(classes), "polarity", "score").where(F.col("score").isNotNull()).select(
+        "polarity", "word", "score")
 
 
 def positive_words(reviews: DataFrame, more_than: int = 1000) -> DataFrame:
     """Words over-represented in five-star reviews, by log frequency ratio, best first."""
-    return _scored(word_class_counts(reviews), "pos_n", more_than).orderBy(F.desc("score"), F.asc("word"))
+    scored = _scored(word_class_counts(reviews), {"positive": "pos_n"}, more_than)
+    return scored.select("word", "score").orderBy(F.desc("score"), F.asc("word"))
 
 
 def negative_words(reviews: DataFrame, more_than: int = 1000) -> DataFrame:
     """Words over-represented in reviews rated 2 or less, by log frequency ratio."""
-    return _scored(word_class_counts(reviews), "neg_n", more_than).orderBy(F.desc("score"), F.asc("word"))
+    scored = _scored(word_class_counts(reviews), {"negative": "neg_n"}, more_than)
+    return scored.select("word", "score").orderBy(F.desc("score"), F.asc("word"))
 
 
 def sentiment_vocabulary(reviews: DataFrame, more_than: int = 1000) -> DataFrame:
     """Both word lists from one tokenization: ``polarity, word, score``."""
     counts = StoredTable(word_class_counts(reviews)).rows
-    pos = _scored(counts, "pos_n", more_than).select(F.lit("positive").alias("polarity"), "word", "score")
-    neg = _scored(counts, "neg_n", more_than).select(F.lit("negative").alias("polarity"), "word", "score")
-    return pos.unionByName(neg)
+    return _scored(counts, {"positive": "pos_n", "negative": "neg_n"}, more_than)
 
 
 _SENTIMENT_SQL = "WITH " + UNIQUE_REVIEWS_CTE + """,

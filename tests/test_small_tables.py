@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import math
 import re
 
 import pytest
@@ -65,6 +67,31 @@ def test_city_histograms_of_all_ratings(rated, biz):
     assert rows(reviews.user_city_histograms(rated, biz)) == {("all", 1, 2), ("good", 1, 2), ("bad", 1, 1)}
 
 
+def test_histogram_files_are_sorted_without_a_shuffle(spark, scratch, monkeypatch):
+    plans, sink = [], reviews.sink_csv
+    monkeypatch.setattr(reviews, "sink_csv", lambda df, *a, **b: (plans.append(df._jdf.queryExecution().executedPlan().toString()), sink(df, *a, **b)))
+    hist = spark.createDataFrame([(k * 7 % 20, k) for k in range(20)], "cities int, users long").repartition(4)
+    reviews.write_city_histogram(hist, scratch)
+    file, = glob.glob(f"{scratch}/*.csv")
+    with open(file) as f:
+        assert f.read().split() == ['"cities","yelp', 'users"', *(f'"{c}","{u}"' for c, u in sorted((k * 7 % 20, k) for k in range(20)))]
+    assert "rangepartitioning" not in plans[0]
+
+
+def test_both_word_lists_come_from_one_pass_over_the_counts(spark):
+    review = lambda key, stars, text: (key, "u", "a", stars, Y16, text, 0)
+    table = spark.createDataFrame([
+        *[review("r1", 5, "tea tea bad")] * 2, review("r2", 1, "bad tea"), review("r3", None, "tea rare"), review("r4", 3, None)], SCHEMAS["reviews"])
+    found = reviews.sentiment_vocabulary(table, more_than=1)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2  # for the totals and for the words
+    ratio = lambda n, total, all_n: round(math.log(n / total) - math.log(all_n / 7), 6)
+    assert rows(found) == {("positive", "tea", ratio(2, 3, 4)), ("positive", "bad", ratio(1, 3, 2)),
+                           ("negative", "tea", ratio(1, 2, 4)), ("negative", "bad", ratio(1, 2, 2))}
+    unhappy = table.where("stars < 4")
+    assert rows(reviews.sentiment_vocabulary(unhappy, more_than=0)) == {("negative", "bad", 0.0), ("negative", "tea", 0.0)}
+    assert rows(reviews.positive_words(unhappy, more_than=0)) == set() == rows(reviews.sentiment_vocabulary(table.limit(0)))
+
+
 def test_review_ingest_sets_invalid_rows_aside(rated):
     clean, quarantine = reviews.ingest_reviews(rated)
     assert rows(clean.select("review_id", "year")) == {("r1", 2016), ("r2", 2017), ("r3", 2017), ("r6", 2017)}
